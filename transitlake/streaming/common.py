@@ -6,13 +6,13 @@ from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from transitlake.sources.tables import read_table
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the files of one stored table as they arrive in ``tables_dir``."""
-    schema = read_table(spark, tables_dir, name).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    """Read the files of one table (``<name>*.parquet``) as they arrive in ``tables_dir``."""
+    glob = f"{name}*.parquet"
+    schema = spark.read.option("pathGlobFilter", glob).parquet(tables_dir).schema
+    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(tables_dir)

@@ -11,14 +11,14 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.journeys import is_valid_line
 from transitlake.functions.paths import path_date
-from transitlake.functions.times import hour_keys, hour_start, iso_instant, seconds_between
+from transitlake.functions.times import hour_keys, iso_instant, seconds_between
 from transitlake.operators import polls, validate, volume
 from transitlake.operators.modes import UNKNOWN_MODE
 from transitlake.plans.poll_jobs import health_point_rows
 from transitlake.session import new_work_path, use_utc
 from transitlake.sinks.points import FolderStore, write_points
 from transitlake.sinks.rawzone import LANDED_COLUMNS, land_files
-from transitlake.sinks.tables import keep_first_by_key, materialize, replace_by_key, staged_merge
+from transitlake.sinks.tables import add_by_key, keep_first_by_key, materialize, replace_by_key, staged_merge
 from transitlake.sources.flat import flat_records
 from transitlake.sources.manifest import parse_messages
 from transitlake.sources.snapshots import parse_envelope
@@ -47,42 +47,38 @@ def stream_snapshot_landing(spark: SparkSession, tables_dir: str, base: str | No
     return spark.read.schema(schema).parquet(table).select(*LANDED_COLUMNS)
 
 
-def stream_hourly_volume(spark: SparkSession, tables_dir: str, lateness: str = "2 days",
-                         checkpoint: str | None = None, table: str | None = None,
-                         max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_hourly_volume(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
+                         table: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Files and bytes per source and path hour, updated as listing rows arrive.
 
-    A watermarked aggregation on the hour named by the path emits updated
-    hours each micro-batch (update mode); state for hours older than
-    ``lateness`` behind the newest is dropped.
+    Each micro-batch is counted on its own and its counts are added into the
+    stored table, rewriting only the hours it touches. No streaming state or
+    watermark is kept, so a file is counted in its own hour however late it
+    arrives, and a dirty path with a far-off hour cannot push others out.
     """
     checkpoint, table = _locations(spark, "hourly-volume", checkpoint, table)
     listing = stream_table(spark, tables_dir, "zone_files", max_files_per_trigger)
-    files = volume.snapshot_files(listing, include_empty=False).withColumn(
-        "event_hour", hour_start(F.col("dt"), F.col("hr")))
-    counts = (
-        files.withWatermark("event_hour", lateness)
-        .groupBy("source", "dt", "hr", "event_hour")
-        .agg(F.count(F.lit(1)).alias("files_count"), F.sum("length").cast("bigint").alias("total_bytes"))
-    )
+    files = volume.snapshot_files(listing, include_empty=False).select("source", "dt", "hr", "length")
+    merge = add_by_key(["source", "dt", "hr"], ["files_count", "total_bytes"])
     schema = "source string, hr string, files_count bigint, total_bytes bigint, dt string"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged_merge(spark, batch.select("source", "hr", "files_count", "total_bytes", "dt"), table, ["dt"],
-                     replace_by_key(["source", "dt", "hr"]), batch_id)
+        counts = volume.hourly_volume(batch)
+        staged_merge(spark, counts.select("source", "hr", "files_count", "total_bytes", "dt"), table, ["dt"],
+                     merge, batch_id)
 
-    drain(counts, handle, checkpoint, output_mode="update")
+    drain(files, handle, checkpoint)
     return spark.read.schema(schema).parquet(table).select("source", "dt", "hr", "files_count", "total_bytes")
 
 
-def stream_hourly_activity(spark: SparkSession, tables_dir: str, lateness: str = "3 days",
-                           checkpoint: str | None = None, table: str | None = None,
-                           max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_hourly_activity(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
+                           table: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Observations per valid line and per mode for each path hour, updated as records arrive.
 
-    Each record yields its line row and its mode rows from one ``explode``;
-    a watermarked aggregation keeps hours open for ``lateness`` (files arrive
-    up to two days late) and emits updated counts each micro-batch.
+    Each record yields its line row and its mode rows from one ``explode``.
+    Every micro-batch is counted on its own and added into the stored table
+    by ``(kind, dt, hr, dimension)``, so files arriving days late still count
+    in their own hour and no streaming state grows with the hours kept open.
     """
     checkpoint, table = _locations(spark, "hourly-activity", checkpoint, table)
     records = flat_records(stream_table(spark, tables_dir, "vehicle_records", max_files_per_trigger))
@@ -96,20 +92,16 @@ def stream_hourly_activity(spark: SparkSession, tables_dir: str, lateness: str =
         F.transform(mode_items, lambda m: F.struct(F.lit("mode").alias("kind"),
                                                    F.coalesce(m, F.lit(UNKNOWN_MODE)).alias("dimension"))),
     )
-    rows = records.select("dt", "hr", F.explode(dims).alias("d")).select(
-        "dt", "hr", "d.kind", "d.dimension", hour_start(F.col("dt"), F.col("hr")).alias("event_hour"))
-    counts = (
-        rows.withWatermark("event_hour", lateness)
-        .groupBy("kind", "dt", "hr", "dimension", "event_hour")
-        .agg(F.count(F.lit(1)).alias("events_count"))
-    )
+    rows = records.select("dt", "hr", F.explode(dims).alias("d")).select("dt", "hr", "d.kind", "d.dimension")
+    merge = add_by_key(["kind", "dt", "hr", "dimension"], ["events_count"])
     schema = "kind string, dimension string, events_count bigint, dt string, hr string"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged_merge(spark, batch.select("kind", "dimension", "events_count", "dt", "hr"), table, ["dt", "hr"],
-                     replace_by_key(["kind", "dt", "hr", "dimension"]), batch_id)
+        counts = batch.groupBy("kind", "dt", "hr", "dimension").agg(F.count(F.lit(1)).alias("events_count"))
+        staged_merge(spark, counts.select("kind", "dimension", "events_count", "dt", "hr"), table, ["dt", "hr"],
+                     merge, batch_id)
 
-    drain(counts, handle, checkpoint, output_mode="update")
+    drain(rows, handle, checkpoint)
     return spark.read.schema(schema).parquet(table).select("kind", "dt", "hr", "dimension", "events_count")
 
 
