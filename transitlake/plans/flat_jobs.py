@@ -7,15 +7,13 @@ rows (a file read twice) count each time, as the line job always counted them.
 
 from __future__ import annotations
 
-from datetime import datetime, time, timedelta, timezone
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.functions.paths import path_date, path_hour, path_source
 from transitlake.operators import activity, modes, profile
 from transitlake.session import new_work_path, use_utc
-from transitlake.sinks.tables import add_by_key, staged_merge, write_partitions
+from transitlake.sinks.tables import add_by_key, materialize, staged_merge, write_partitions
 from transitlake.sources.flat import flat_records, read_vehicle_records, typed_flat_records
 
 FLAT_TABLE_SCHEMA_COLUMNS = ["source", "line", "modes", "journey", "recorded_at", "destination_name",
@@ -119,23 +117,27 @@ def materialize_flat_records(spark: SparkSession, tables_dir: str, output: str |
 def incremental_line_hourly_upsert(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
     """Keep hourly line counts current by merging one arrival day of records at a time.
 
-    Arrival days (UTC days of ``received_ts``) are processed in order; each
-    day's counts are added into the stored table with ``staged_merge``, which
-    rewrites only the hours the day touches and never applies a day twice.
-    Late files add to hours first written days earlier. The day filter is a
-    range on ``received_ts``, so it reaches the Parquet scan. The final stored
-    table is returned.
+    Arrival days are the UTC days of ``received_ts``. One aggregation over the
+    records counts them by arrival day, hour and line (map-side combined) and
+    is stored; then each day, in order, is added into the stored table with
+    ``staged_merge``, which rewrites only the hours that day touches and never
+    applies a day twice. Late files add to hours first written days earlier.
+    The final stored table is returned.
     """
     use_utc(spark)
-    raw = read_vehicle_records(spark, tables_dir)
     table = table or new_work_path(spark, "line-hourly")
-    days = [r["day"] for r in raw.select(F.to_date("received_ts").alias("day")).distinct().orderBy("day").collect()]
+    arrivals = read_vehicle_records(spark, tables_dir).withColumn(
+        "arrival_day", F.date_format(F.col("received_ts"), "yyyyMMdd").cast("bigint"))
+    records = activity.with_hour_keys_only(flat_records(arrivals, keep=("arrival_day",)))
+    by_day = materialize(
+        activity.valid_lines(records).groupBy("arrival_day", "dt", "hr", "line")
+        .agg(F.count(F.lit(1)).alias("events_count")),
+        new_work_path(spark, "line-hourly-arrivals"),
+    )
+    days = [r["arrival_day"] for r in by_day.select("arrival_day").distinct().orderBy("arrival_day").collect()]
     merge = add_by_key(["dt", "hr", "line"], ["events_count"])
     for day in days:
-        start = datetime.combine(day, time(0), tzinfo=timezone.utc)
-        arrived = raw.where((F.col("received_ts") >= F.lit(start)) & (F.col("received_ts") < F.lit(start + timedelta(days=1))))
-        batch = activity.line_hourly_events(activity.with_hour_keys_only(flat_records(arrived)))
-        batch_id = int(day.strftime("%Y%m%d"))
-        staged_merge(spark, batch.select("line", "events_count", "dt", "hr"), table, ["dt", "hr"], merge, batch_id)
+        batch = by_day.where(F.col("arrival_day") == day).select("line", "events_count", "dt", "hr")
+        staged_merge(spark, batch, table, ["dt", "hr"], merge, day)
     stored = spark.read.schema(LINE_COUNT_SCHEMA).parquet(table)
     return stored.select("dt", "hr", "line", "events_count")

@@ -76,7 +76,7 @@ class FolderStore:
         base = self.path.rstrip("/")
 
         def post(partition_id: int, batch_no: int, body: bytes) -> None:
-            from transitlake.sinks.rawzone import write_file
+            from transitlake.sinks.files import write_file
 
             write_file(f"{base}/{write_id}-part{partition_id:05d}-batch{batch_no:05d}.lp", body)
 

@@ -11,8 +11,6 @@ Payloads travel to the writer as binary, so their bytes are never re-encoded.
 
 from __future__ import annotations
 
-import os
-import uuid
 from collections.abc import Iterator
 
 import pandas as pd
@@ -20,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.times import hour_keys
+from transitlake.sinks.files import write_file
 
 LANDED_SCHEMA = (
     "snapshot_id bigint, source string, dt string, hr string, stamp string, path string, payload_bytes bigint"
@@ -40,25 +39,6 @@ def snapshot_locations(snapshots: DataFrame, base: str) -> DataFrame:
     )
 
 
-def write_file(path: str, data: bytes) -> None:
-    """Write ``data`` at ``path``; on a local disk via a hidden temp file and an atomic rename."""
-    if "://" not in path or path.startswith("file:"):
-        local = path[len("file:"):] if path.startswith("file:") else path
-        folder = os.path.dirname(local)
-        os.makedirs(folder, exist_ok=True)
-        tmp = os.path.join(folder, f".{os.path.basename(local)}.{uuid.uuid4().hex}.tmp")
-        with open(tmp, "wb") as out:
-            out.write(data)
-        os.replace(tmp, local)
-        return
-    from pyarrow import fs as pafs
-
-    filesystem, inner = pafs.FileSystem.from_uri(path)
-    filesystem.create_dir(os.path.dirname(inner), recursive=True)
-    with filesystem.open_output_stream(inner) as out:
-        out.write(data)
-
-
 def _land_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
         sizes = []

@@ -9,7 +9,7 @@ table format that supports MERGE. For one batch it
    staging folder for that batch id,
 3. replaces just those partitions of the table from the staging folder
    (dynamic partition overwrite), and
-4. records the batch as committed in a small ledger table.
+4. records the batch as committed with a marker file in a ledger folder.
 
 A batch that is run again after a failure is either skipped (committed) or
 re-copied from its staged result (staged), so it is never counted twice.
@@ -23,7 +23,9 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-MAX_BROADCAST_PARTITIONS = 100_000
+from transitlake.sinks.files import file_exists, write_file
+
+MAX_LISTED_PARTITIONS = 10_000
 
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
@@ -59,39 +61,49 @@ def materialize(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _ledger_stages(spark: SparkSession, table: str, batch_id: int) -> set[str]:
-    ledger = read_if_exists(spark, f"{table}.ledger")
-    if ledger is None:
-        return set()
-    return {r["stage"] for r in ledger.where(F.col("batch_id") == batch_id).select("stage").distinct().collect()}
-
-
-def _record_stage(spark: SparkSession, table: str, batch_id: int, stage: str) -> None:
-    spark.createDataFrame([(int(batch_id), stage)], "batch_id bigint, stage string") \
-        .coalesce(1).write.mode("append").parquet(f"{table}.ledger")
+def _committed_marker(table: str, batch_id: int) -> str:
+    return f"{table}.ledger/batch_id={int(batch_id)}.committed"
 
 
 def _touched_rows(existing: DataFrame, updates: DataFrame, partition_cols: list[str]) -> DataFrame:
+    """Stored rows in the partitions ``updates`` touches, read with partition pruning.
+
+    The touched partition values are few (hours or days of one batch); up to
+    ``MAX_LISTED_PARTITIONS`` they become a literal filter that prunes the
+    scan statically, beyond that a broadcast semi-join prunes it dynamically.
+    """
     touched = updates.select(*partition_cols).distinct()
-    if touched.count() <= MAX_BROADCAST_PARTITIONS:
-        touched = F.broadcast(touched)
-    return existing.join(touched, [existing[c].eqNullSafe(touched[c]) for c in partition_cols], "left_semi")
+    values = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
+    if len(values) <= MAX_LISTED_PARTITIONS:
+        keep = F.lit(False)
+        for row in values:
+            match = F.lit(True)
+            for c in partition_cols:
+                match = match & existing[c].eqNullSafe(F.lit(row[c]))
+            keep = keep | match
+        return existing.where(keep)
+    return existing.join(F.broadcast(touched), [existing[c].eqNullSafe(touched[c]) for c in partition_cols],
+                         "left_semi")
 
 
 def staged_merge(spark: SparkSession, updates: DataFrame, table: str, partition_cols: list[str],
                  merge: Merge, batch_id: int) -> None:
-    """Merge one batch into the partitioned table at ``table`` (see module docs)."""
-    stages = _ledger_stages(spark, table, batch_id)
-    if "committed" in stages:
+    """Merge one batch into the partitioned table at ``table`` (see module docs).
+
+    Progress markers: the staging folder's ``_SUCCESS`` (written by Spark's
+    commit) means the merged rows are staged; a small marker file in
+    ``<table>.ledger`` means the batch is committed.
+    """
+    committed = _committed_marker(table, batch_id)
+    if file_exists(committed):
         return
     staging = f"{table}.staging/batch_id={int(batch_id)}"
-    if "staged" not in stages:
+    if not file_exists(f"{staging}/_SUCCESS"):
         existing = read_if_exists(spark, table, updates.schema)
         touched = None if existing is None else _touched_rows(existing, updates, partition_cols)
         merge(touched, updates).write.mode("overwrite").parquet(staging)
-        _record_stage(spark, table, batch_id, "staged")
     write_partitions(spark.read.schema(updates.schema).parquet(staging), table, partition_cols)
-    _record_stage(spark, table, batch_id, "committed")
+    write_file(committed, b"")
 
 
 def replace_by_key(keys: list[str]) -> Merge:

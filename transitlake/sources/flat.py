@@ -35,11 +35,14 @@ def read_flat_json(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def flat_records(vehicle_records: DataFrame) -> DataFrame:
-    """Hour keys from the file path, the line, the mode list and the normalised journey id."""
+def flat_records(vehicle_records: DataFrame, keep=()) -> DataFrame:
+    """Hour keys from the file path, the line, the mode list and the normalised journey id.
+
+    Columns named in ``keep`` are carried along.
+    """
     path = F.col("record_path")
     return vehicle_records.select(
-        "record_path",
+        "record_path", *keep,
         path_date(path).alias("dt"),
         path_hour(path).alias("hr"),
         F.col("line_ref.value").alias("line"),

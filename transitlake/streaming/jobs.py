@@ -63,9 +63,9 @@ def stream_hourly_volume(spark: SparkSession, tables_dir: str, checkpoint: str |
     schema = "source string, hr string, files_count bigint, total_bytes bigint, dt string"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = volume.hourly_volume(batch)
-        staged_merge(spark, counts.select("source", "hr", "files_count", "total_bytes", "dt"), table, ["dt"],
-                     merge, batch_id)
+        counts = materialize(volume.hourly_volume(batch).select("source", "hr", "files_count", "total_bytes", "dt"),
+                             f"{table}.incoming/batch_id={batch_id}")
+        staged_merge(spark, counts, table, ["dt"], merge, batch_id)
 
     drain(files, handle, checkpoint)
     return spark.read.schema(schema).parquet(table).select("source", "dt", "hr", "files_count", "total_bytes")
@@ -94,12 +94,15 @@ def stream_hourly_activity(spark: SparkSession, tables_dir: str, checkpoint: str
     )
     rows = records.select("dt", "hr", F.explode(dims).alias("d")).select("dt", "hr", "d.kind", "d.dimension")
     merge = add_by_key(["kind", "dt", "hr", "dimension"], ["events_count"])
-    schema = "kind string, dimension string, events_count bigint, dt string, hr string"
+    schema = "kind string, hr string, dimension string, events_count bigint, dt string"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        counts = batch.groupBy("kind", "dt", "hr", "dimension").agg(F.count(F.lit(1)).alias("events_count"))
-        staged_merge(spark, counts.select("kind", "dimension", "events_count", "dt", "hr"), table, ["dt", "hr"],
-                     merge, batch_id)
+        counts = materialize(
+            batch.groupBy("kind", "dt", "hr", "dimension").agg(F.count(F.lit(1)).alias("events_count"))
+            .select("kind", "hr", "dimension", "events_count", "dt"),
+            f"{table}.incoming/batch_id={batch_id}",
+        )
+        staged_merge(spark, counts, table, ["dt"], merge, batch_id)
 
     drain(rows, handle, checkpoint)
     return spark.read.schema(schema).parquet(table).select("kind", "dt", "hr", "dimension", "events_count")
@@ -141,8 +144,9 @@ def stream_hourly_avg_delay(spark: SparkSession, tables_dir: str, lateness: str
     schema = "snapshot_id bigint, received_ts timestamp, hr string, calls_count bigint, delay_sum double, dt string"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        staged_merge(spark, batch.select(*[c.split()[0] for c in schema.split(", ")]), table, ["dt"],
-                     replace_by_key(["snapshot_id"]), batch_id)
+        partials = materialize(batch.select(*[c.split()[0] for c in schema.split(", ")]),
+                               f"{table}.incoming/batch_id={batch_id}")
+        staged_merge(spark, partials, table, ["dt"], replace_by_key(["snapshot_id"]), batch_id)
 
     drain(unique, handle, checkpoint)
     stored = spark.read.schema(schema).parquet(table)
@@ -171,9 +175,12 @@ def manifest_stream_upsert(spark: SparkSession, tables_dir: str, checkpoint: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("dt", path_date(F.col("hdfs_path"))).withColumn("copies", F.lit(1).cast("bigint"))
-        first = merge(None, rows.select("hdfs_path", *order, *fields, "copies"))
-        staged_merge(spark, first.select(*[c.split()[0] for c in MANIFEST_TABLE_SCHEMA.split(", ")]), table, ["dt"],
-                     merge, batch_id)
+        first = materialize(
+            merge(None, rows.select("hdfs_path", *order, *fields, "copies"))
+            .select(*[c.split()[0] for c in MANIFEST_TABLE_SCHEMA.split(", ")]),
+            f"{table}.incoming/batch_id={batch_id}",
+        )
+        staged_merge(spark, first, table, ["dt"], merge, batch_id)
 
     drain(messages, handle, checkpoint)
     return spark.read.schema(MANIFEST_TABLE_SCHEMA).parquet(table).select(
