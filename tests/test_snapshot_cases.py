@@ -153,3 +153,12 @@ def test_field_paths_match_a_direct_walk(spark, snapshots):
     assert paths["Siri"] == 5
     assert paths["error.code"] == 1
     assert not any(p.endswith("[]") for p in paths)
+
+
+def test_validation_routes_snapshots(spark, snapshots, scratch):
+    jobs.validate_snapshot_payloads(spark, snapshots, output=scratch).collect()
+    onward = sorted(r.snapshot_id for r in spark.read.parquet(f"{scratch}/outcome=valid").collect())
+    held = {r.snapshot_id: r.reason for r in spark.read.parquet(f"{scratch}/outcome=quarantine").collect()}
+    assert onward == [1, 2, 3]
+    assert held == {4: "no_siri_root", 5: "malformed_json", 6: "empty", 7: "empty", 8: "null_payload",
+                    9: "no_delivery", 10: "no_siri_root"}

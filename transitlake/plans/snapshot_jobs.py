@@ -20,6 +20,10 @@ from transitlake.sinks.tables import materialize, write_partitions
 from transitlake.sources.snapshots import drop_extra_copies, read_snapshots
 
 COPY = ("copy_file", "copy_row")
+VALIDATED_SCHEMA = (
+    "snapshot_id bigint, hdfs_path string, valid boolean, reason string, source string, feed string, "
+    "ingest_ts timestamp, received_ts timestamp, payload string, outcome string, dt string"
+)
 RECORD_SCHEMA = (
     "snapshot_id bigint, branch string, line string, journey string, modes array<string>, dt string, hr string"
 )
@@ -222,23 +226,24 @@ def probe_snapshot_schema(spark: SparkSession, tables_dir: str, samples: int = 5
     return schema_rows.unionByName(branch_rows).unionByName(sample_rows)
 
 
-def validate_snapshot_payloads(spark: SparkSession, tables_dir: str, valid_output: str | None = None,
-                               quarantine: str | None = None) -> DataFrame:
+def validate_snapshot_payloads(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """One decision per distinct snapshot; valid ones go onward, rejected ones to quarantine.
 
-    The decision is computed in the scan stage; the stored decision table is
-    the result, and the onward and quarantine tables are written by
-    semi-joining it back, so payloads are never shuffled.
+    The reason is computed in the scan stage and every distinct snapshot is
+    written once, routed by outcome: ``<output>/outcome=valid`` holds the
+    snapshots that go onward, ``<output>/outcome=quarantine`` the rejected
+    ones with their reason, both partitioned by ``dt``. The decisions are read
+    back from that table (only the narrow columns), so payloads are parsed
+    once and never shuffled.
     """
+    output = output or new_work_path(spark, "validated-snapshots")
     snaps = _snapshots(spark, tables_dir)
-    decisions = drop_extra_copies(validate.validate_payloads(snaps, keep=COPY + ("dt",)), snaps)
-    stored = materialize(decisions, new_work_path(spark, "payload-decisions"))
-    valid_output = valid_output or new_work_path(spark, "valid-snapshots")
-    quarantine = quarantine or new_work_path(spark, "quarantine")
-    marks = stored.select(*COPY, "valid", "reason")
-    chosen = snaps.join(F.broadcast(marks) if stored.count() <= 2_000_000 else marks, list(COPY))
-    write_partitions(chosen.where("valid").drop(*COPY, "valid", "reason"), valid_output, ["dt"])
-    write_partitions(chosen.where("NOT valid").drop(*COPY, "valid"), quarantine, ["reason"])
+    decided = validate.validate_payloads(snaps, keep=COPY + ("source", "feed", "ingest_ts", "received_ts",
+                                                             "payload", "dt"))
+    routed = drop_extra_copies(decided, snaps).drop(*COPY).withColumn(
+        "outcome", F.when(F.col("valid"), F.lit("valid")).otherwise(F.lit("quarantine")))
+    write_partitions(routed, output, ["outcome", "dt"])
+    stored = spark.read.schema(VALIDATED_SCHEMA).parquet(output)
     return stored.select("snapshot_id", "hdfs_path", "valid", "reason")
 
 

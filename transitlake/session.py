@@ -18,7 +18,8 @@ _SHIPPED: set[int] = set()
 def use_utc(spark: SparkSession) -> SparkSession:
     """Prepare a session for the jobs.
 
-    Hour keys are UTC wall-clock hours, so the session renders times in UTC.
+    Hour keys are UTC wall-clock hours, so the session renders times in UTC,
+    and JSON parsing keeps partial results.
     Jobs with Python steps on the executors (file landing, point delivery,
     document profiling) need this package there too; unless the executors
     already import it, it is zipped once and added with ``addPyFile``, as
@@ -26,6 +27,10 @@ def use_utc(spark: SparkSession) -> SparkSession:
     """
     if spark.conf.get("spark.sql.session.timeZone") != "UTC":
         spark.conf.set("spark.sql.session.timeZone", "UTC")
+    # A field of the wrong JSON type (a bare string where a list is declared)
+    # must read as NULL without losing its siblings.
+    if spark.conf.get("spark.sql.json.enablePartialResults") != "true":
+        spark.conf.set("spark.sql.json.enablePartialResults", "true")
     _ship_package(spark)
     return spark
 

@@ -52,7 +52,7 @@ BRANCHES = {
 }
 
 # Above this many extra copies the copy filter is joined without a broadcast.
-MAX_BROADCAST_COPIES = 2_000_000
+MAX_BROADCAST_COPIES = 250_000
 
 
 def read_snapshots(spark: SparkSession, tables_dir: str) -> DataFrame:
