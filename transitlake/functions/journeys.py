@@ -24,3 +24,13 @@ def journey_id(ref: Column, keep_text_without_value: bool = False) -> Column:
 def is_valid_line(line: Column) -> Column:
     """A line counts when it is neither NULL nor empty; it is not trimmed and case matters."""
     return line.isNotNull() & (line != "")
+
+
+def serialize_payload(value: Column) -> dict[str, Column]:
+    """A struct or map as one line of JSON, NULL fields kept, with its UTF-8 size in bytes.
+
+    Spark's JSON writer leaves non-ASCII characters unescaped, so the byte
+    size (``octet_length``) differs from the character count for such text.
+    """
+    text = F.to_json(value, {"ignoreNullFields": "false"})
+    return {"json": text, "payload_bytes": F.octet_length(text).cast("bigint")}

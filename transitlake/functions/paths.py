@@ -31,9 +31,12 @@ def _extract(path: Column, pattern: str, group: int = 1) -> Column:
     return F.nullif(F.regexp_extract(path, pattern, group), F.lit(""))
 
 
-def normalize_hour(hr: Column) -> Column:
-    """``7`` and ``07`` -> ``07``; anything that is not one or two digits -> NULL."""
-    return F.when(hr.rlike(r"^[0-9]{1,2}$"), F.lpad(hr, 2, "0"))
+def normalize_hour(hr: Column, pad: bool = True) -> Column:
+    """``7`` and ``07`` -> ``07`` (or ``7`` with ``pad=False``); anything else -> NULL."""
+    digits = F.when(hr.rlike(r"^[0-9]{1,2}$"), hr)
+    if pad:
+        return F.lpad(digits, 2, "0")
+    return digits.cast("int").cast("string")
 
 
 def path_source(path: Column) -> Column:
