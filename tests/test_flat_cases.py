@@ -66,12 +66,13 @@ def test_completeness(spark, records):
 
 
 def test_materialized_records_set_aside_rows_without_hour(spark, records, scratch):
-    out = jobs.materialize_flat_records(spark, records, output=f"{scratch}/flat", quarantine=f"{scratch}/q")
+    out = jobs.materialize_flat_records(spark, records, output=f"{scratch}/flat")
     rows = out.collect()
     assert len(rows) == 7
     assert {str(r.recorded_at) for r in rows} == {"2026-01-16 07:05:00"}
-    assert spark.read.parquet(f"{scratch}/q").count() == 1
-    again = jobs.materialize_flat_records(spark, records, output=f"{scratch}/flat", quarantine=f"{scratch}/q")
+    held = spark.read.parquet(f"{scratch}/flat/zone=quarantine").collect()
+    assert [r.record_path for r in held] == [BACKFILL]
+    again = jobs.materialize_flat_records(spark, records, output=f"{scratch}/flat")
     assert again.count() == 7
 
 

@@ -69,3 +69,13 @@ def hourly_delay_metrics(delays: DataFrame) -> DataFrame:
         F.avg("delay_s").alias("avg_delay_s"),
         F.percentile("delay_s", 0.95).alias("p95_delay_s"),
     ).withColumn("time", hour_start(F.col("dt"), F.col("hr")))
+
+
+def line_hourly_delay(delays: DataFrame) -> DataFrame:
+    """Per valid line and hour: calls, mean and exact p95 delay (the per-line view of the panels)."""
+    valid = delays.where(F.col("line").isNotNull() & (F.col("line") != ""))
+    return valid.groupBy(*HOUR, "line").agg(
+        F.count(F.lit(1)).alias("calls_count"),
+        F.avg("delay_s").alias("avg_delay_s"),
+        F.percentile("delay_s", 0.95).alias("p95_delay_s"),
+    )

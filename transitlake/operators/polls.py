@@ -81,3 +81,15 @@ def hourly_outcomes(polls: DataFrame) -> DataFrame:
         count_if(err.isNotNull() & (kind == "hdfs")).alias("hdfs_errors"),
         count_if(err.isNotNull() & (kind == "other")).alias("other_errors"),
     )
+
+
+def hourly_poll_latency(health: DataFrame) -> DataFrame:
+    """Per source and UTC hour of successful polls: count and median / p95 of fetch and total time."""
+    ok = health.where(F.col("success") == 1).withColumns(hour_keys(F.col("time")))
+    return ok.groupBy("source", "dt", "hr").agg(
+        F.count(F.lit(1)).alias("polls"),
+        F.percentile("fetch_ms", 0.5).alias("fetch_ms_p50"),
+        F.percentile("fetch_ms", 0.95).alias("fetch_ms_p95"),
+        F.percentile("total_ms", 0.5).alias("total_ms_p50"),
+        F.percentile("total_ms", 0.95).alias("total_ms_p95"),
+    )

@@ -16,12 +16,10 @@ from transitlake.session import new_work_path, use_utc
 from transitlake.sinks.tables import add_by_key, materialize, staged_merge, write_partitions
 from transitlake.sources.flat import flat_records, read_vehicle_records, typed_flat_records
 
-FLAT_TABLE_SCHEMA_COLUMNS = ["source", "line", "modes", "journey", "recorded_at", "destination_name",
-                             "received_ts", "dt", "hr"]
 LINE_COUNT_SCHEMA = "line string, events_count bigint, dt string, hr string"
 FLAT_TABLE_SCHEMA = (
-    "source string, line string, modes array<string>, journey string, recorded_at timestamp, "
-    "destination_name string, received_ts timestamp, dt string, hr string"
+    "record_path string, source string, line string, modes array<string>, journey string, "
+    "recorded_at timestamp, destination_name string, received_ts timestamp, dt string, hr string"
 )
 
 
@@ -93,23 +91,22 @@ def sampled_line_counts(spark: SparkSession, tables_dir: str, fraction: float =
     return activity.sampled_line_counts(_hourly(spark, tables_dir), fraction, seed)
 
 
-def materialize_flat_records(spark: SparkSession, tables_dir: str, output: str | None = None,
-                             quarantine: str | None = None) -> DataFrame:
-    """Store typed records partitioned by dt and hr; rows without hour keys go to quarantine.
+def materialize_flat_records(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Store typed records partitioned by date and hour; rows without hour keys go to quarantine.
 
-    Both outputs are written in one pass over the input: the quarantine is a
-    filter of the same scan. Rerunning replaces the partitions it writes.
+    One pass over the records writes both: ``<output>/zone=records/dt=…/hr=…``
+    holds the typed records, ``<output>/zone=quarantine`` the rows whose path
+    lacks a date or hour (with their ``record_path``). Each task writes the
+    hours of its own input files, so no shuffle is needed. Rerunning replaces
+    the partitions it writes.
     """
     use_utc(spark)
     output = output or new_work_path(spark, "flat-records")
-    quarantine = quarantine or new_work_path(spark, "flat-quarantine")
     raw = read_vehicle_records(spark, tables_dir)
-    typed = typed_flat_records(raw)
-    keyed = typed.where(F.col("dt").isNotNull() & F.col("hr").isNotNull())
-    write_partitions(keyed.select(*FLAT_TABLE_SCHEMA_COLUMNS), output, ["dt", "hr"])
-    missing = raw.where(path_date(F.col("record_path")).isNull() | path_hour(F.col("record_path")).isNull())
-    missing.write.mode("overwrite").parquet(quarantine)
-    stored = spark.read.schema(FLAT_TABLE_SCHEMA).parquet(output)
+    typed = typed_flat_records(raw, keep=("record_path",))
+    zone = F.when(F.col("dt").isNotNull() & F.col("hr").isNotNull(), F.lit("records")).otherwise(F.lit("quarantine"))
+    write_partitions(typed.withColumn("zone", zone), output, ["zone", "dt", "hr"])
+    stored = spark.read.schema(FLAT_TABLE_SCHEMA).parquet(f"{output}/zone=records")
     return stored.select("dt", "hr", "source", "line", "modes", "journey", "recorded_at", "destination_name",
                          "received_ts")
 

@@ -51,3 +51,8 @@ def write_metric_points(spark: SparkSession, tables_dir: str, store=None, batch_
     health = polls.health_points(_polls(spark, tables_dir))
     return write_points(health_point_rows(health), store or FolderStore(new_work_path(spark, "metric-store")),
                         precision="ns", batch_size=batch_size)
+
+
+def hourly_poll_latency(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and p95 fetch and total time of successful polls per source and hour."""
+    return polls.hourly_poll_latency(polls.health_points(_polls(spark, tables_dir)))

@@ -45,3 +45,10 @@ SELECT source, strftime(started_ts AT TIME ZONE 'UTC', '%Y-%m-%d') AS dt, strfti
   count(*) FILTER (WHERE error_class = 'CalledProcessError') AS hdfs_errors,
   count(*) FILTER (WHERE error_class IS NOT NULL AND error_class NOT IN ('HTTPError', 'CalledProcessError')) AS other_errors
 FROM poll_log GROUP BY ALL"""
+
+HOURLY_POLL_LATENCY_SQL = "WITH " + _HEALTH + """
+SELECT source, strftime(time AT TIME ZONE 'UTC', '%Y-%m-%d') AS dt, strftime(time AT TIME ZONE 'UTC', '%H') AS hr,
+  count(*) AS polls,
+  quantile_cont(fetch_ms, 0.5) AS fetch_ms_p50, quantile_cont(fetch_ms, 0.95) AS fetch_ms_p95,
+  quantile_cont(total_ms, 0.5) AS total_ms_p50, quantile_cont(total_ms, 0.95) AS total_ms_p95
+FROM health WHERE success = 1 GROUP BY ALL"""

@@ -124,6 +124,11 @@ def hourly_p95_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delay.hourly_p95_delay(delay.call_delays(_calls(spark, tables_dir)))
 
 
+def line_hourly_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and p95 departure delay per valid line and UTC hour."""
+    return delay.line_hourly_delay(delay.call_delays(_calls(spark, tables_dir)))
+
+
 def approx_hourly_p95_delay(spark: SparkSession, tables_dir: str, accuracy: int = 10_000,
                             exact_below: int = 10_000) -> DataFrame:
     """Approximate p95 per hour; the delays are stored once and read by both passes."""

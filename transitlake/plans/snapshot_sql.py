@@ -69,7 +69,7 @@ timed_calls AS (
   FROM calls
 ),
 delays AS (
-  SELECT dt, hr, (epoch_us(expected_ts) - epoch_us(aimed_ts)) / 1e6 AS delay_s
+  SELECT dt, hr, line, (epoch_us(expected_ts) - epoch_us(aimed_ts)) / 1e6 AS delay_s
   FROM timed_calls WHERE aimed_ts IS NOT NULL AND expected_ts IS NOT NULL
 )"""
 
@@ -192,3 +192,7 @@ WITH firsts AS (
 )
 SELECT snapshot_id, ingest_ts, received_ts, (epoch_us(received_ts) - epoch_us(ingest_ts)) / 1e6 AS lag_s
 FROM firsts WHERE (epoch_us(received_ts) - epoch_us(ingest_ts)) / 1e6 > 600"""
+
+LINE_HOURLY_DELAY_SQL = "WITH " + _CALLS + """
+SELECT dt, hr, line, count(*) AS calls_count, avg(delay_s) AS avg_delay_s, quantile_cont(delay_s, 0.95) AS p95_delay_s
+FROM delays WHERE line IS NOT NULL AND line <> '' GROUP BY dt, hr, line"""

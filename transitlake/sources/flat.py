@@ -51,10 +51,11 @@ def flat_records(vehicle_records: DataFrame, keep=()) -> DataFrame:
     )
 
 
-def typed_flat_records(vehicle_records: DataFrame) -> DataFrame:
+def typed_flat_records(vehicle_records: DataFrame, keep=()) -> DataFrame:
     """All columns, typed: source and hour keys from the path, recorded_at as an instant."""
     path = F.col("record_path")
     return vehicle_records.select(
+        *keep,
         path_date(path).alias("dt"),
         path_hour(path).alias("hr"),
         path_source(path).alias("source"),
