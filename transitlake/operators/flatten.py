@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.journeys import journey_id
 from transitlake.functions.times import iso_instant
-from transitlake.sources.snapshots import parse_envelope
+from transitlake.sources.snapshots import CALLS_SCHEMA, RECORDS_SCHEMA, parse_envelope
 
 RECORD_COLUMNS = ["snapshot_id", "dt", "hr", "branch", "line", "journey", "modes"]
 CALL_COLUMNS = ["snapshot_id", "dt", "hr", "line", "journey", "call_order", "aimed_ts", "expected_ts", "status"]
@@ -77,7 +77,7 @@ def journey_records(snapshots: DataFrame, branches=("ET", "VM", "SM"), keep=())
     ``snapshots`` needs ``payload``, ``snapshot_id``, ``dt`` and ``hr``; columns
     named in ``keep`` are carried along (e.g. the copy position).
     """
-    doc = parse_envelope(F.col("payload"))
+    doc = parse_envelope(F.col("payload"), RECORDS_SCHEMA)
     exploded = snapshots.select(
         "snapshot_id", "dt", "hr", *keep,
         F.explode(all_records(doc, branches)).alias("r"),
@@ -94,7 +94,7 @@ def journey_records(snapshots: DataFrame, branches=("ET", "VM", "SM"), keep=())
 
 def estimated_calls(snapshots: DataFrame, keep=()) -> DataFrame:
     """One row per EstimatedCall of every estimated vehicle journey, times read as instants."""
-    doc = parse_envelope(F.col("payload"))
+    doc = parse_envelope(F.col("payload"), CALLS_SCHEMA)
     journeys = _estimated_journeys(doc["Siri"]["ServiceDelivery"]["EstimatedTimetableDelivery"])
     per_journey = snapshots.select("snapshot_id", "dt", "hr", *keep, F.explode(journeys).alias("j"))
     calls = per_journey.select(

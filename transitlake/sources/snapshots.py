@@ -30,14 +30,27 @@ _ESTIMATED_JOURNEY = (
     "struct<LineRef: struct<value: string>, VehicleMode: array<string>, DatedVehicleJourneyRef: string, "
     f"EstimatedCalls: struct<EstimatedCall: array<{_ESTIMATED_CALL}>>>"
 )
-ENVELOPE_SCHEMA = (
-    "Siri struct<ServiceDelivery: struct<"
-    f"VehicleMonitoringDelivery: array<struct<VehicleActivity: array<struct<MonitoredVehicleJourney: {_MONITORED_JOURNEY}>>>>, "
-    f"StopMonitoringDelivery: array<struct<MonitoredStopVisit: array<struct<MonitoredVehicleJourney: {_MONITORED_JOURNEY}>>>>, "
-    "EstimatedTimetableDelivery: array<struct<EstimatedJourneyVersionFrame: array<struct<"
-    f"EstimatedVehicleJourney: array<{_ESTIMATED_JOURNEY}>>>>>"
-    ">>"
-)
+def _envelope(estimated_journey: str, monitored: bool = True) -> str:
+    branches = []
+    if monitored:
+        branches += [
+            f"VehicleMonitoringDelivery: array<struct<VehicleActivity: array<struct<MonitoredVehicleJourney: {_MONITORED_JOURNEY}>>>>",
+            f"StopMonitoringDelivery: array<struct<MonitoredStopVisit: array<struct<MonitoredVehicleJourney: {_MONITORED_JOURNEY}>>>>",
+        ]
+    branches.append(
+        "EstimatedTimetableDelivery: array<struct<EstimatedJourneyVersionFrame: array<struct<"
+        f"EstimatedVehicleJourney: array<{estimated_journey}>>>>>"
+    )
+    return f"Siri struct<ServiceDelivery: struct<{', '.join(branches)}>>"
+
+
+# Everything the jobs read; per-snapshot record counts use it.
+ENVELOPE_SCHEMA = _envelope(_ESTIMATED_JOURNEY)
+# Journey records only: the stop calls, most of an estimated-timetable
+# document, are skipped by the parser.
+RECORDS_SCHEMA = _envelope(_MONITORED_JOURNEY)
+# Estimated calls only: the monitoring branches are skipped.
+CALLS_SCHEMA = _envelope(_ESTIMATED_JOURNEY, monitored=False)
 
 # Only whether each branch is there; list contents are skipped.
 PRESENCE_SCHEMA = (
@@ -93,8 +106,9 @@ def drop_extra_copies(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
     return rows.join(extras, ["copy_file", "copy_row"], "left_anti")
 
 
-def parse_envelope(payload: Column) -> Column:
-    return F.from_json(payload, ENVELOPE_SCHEMA)
+def parse_envelope(payload: Column, schema: str = ENVELOPE_SCHEMA) -> Column:
+    """Parse a payload with one of the narrow snapshot schemas; undecodable text gives NULL."""
+    return F.from_json(payload, schema)
 
 
 def parse_presence(payload: Column) -> Column:

@@ -21,7 +21,7 @@ from transitlake.sinks.rawzone import LANDED_COLUMNS, land_files
 from transitlake.sinks.tables import add_by_key, keep_first_by_key, materialize, replace_by_key, staged_merge
 from transitlake.sources.flat import flat_records
 from transitlake.sources.manifest import parse_messages
-from transitlake.sources.snapshots import parse_envelope
+from transitlake.sources.snapshots import CALLS_SCHEMA, parse_envelope
 from transitlake.streaming.common import drain, stream_table
 
 
@@ -110,7 +110,7 @@ def stream_hourly_activity(spark: SparkSession, tables_dir: str, checkpoint: str
 
 def _snapshot_delay_partials(snapshots: DataFrame) -> DataFrame:
     """Per snapshot row: number and sum of readable call delays, computed inside the row."""
-    doc = parse_envelope(F.col("payload"))
+    doc = parse_envelope(F.col("payload"), CALLS_SCHEMA)
     deliveries = F.coalesce(doc["Siri"]["ServiceDelivery"]["EstimatedTimetableDelivery"], F.array())
     journeys = F.flatten(F.transform(deliveries, lambda d: F.flatten(F.transform(
         F.coalesce(d["EstimatedJourneyVersionFrame"], F.array()),
