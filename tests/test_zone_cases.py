@@ -131,3 +131,13 @@ def test_health_points_and_failures(spark, zone, scratch):
     outcomes = {r.hr: (r.attempts, r.successes, r.http_errors, r.hdfs_errors, r.other_errors)
                 for r in poll_jobs.hourly_poll_outcomes(spark, zone).collect()}
     assert outcomes == {"07": (2, 1, 1, 0, 0), "08": (2, 0, 0, 1, 1)}
+
+
+def test_scan_takes_a_name_pattern(spark, zone):
+    default = {r.path for r in zone_jobs.scan_raw_files(spark, zone).collect()}
+    assert len(default) == 6
+    stamped = {r.path for r in zone_jobs.scan_raw_files(spark, zone, name_glob="{source}_20260116T07*.json").collect()}
+    assert stamped == {snap("a", "2026-01-16", "07", "20260116T070000Z"), snap("a", "2026-01-16", "7", "20260116T072000Z")}
+    foreign = {r.path for r in zone_jobs.scan_raw_files(spark, zone, name_glob="b_*.json").collect()}
+    assert foreign == {snap("b", "2026-01-16", "23", "20260116T230000Z"), snap("b", "2026-01-17", "00", "20260117T000000Z"),
+                       f"{RAW}/source=a/dt=2026-01-16/hr=07/b_20260116T070000Z.json"}

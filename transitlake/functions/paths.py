@@ -11,6 +11,8 @@ segment extracts the empty string, mapped to NULL.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -67,3 +69,22 @@ def snapshot_file_parts(path: Column) -> dict[str, Column]:
         "hr": F.lpad(F.regexp_extract(path, SNAPSHOT_FILE, 3), 2, "0"),
         "stamp": F.regexp_extract(path, SNAPSHOT_FILE, 5),
     }
+
+
+def layout_file_pattern(name_glob: str = "{source}_*.json") -> str:
+    """A regex for ``.../source=S/dt=D/hr=H/<name>`` where ``<name>`` matches ``name_glob``.
+
+    In the glob, ``*`` and ``?`` match within one path segment and ``{source}``
+    stands for the value of the ``source=`` directory. Groups: 1 source, 2 dt,
+    3 hr.
+    """
+    name = ""
+    rest = name_glob
+    while rest:
+        if rest.startswith("{source}"):
+            name += r"\1"
+            rest = rest[len("{source}"):]
+            continue
+        char, rest = rest[0], rest[1:]
+        name += "[^/]*" if char == "*" else "[^/]" if char == "?" else re.escape(char)
+    return r"/source=([^/]+)/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/hr=([0-9]{1,2})/" + name + "$"

@@ -70,7 +70,8 @@ def _touched_rows(existing: DataFrame, updates: DataFrame, partition_cols: list[
 
     The touched partition values are few (hours or days of one batch); up to
     ``MAX_LISTED_PARTITIONS`` they become a literal filter that prunes the
-    scan statically, beyond that a broadcast semi-join prunes it dynamically.
+    scan statically. Beyond that (a backfill of years) the stored rows are
+    semi-joined with the touched values, and Spark may prune dynamically.
     """
     touched = updates.select(*partition_cols).distinct()
     values = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
@@ -82,8 +83,7 @@ def _touched_rows(existing: DataFrame, updates: DataFrame, partition_cols: list[
                 match = match & existing[c].eqNullSafe(F.lit(row[c]))
             keep = keep | match
         return existing.where(keep)
-    return existing.join(F.broadcast(touched), [existing[c].eqNullSafe(touched[c]) for c in partition_cols],
-                         "left_semi")
+    return existing.join(touched, [existing[c].eqNullSafe(touched[c]) for c in partition_cols], "left_semi")
 
 
 def staged_merge(spark: SparkSession, updates: DataFrame, table: str, partition_cols: list[str],
