@@ -99,3 +99,11 @@ def test_avg_delay_stream(spark, scratch):
     assert got.keys() == expected.keys()
     for key, (count, mean) in expected.items():
         assert got[key][0] == count and got[key][1] == pytest.approx(mean, abs=1e-6)
+
+
+def test_manifest_stream_takes_any_event_stream(spark, scratch):
+    schema = spark.read.parquet(f"{SOURCE}/manifest_events.parquet").schema
+    events = spark.readStream.schema(schema).option("pathGlobFilter", "manifest_events*.parquet").parquet(SOURCE)
+    result = stream.manifest_stream_upsert(spark, SOURCE, checkpoint=f"{scratch}/c", table=f"{scratch}/t",
+                                           events=events)
+    assert diff(rows(result), rows(zone_jobs.dedupe_manifest_events(spark, SOURCE))) == ""

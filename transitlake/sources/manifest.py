@@ -20,6 +20,24 @@ def read_manifest_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "manifest_events")
 
 
+def stream_manifest_topic(spark: SparkSession, bootstrap_servers: str, topic: str,
+                          starting_offsets: str = "earliest") -> DataFrame:
+    """The manifest topic read live with Spark's Kafka source (needs the Kafka connector).
+
+    Gives the same columns as the stored ``manifest_events`` table, with the
+    value decoded as UTF-8 text, so every manifest job can read either.
+    """
+    stream = (
+        spark.readStream.format("kafka")
+        .option("kafka.bootstrap.servers", bootstrap_servers)
+        .option("subscribe", topic)
+        .option("startingOffsets", starting_offsets)
+        .load()
+    )
+    return stream.select("topic", "partition", "offset", "timestamp", "key",
+                         F.col("value").cast("string").alias("value"))
+
+
 def _is_object(value: Column) -> Column:
     return F.ltrim(value).startswith("{")
 

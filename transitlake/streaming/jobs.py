@@ -165,10 +165,18 @@ MANIFEST_TABLE_SCHEMA = (
 
 
 def manifest_stream_upsert(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
-                           table: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Upsert one manifest row per stored file from the topic; later duplicates only add to ``copies``."""
+                           table: str | None = None, max_files_per_trigger: int | None = None,
+                           events: DataFrame | None = None) -> DataFrame:
+    """Upsert one manifest row per stored file from the topic; later duplicates only add to ``copies``.
+
+    The topic is read from files of ``manifest_events`` arriving in
+    ``tables_dir``, or from ``events``, any streaming DataFrame with the same
+    columns (e.g. ``sources.manifest.stream_manifest_topic`` on a live broker).
+    """
     checkpoint, table = _locations(spark, "manifest", checkpoint, table)
-    messages = parse_messages(stream_table(spark, tables_dir, "manifest_events", max_files_per_trigger))
+    if events is None:
+        events = stream_table(spark, tables_dir, "manifest_events", max_files_per_trigger)
+    messages = parse_messages(events)
     order = ["broker_ts", "partition", "offset"]
     fields = ["source", "feed", "ingest_time_utc", "payload_bytes", "url", "dt"]
     merge = keep_first_by_key(["hdfs_path"], order, fields, "copies")
