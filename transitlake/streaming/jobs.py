@@ -32,8 +32,16 @@ def _locations(spark: SparkSession, name: str, checkpoint: str | None, table: st
 
 def stream_snapshot_landing(spark: SparkSession, tables_dir: str, base: str | None = None,
                             checkpoint: str | None = None, table: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Land delivered snapshots in the raw zone as they arrive; one landed row per snapshot."""
+                            max_files_per_trigger: int | None = None,
+                            snapshots: DataFrame | None = None) -> DataFrame:
+    """Land delivered snapshots in the raw zone as they arrive; one landed row per snapshot.
+
+    Snapshots are read from files of ``feed_snapshots`` arriving in
+    ``tables_dir``, or from ``snapshots``, any streaming DataFrame with the
+    columns ``snapshot_id, source, ingest_ts, payload`` (e.g. decoded from a
+    message topic). Copies in later micro-batches rewrite their own file with
+    the same bytes and replace their own row.
+    """
     checkpoint, table = _locations(spark, "landed-snapshots", checkpoint, table)
     base = base or new_work_path(spark, "raw-zone")
     schema = "snapshot_id bigint, source string, hr string, stamp string, path string, payload_bytes bigint, dt string"
@@ -43,7 +51,9 @@ def stream_snapshot_landing(spark: SparkSession, tables_dir: str, base: str | No
         staged_merge(spark, landed.select(*[c.split()[0] for c in schema.split(", ")]), table, ["dt"],
                      replace_by_key(["snapshot_id"]), batch_id)
 
-    drain(stream_table(spark, tables_dir, "feed_snapshots", max_files_per_trigger), handle, checkpoint)
+    if snapshots is None:
+        snapshots = stream_table(spark, tables_dir, "feed_snapshots", max_files_per_trigger)
+    drain(snapshots, handle, checkpoint)
     return spark.read.schema(schema).parquet(table).select(*LANDED_COLUMNS)
 
 
