@@ -32,3 +32,39 @@ def test_small_helpers(spark):
     text = spark.createDataFrame([("é", None)], "a string, b string").select(
         *[c.alias(n) for n, c in serialize_payload(F.struct("a", "b")).items()]).collect()[0]
     assert (text.json, text.payload_bytes) == ('{"a":"é","b":null}', 19)
+
+
+def test_ingest_metrics_from_a_landed_zone(spark, scratch):
+    from transitlake.plans import zone_jobs
+    from transitlake.sinks.points import FolderStore
+
+    base = f"{scratch}/raw"
+    landed = snapshot_jobs.land_raw_snapshots(spark, tables("odd"), base=base)
+    points = zone_jobs.raw_zone_ingest_metrics(spark, base, store=FolderStore(f"{scratch}/store"))
+    expected = (landed.where("payload_bytes > 0").groupBy("source", "dt", "hr")
+                .agg(F.count(F.lit(1)).alias("files_count"), F.sum("payload_bytes").alias("total_bytes")))
+    assert sorted(tuple(r) for r in points.select("source", "dt", "hr", "files_count", "total_bytes").collect()) == \
+        sorted(tuple(r) for r in expected.collect())
+
+
+def test_flat_records_from_json_files(spark, scratch):
+    import json
+    import os
+
+    from transitlake.plans import flat_jobs
+
+    # Made-up flat records for the test: two files in one hour, one outside the layout.
+    folder = f"{scratch}/flat/source=a/dt=2026-01-16/hr=7"
+    os.makedirs(folder)
+    lines = [{"LineRef": {"value": "A"}, "VehicleMode": ["bus"]}, {"LineRef": {"value": "A"}},
+             {"LineRef": {"value": ""}}, {"VehicleMode": "bus"}]
+    with open(f"{folder}/a_20260116T070000Z.json", "w") as out:
+        out.write("\n".join(json.dumps(x) for x in lines))
+    with open(f"{folder}/a_20260116T072000Z.json", "w") as out:
+        out.write(json.dumps({"LineRef": {"value": "B"}}))
+    os.makedirs(f"{scratch}/flat/source=a/backfill")
+    with open(f"{scratch}/flat/source=a/backfill/a_x.json", "w") as out:
+        out.write(json.dumps({"LineRef": {"value": "A"}}))
+    counts = {(r.hr, r.line): r.events_count
+              for r in flat_jobs.flat_line_hourly_events_from_json(spark, f"{scratch}/flat").collect()}
+    assert counts == {("07", "A"): 2, ("07", "B"): 1}

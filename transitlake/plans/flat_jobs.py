@@ -14,7 +14,7 @@ from transitlake.functions.paths import path_date, path_hour, path_source
 from transitlake.operators import activity, modes, profile
 from transitlake.session import new_work_path, use_utc
 from transitlake.sinks.tables import add_by_key, materialize, staged_merge, write_partitions
-from transitlake.sources.flat import flat_records, read_vehicle_records, typed_flat_records
+from transitlake.sources.flat import flat_records, read_flat_json, read_vehicle_records, typed_flat_records
 
 LINE_COUNT_SCHEMA = "line string, events_count bigint, dt string, hr string"
 FLAT_TABLE_SCHEMA = (
@@ -23,6 +23,12 @@ FLAT_TABLE_SCHEMA = (
 )
 
 
+def flat_line_hourly_events_from_json(spark: SparkSession, base: str) -> DataFrame:
+    """Observations per valid line and hour, read straight from flat JSON record files under ``base``."""
+    use_utc(spark)
+    return activity.line_hourly_events(activity.with_hour_keys_only(flat_records(read_flat_json(spark, base))))
+
+
 def _flat(spark: SparkSession, tables_dir: str) -> DataFrame:
     use_utc(spark)
     return flat_records(read_vehicle_records(spark, tables_dir))
