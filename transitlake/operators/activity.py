@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from transitlake.functions.journeys import is_valid_line
-from transitlake.operators.modes import explode_modes
+from transitlake.operators.modes import UNKNOWN_MODE, explode_modes
 
 HOUR = ["dt", "hr"]
 
@@ -120,3 +120,26 @@ def sampled_line_counts(records: DataFrame, fraction: float = 0.1, seed: str = "
         (F.col("events_count") / F.lit(fraction)).alias("events_estimate"),
         (F.col("journeys_count") / F.lit(fraction)).alias("journeys_estimate"),
     )
+
+
+def hourly_dimension_counts(records: DataFrame) -> DataFrame:
+    """Per hour, for each valid line and each mode: observations and distinct journeys.
+
+    Each record yields one ``line`` row (when its line is valid) and one
+    ``mode`` row per mode (UNKNOWN for a NULL element or an empty or missing
+    list) from a single ``explode``, so one aggregation serves both views.
+    """
+    line = F.col("line")
+    modes = F.col("modes")
+    mode_items = F.when(F.coalesce(F.size(modes), F.lit(0)) > 0, modes).otherwise(F.array(F.lit(None).cast("string")))
+    dims = F.concat(
+        F.when(is_valid_line(line), F.array(F.struct(F.lit("line").alias("kind"), line.alias("dimension"))))
+        .otherwise(F.array().cast("array<struct<kind:string,dimension:string>>")),
+        F.transform(mode_items, lambda m: F.struct(F.lit("mode").alias("kind"),
+                                                   F.coalesce(m, F.lit(UNKNOWN_MODE)).alias("dimension"))),
+    )
+    rows = records.select(*HOUR, "journey", F.explode(dims).alias("d")).select(*HOUR, "journey", "d.kind", "d.dimension")
+    return rows.groupBy("kind", *HOUR, "dimension").agg(
+        F.count(F.lit(1)).alias("events_count"),
+        F.count_distinct("journey").alias("distinct_journeys"),
+    )

@@ -155,19 +155,20 @@ def line_mode_hourly_metrics(spark: SparkSession, tables_dir: str, store=None, s
                              feed_tag: str = "all", top_n: int = 10) -> DataFrame:
     """``pt_line_hourly`` points: distinct journeys per line and mode rows per mode, per hour.
 
-    The records are stored once and feed three aggregations: line points, mode
-    points and the top lines of each hour (written as ``pt_top_lines_hourly``).
+    One aggregation over the records gives, per hour and line or mode, both
+    the observations and the distinct journeys; it is stored once and feeds
+    the line points, the mode points (observations, as the dashboards have
+    always counted modes) and the top lines of each hour (written as
+    ``pt_top_lines_hourly``).
     """
-    records = materialize(_records(spark, tables_dir).select("dt", "hr", "line", "journey", "modes"),
-                          new_work_path(spark, "line-mode-records"))
-    lines = activity.line_hourly_counts(records)
-    line_points = lines.select(F.lit("line").alias("kind"), "dt", "hr", F.col("line").alias("dimension"),
-                               "journeys_count")
-    mode_points = activity.mode_hourly_journeys(records).select(
-        F.lit("mode").alias("kind"), "dt", "hr", F.col("mode").alias("dimension"), "journeys_count")
-    result = materialize(
-        line_points.unionByName(mode_points).withColumn("time", hour_start(F.col("dt"), F.col("hr"))),
-        new_work_path(spark, "line-mode-metrics"),
+    counts = materialize(activity.hourly_dimension_counts(_records(spark, tables_dir)),
+                         new_work_path(spark, "line-mode-counts"))
+    time = hour_start(F.col("dt"), F.col("hr"))
+    result = counts.select(
+        "kind", "dt", "hr", "dimension",
+        F.when(F.col("kind") == "line", F.col("distinct_journeys")).otherwise(F.col("events_count"))
+        .alias("journeys_count"),
+        time.alias("time"),
     )
     store = store or FolderStore(new_work_path(spark, "metric-store"))
     tags = {"source": source_tag, "feed": feed_tag, "dt": F.col("dt"), "hr": F.col("hr")}
@@ -175,7 +176,10 @@ def line_mode_hourly_metrics(spark: SparkSession, tables_dir: str, store=None, s
                        {**tags, "line": F.when(F.col("kind") == "line", F.col("dimension")),
                         "mode": F.when(F.col("kind") == "mode", F.col("dimension"))},
                        ["journeys_count"])
-    top = activity.top_per_hour(lines, "events_count", top_n).withColumn("time", hour_start(F.col("dt"), F.col("hr")))
+    lines = counts.where(F.col("kind") == "line").select(
+        "dt", "hr", F.col("dimension").alias("line"), "events_count",
+        F.col("distinct_journeys").alias("journeys_count"))
+    top = activity.top_per_hour(lines, "events_count", top_n).withColumn("time", time)
     top_points = to_points(top, "pt_top_lines_hourly", {**tags, "line": F.col("line")},
                            ["events_count", "journeys_count"])
     write_points(points.unionByName(top_points), store)
