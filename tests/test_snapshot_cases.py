@@ -62,6 +62,8 @@ PAYLOADS = {
     8: None,
     9: json.dumps({"Siri": {"ServiceDelivery": {"ResponseTimestamp": "2026-01-16T07:05:00Z"}}}),
     10: json.dumps({"Siri": "unavailable"}),
+    11: FULL + "}",
+    12: FULL + " trailing",
 }
 
 
@@ -133,7 +135,8 @@ def test_branch_presence_and_validation(spark, snapshots):
     assert (presence.vmd_count, presence.smd_count, presence.etd_count) == (1, 2, 2)
     reasons = {r.snapshot_id: r.reason for r in jobs.validate_snapshot_payloads(spark, snapshots).collect()}
     assert reasons == {1: None, 2: None, 3: None, 4: "no_siri_root", 5: "malformed_json", 6: "empty", 7: "empty",
-                       8: "null_payload", 9: "no_delivery", 10: "no_siri_root"}
+                       8: "null_payload", 9: "no_delivery", 10: "no_siri_root", 11: "malformed_json",
+                       12: "malformed_json"}
 
 
 def test_record_counts_per_snapshot(spark, snapshots):
@@ -143,7 +146,7 @@ def test_record_counts_per_snapshot(spark, snapshots):
     assert counts[2] == (True, 0, 4, 0, 0)
     assert counts[5] == (False, 0, 0, 0, 0)
     assert counts[8] == (False, 0, 0, 0, 0)
-    assert len(counts) == 10
+    assert len(counts) == 12
 
 
 def test_field_paths_match_a_direct_walk(spark, snapshots):
@@ -161,4 +164,4 @@ def test_validation_routes_snapshots(spark, snapshots, scratch):
     held = {r.snapshot_id: r.reason for r in spark.read.parquet(f"{scratch}/outcome=quarantine").collect()}
     assert onward == [1, 2, 3]
     assert held == {4: "no_siri_root", 5: "malformed_json", 6: "empty", 7: "empty", 8: "null_payload",
-                    9: "no_delivery", 10: "no_siri_root"}
+                    9: "no_delivery", 10: "no_siri_root", 11: "malformed_json", 12: "malformed_json"}

@@ -11,9 +11,10 @@ Reasons, first that applies:
 
 Both checks use Spark's JSON parser and skip everything they do not need, so
 no document is ever fully materialised. Well-formedness is tested by parsing
-the payload as the value of a wrapper object with an empty schema: every
-token is still read, so truncation and trailing text are caught, while no
-field can fail on its type.
+the payload as the first value of a wrapper object followed by a sentinel
+field: every token is still read, so truncation and trailing text are
+caught, an extra closing bracket ends the wrapper before the sentinel, and no
+field of the payload can fail on its type.
 """
 
 from __future__ import annotations
@@ -25,13 +26,13 @@ from transitlake.sources.snapshots import BRANCHES, parse_presence
 
 REASONS = ["null_payload", "empty", "malformed_json", "no_siri_root", "no_delivery"]
 
-_SYNTAX_SCHEMA = "_corrupt_record string"
+_SYNTAX_SCHEMA = "sentinel int, _corrupt_record string"
 
 
 def is_well_formed(payload: Column) -> Column:
-    wrapped = F.concat(F.lit('{"v":'), payload, F.lit("}"))
+    wrapped = F.concat(F.lit('{"v":'), payload, F.lit(',"sentinel":1}'))
     check = F.from_json(wrapped, _SYNTAX_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
-    return check.isNotNull() & check["_corrupt_record"].isNull()
+    return F.coalesce((check["sentinel"] == 1) & check["_corrupt_record"].isNull(), F.lit(False))
 
 
 def rejection_reason(payload: Column) -> Column:

@@ -106,10 +106,25 @@ def drop_extra_copies(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
     return rows.join(extras, ["copy_file", "copy_row"], "left_anti")
 
 
+def decode_json(payload: Column, schema: str) -> Column:
+    """Decode a payload that must be exactly one JSON value; anything else gives NULL.
+
+    Spark's JSON reader stops after the first value, so text after it would
+    go unnoticed. The payload is therefore parsed as the first field of a
+    wrapper object with a sentinel field after it: truncation fails the whole
+    record, and trailing text or an extra closing bracket ends the wrapper
+    before the sentinel. Fields of the wrong JSON type still read as NULL
+    without losing their siblings.
+    """
+    wrapped = F.concat(F.lit('{"v":'), payload, F.lit(',"sentinel":1}'))
+    parsed = F.from_json(wrapped, f"v struct<{schema}>, sentinel int")
+    return F.when(parsed["sentinel"] == 1, parsed["v"])
+
+
 def parse_envelope(payload: Column, schema: str = ENVELOPE_SCHEMA) -> Column:
     """Parse a payload with one of the narrow snapshot schemas; undecodable text gives NULL."""
-    return F.from_json(payload, schema)
+    return decode_json(payload, schema)
 
 
 def parse_presence(payload: Column) -> Column:
-    return F.from_json(payload, PRESENCE_SCHEMA)
+    return decode_json(payload, PRESENCE_SCHEMA)
