@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import shutil
 import uuid
 
 
@@ -42,3 +43,15 @@ def file_exists(path: str) -> bool:
 
     filesystem, inner = pafs.FileSystem.from_uri(path)
     return filesystem.get_file_info(inner).type != pafs.FileType.NotFound
+
+
+def remove_tree(path: str) -> None:
+    """Delete a folder this process wrote earlier in the same run (staging, incoming batches)."""
+    if _is_local(path):
+        shutil.rmtree(_local(path), ignore_errors=True)
+        return
+    from pyarrow import fs as pafs
+
+    filesystem, inner = pafs.FileSystem.from_uri(path)
+    if filesystem.get_file_info(inner).type != pafs.FileType.NotFound:
+        filesystem.delete_dir(inner)

@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.sinks.files import file_exists, write_file
+from transitlake.sinks.files import file_exists, remove_tree, write_file
 
 MAX_LISTED_PARTITIONS = 10_000
 
@@ -92,18 +92,23 @@ def staged_merge(spark: SparkSession, updates: DataFrame, table: str, partition_
 
     Progress markers: the staging folder's ``_SUCCESS`` (written by Spark's
     commit) means the merged rows are staged; a small marker file in
-    ``<table>.ledger`` means the batch is committed.
+    ``<table>.ledger`` means the batch is committed. A staging folder written
+    by this call is removed once the batch is committed; one left by an
+    earlier, interrupted run is used and kept.
     """
     committed = _committed_marker(table, batch_id)
     if file_exists(committed):
         return
     staging = f"{table}.staging/batch_id={int(batch_id)}"
-    if not file_exists(f"{staging}/_SUCCESS"):
+    staged_here = not file_exists(f"{staging}/_SUCCESS")
+    if staged_here:
         existing = read_if_exists(spark, table, updates.schema)
         touched = None if existing is None else _touched_rows(existing, updates, partition_cols)
         merge(touched, updates).write.mode("overwrite").parquet(staging)
     write_partitions(spark.read.schema(updates.schema).parquet(staging), table, partition_cols)
     write_file(committed, b"")
+    if staged_here:
+        remove_tree(staging)
 
 
 def replace_by_key(keys: list[str]) -> Merge:

@@ -17,6 +17,7 @@ from transitlake.operators.modes import UNKNOWN_MODE
 from transitlake.plans.poll_jobs import health_point_rows
 from transitlake.session import new_work_path, use_utc
 from transitlake.sinks.points import FolderStore, write_points
+from transitlake.sinks.files import remove_tree
 from transitlake.sinks.rawzone import LANDED_COLUMNS, land_files
 from transitlake.sinks.tables import add_by_key, keep_first_by_key, materialize, replace_by_key, staged_merge
 from transitlake.sources.flat import flat_records
@@ -47,9 +48,11 @@ def stream_snapshot_landing(spark: SparkSession, tables_dir: str, base: str | No
     schema = "snapshot_id bigint, source string, hr string, stamp string, path string, payload_bytes bigint, dt string"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        landed = materialize(land_files(batch, base), f"{table}.landed/batch_id={batch_id}")
+        incoming = f"{table}.incoming/batch_id={batch_id}"
+        landed = materialize(land_files(batch, base), incoming)
         staged_merge(spark, landed.select(*[c.split()[0] for c in schema.split(", ")]), table, ["dt"],
                      replace_by_key(["snapshot_id"]), batch_id)
+        remove_tree(incoming)
 
     if snapshots is None:
         snapshots = stream_table(spark, tables_dir, "feed_snapshots", max_files_per_trigger)
@@ -73,9 +76,11 @@ def stream_hourly_volume(spark: SparkSession, tables_dir: str, checkpoint: str |
     schema = "source string, hr string, files_count bigint, total_bytes bigint, dt string"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        incoming = f"{table}.incoming/batch_id={batch_id}"
         counts = materialize(volume.hourly_volume(batch).select("source", "hr", "files_count", "total_bytes", "dt"),
-                             f"{table}.incoming/batch_id={batch_id}")
+                             incoming)
         staged_merge(spark, counts, table, ["dt"], merge, batch_id)
+        remove_tree(incoming)
 
     drain(files, handle, checkpoint)
     return spark.read.schema(schema).parquet(table).select("source", "dt", "hr", "files_count", "total_bytes")
@@ -107,12 +112,14 @@ def stream_hourly_activity(spark: SparkSession, tables_dir: str, checkpoint: str
     schema = "kind string, hr string, dimension string, events_count bigint, dt string"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        incoming = f"{table}.incoming/batch_id={batch_id}"
         counts = materialize(
             batch.groupBy("kind", "dt", "hr", "dimension").agg(F.count(F.lit(1)).alias("events_count"))
             .select("kind", "hr", "dimension", "events_count", "dt"),
-            f"{table}.incoming/batch_id={batch_id}",
+            incoming,
         )
         staged_merge(spark, counts, table, ["dt"], merge, batch_id)
+        remove_tree(incoming)
 
     drain(rows, handle, checkpoint)
     return spark.read.schema(schema).parquet(table).select("kind", "dt", "hr", "dimension", "events_count")
@@ -154,9 +161,10 @@ def stream_hourly_avg_delay(spark: SparkSession, tables_dir: str, lateness: str
     schema = "snapshot_id bigint, received_ts timestamp, hr string, calls_count bigint, delay_sum double, dt string"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        partials = materialize(batch.select(*[c.split()[0] for c in schema.split(", ")]),
-                               f"{table}.incoming/batch_id={batch_id}")
+        incoming = f"{table}.incoming/batch_id={batch_id}"
+        partials = materialize(batch.select(*[c.split()[0] for c in schema.split(", ")]), incoming)
         staged_merge(spark, partials, table, ["dt"], replace_by_key(["snapshot_id"]), batch_id)
+        remove_tree(incoming)
 
     drain(unique, handle, checkpoint)
     stored = spark.read.schema(schema).parquet(table)
@@ -193,12 +201,14 @@ def manifest_stream_upsert(spark: SparkSession, tables_dir: str, checkpoint: str
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = batch.withColumn("dt", path_date(F.col("hdfs_path"))).withColumn("copies", F.lit(1).cast("bigint"))
+        incoming = f"{table}.incoming/batch_id={batch_id}"
         first = materialize(
             merge(None, rows.select("hdfs_path", *order, *fields, "copies"))
             .select(*[c.split()[0] for c in MANIFEST_TABLE_SCHEMA.split(", ")]),
-            f"{table}.incoming/batch_id={batch_id}",
+            incoming,
         )
         staged_merge(spark, first, table, ["dt"], merge, batch_id)
+        remove_tree(incoming)
 
     drain(messages, handle, checkpoint)
     return spark.read.schema(MANIFEST_TABLE_SCHEMA).parquet(table).select(
@@ -220,9 +230,11 @@ def stream_poll_health(spark: SparkSession, tables_dir: str, store=None, checkpo
     health = health.withColumn("dt", F.date_format(F.col("time"), "yyyy-MM-dd"))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = materialize(batch, f"{table}.incoming/batch_id={batch_id}")
+        incoming = f"{table}.incoming/batch_id={batch_id}"
+        rows = materialize(batch, incoming)
         write_points(health_point_rows(rows), store, precision="ns", write_id=f"stream-batch{batch_id}")
         staged_merge(spark, rows, table, ["dt"], replace_by_key(["poll_id"]), batch_id)
+        remove_tree(incoming)
 
     drain(health, handle, checkpoint)
     return spark.read.schema(HEALTH_TABLE_SCHEMA).parquet(table).drop("dt")
@@ -240,12 +252,13 @@ def stream_validate_payloads(spark: SparkSession, tables_dir: str, checkpoint: s
     schema = "snapshot_id bigint, hdfs_path string, valid boolean, reason string, dt string"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        decided = materialize(batch.select("snapshot_id", "hdfs_path", "reason", "dt", "payload"),
-                              f"{table}.incoming/batch_id={batch_id}")
+        incoming = f"{table}.incoming/batch_id={batch_id}"
+        decided = materialize(batch.select("snapshot_id", "hdfs_path", "reason", "dt", "payload"), incoming)
         decisions = decided.select("snapshot_id", "hdfs_path", F.col("reason").isNull().alias("valid"), "reason", "dt")
         staged_merge(spark, decisions, table, ["dt"], replace_by_key(["snapshot_id"]), batch_id)
         rejected = decided.where(F.col("reason").isNotNull()).select("snapshot_id", "hdfs_path", "payload", "reason")
         staged_merge(spark, rejected, quarantine, ["reason"], replace_by_key(["snapshot_id"]), batch_id)
+        remove_tree(incoming)
 
     drain(snaps, handle, checkpoint)
     return spark.read.schema(schema).parquet(table).select("snapshot_id", "hdfs_path", "valid", "reason")
