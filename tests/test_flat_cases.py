@@ -1,4 +1,7 @@
-"""Pre-flattened vehicle records: hour keys from paths, lines, modes and journey ids."""
+"""Pre-flattened vehicle records: hour keys from paths, lines, modes and journey ids.
+
+The records and paths here are made up for the test.
+"""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Landing files, merging batches into tables, and delivering metric points."""
+"""Landing files, merging batches into tables, and delivering metric points (rows made up for the test)."""
 
 import os
 
