@@ -39,6 +39,7 @@ def _hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def read_flat_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vehicle record with hour keys from its file path, line, modes and normalised journey id."""
     return _flat(spark, tables_dir).select("record_path", "dt", "hr", "line", "modes", "journey")
 
 
@@ -56,34 +57,42 @@ def partition_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def explode_modes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One row per mode of each record; a NULL element, empty or missing list reads as UNKNOWN."""
     return modes.explode_modes(_flat(spark, tables_dir).select("dt", "hr", "line", "modes"))
 
 
 def explode_modes_literal(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mode rows as a plain explode gives them: records with an empty or missing list give none."""
     return modes.explode_modes(_flat(spark, tables_dir).select("dt", "hr", "line", "modes"), keep_empty=False)
 
 
 def flat_line_hourly_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Observations per valid line per path hour; repeated rows count each time."""
     return activity.line_hourly_events(_hourly(spark, tables_dir))
 
 
 def flat_line_hourly_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct journey ids per valid line per path hour (0 when none is known)."""
     return activity.line_hourly_journeys(_hourly(spark, tables_dir))
 
 
 def approx_line_hourly_journeys(spark: SparkSession, tables_dir: str, rsd: float = 0.02) -> DataFrame:
+    """HyperLogLog estimate of distinct journeys per valid line and hour, for when exact counts cost too much."""
     return activity.approx_line_hourly_journeys(_hourly(spark, tables_dir), rsd)
 
 
 def flat_mode_hourly_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mode rows per path hour, UNKNOWN included, records with any line."""
     return activity.mode_hourly_events(_hourly(spark, tables_dir))
 
 
 def flat_top_lines_per_hour(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` lines with the most observations in each path hour; ties go to the smaller line."""
     return activity.top_per_hour(activity.line_hourly_events(_hourly(spark, tables_dir)), "events_count", n)
 
 
 def completeness_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Total records and how many carry a line, a mode list and a journey reference."""
     use_utc(spark)
     records = read_vehicle_records(spark, tables_dir).select(
         F.col("line_ref.value").alias("line"), "vehicle_mode", "dated_vehicle_journey_ref")

@@ -32,14 +32,17 @@ def poll_health_points(spark: SparkSession, tables_dir: str, store=None) -> Data
 
 
 def encode_health_line_protocol(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each attempt's pipeline_health point as one line of line protocol (nanosecond time)."""
     return polls.health_line_protocol(polls.health_points(_polls(spark, tables_dir)))
 
 
 def classify_poll_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Failed attempts labelled http, hdfs or other, with HTTP status and the first 300 characters of the body."""
     return polls.classify_failures(_polls(spark, tables_dir))
 
 
 def hourly_poll_outcomes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Attempts, successes and failures by kind per source and UTC hour of the poll start."""
     return polls.hourly_outcomes(_polls(spark, tables_dir))
 
 

@@ -82,22 +82,27 @@ def materialize_journey_records(spark: SparkSession, tables_dir: str, output: st
 
 
 def line_hourly_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Journey observations per valid line per UTC hour, from all three branches."""
     return activity.line_hourly_events(_records(spark, tables_dir))
 
 
 def line_hourly_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct journeys per valid line per UTC hour; both forms of a journey reference are one id."""
     return activity.line_hourly_journeys(_records(spark, tables_dir))
 
 
 def mode_hourly_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mode rows per UTC hour: a two-mode record counts under both, missing modes under UNKNOWN."""
     return activity.mode_hourly_events(_records(spark, tables_dir))
 
 
 def mode_hourly_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The per-mode observation counts under the name the dashboards use, ``journeys_count``."""
     return activity.mode_hourly_journeys(_records(spark, tables_dir))
 
 
 def mode_hourly_distinct_journeys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct journeys among each hour's mode rows."""
     return activity.mode_hourly_distinct_journeys(_records(spark, tables_dir))
 
 
@@ -108,19 +113,23 @@ def top_lines_per_hour(spark: SparkSession, tables_dir: str, n: int = 10) -> Dat
 
 
 def top_lines_by_journeys(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """The ``n`` lines with the most distinct journeys in each UTC hour."""
     counts = activity.line_hourly_journeys(_records(spark, tables_dir))
     return activity.top_per_hour(counts, "journeys_count", n)
 
 
 def journey_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per hour and journey: how many snapshots saw it and how many records it has."""
     return activity.journey_sightings(_records(spark, tables_dir))
 
 
 def hourly_avg_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Calls and mean departure delay (expected minus aimed, seconds) per UTC hour."""
     return delay.hourly_avg_delay(delay.call_delays(_calls(spark, tables_dir)))
 
 
 def hourly_p95_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact 95th-percentile departure delay per UTC hour, interpolated."""
     return delay.hourly_p95_delay(delay.call_delays(_calls(spark, tables_dir)))
 
 
@@ -187,6 +196,7 @@ def line_mode_hourly_metrics(spark: SparkSession, tables_dir: str, store=None, s
 
 
 def branch_presence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many distinct snapshots carry each delivery branch (present and not JSON null)."""
     return profile.branch_presence(profile.branch_flags(_snapshots(spark, tables_dir)))
 
 
@@ -198,10 +208,12 @@ def snapshot_record_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def snapshot_field_paths(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each JSON key path of the snapshots and how many snapshots contain it."""
     return profile.field_path_counts(profile.field_types(_snapshots(spark, tables_dir)))
 
 
 def schema_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each field path with its inferred type, the JSON types seen and its document count."""
     return profile.schema_profile(profile.field_types(_snapshots(spark, tables_dir)))
 
 
