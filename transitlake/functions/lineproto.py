@@ -40,16 +40,6 @@ def encode_int_fields(fields: Column) -> Column:
     )
 
 
-def encode_float_fields(fields: Column) -> Column:
-    """``a=1.5,b=-2.0`` from a ``MAP<STRING,DOUBLE>``, sorted by key; NULL and NaN left out."""
-    entries = F.array_sort(F.map_entries(fields))
-    kept = F.filter(entries, lambda e: e["value"].isNotNull() & ~F.isnan(e["value"]))
-    return F.array_join(
-        F.transform(kept, lambda e: F.concat(escape_tag(e["key"]), F.lit("="), e["value"].cast("string"))),
-        ",",
-    )
-
-
 def encode_point(measurement: Column, tags: Column, fields: Column, time_value: Column,
                  float_fields: Column | None = None) -> Column:
     """One line of line protocol; ``time_value`` is an integer in the point's precision.

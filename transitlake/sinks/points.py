@@ -85,7 +85,12 @@ class FolderStore:
 
 @dataclass(frozen=True)
 class HttpStore:
-    """A time-series store's HTTP line-protocol write endpoint (``/api/v2/write``)."""
+    """A time-series store's HTTP line-protocol write endpoint (``/api/v2/write``).
+
+    A task that fails is retried by Spark and sends its batches again; the
+    store keeps one value per series and timestamp, so a resent point
+    overwrites itself instead of adding a copy.
+    """
 
     url: str
     org: str

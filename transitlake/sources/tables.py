@@ -15,6 +15,3 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """Read one stored table; column pruning and filters reach the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
 
-
-def table_schema(spark: SparkSession, tables_dir: str, name: str):
-    return read_table(spark, tables_dir, name).schema
