@@ -1,5 +1,6 @@
 """Property tests: path keys and line-protocol escaping against plain-Python versions."""
 
+import json
 import re
 
 from hypothesis import given, settings
@@ -74,3 +75,67 @@ def test_tags_and_fields(spark, batch):
         field_list = ["a_count=1i"] + ([f"z_count={n}i"] if n is not None else [])
         want.append((",".join(tag_list), ",".join(field_list)))
     assert got == want
+
+
+BRANCH_KEYS = ["VehicleMonitoringDelivery", "StopMonitoringDelivery", "EstimatedTimetableDelivery"]
+
+
+def python_reason(payload):
+    """The rejection rules, written with Python's strict JSON decoder."""
+    import json
+
+    if payload is None:
+        return "null_payload"
+    if payload.strip(" \t\n\r\f\v") == "":
+        return "empty"
+    try:
+        doc = json.loads(payload)
+    except ValueError:
+        return "malformed_json"
+    if not isinstance(doc, dict) or not isinstance(doc.get("Siri"), dict):
+        return "no_siri_root"
+    delivery = doc["Siri"].get("ServiceDelivery")
+    if not isinstance(delivery, dict) or not any(delivery.get(k) is not None for k in BRANCH_KEYS):
+        return "no_delivery"
+    return None
+
+
+branch_values = st.one_of(st.none(), st.just([]), st.just([{}]), st.just([{"VehicleActivity": [{"x": 1}]}]))
+
+
+@st.composite
+def payloads(draw):
+    delivery = {k: draw(branch_values) for k in BRANCH_KEYS if draw(st.booleans())}
+    doc = draw(st.sampled_from([
+        {"Siri": {"ServiceDelivery": delivery}},
+        {"Siri": {"ServiceDelivery": delivery, "ProducerRef": "é"}},
+        {"Siri": {}},
+        {"error": {"code": 500}},
+    ]))
+    text = json.dumps(doc, ensure_ascii=False)
+    shape = draw(st.sampled_from(["whole", "truncated", "trailing", "brace", "scalar", "list", "blank", "null"]))
+    if shape == "truncated":
+        return text[: draw(st.integers(1, max(1, len(text) - 1)))]
+    if shape == "trailing":
+        return text + " x"
+    if shape == "brace":
+        return text + "}"
+    if shape == "scalar":
+        return '"Siri"'
+    if shape == "list":
+        return f"[{text}]"
+    if shape == "blank":
+        return draw(st.sampled_from(["", " ", "\n\t "]))
+    if shape == "null":
+        return None
+    return text
+
+
+@settings(max_examples=15, deadline=None)
+@given(st.lists(payloads(), min_size=1, max_size=40))
+def test_validation_reasons(spark, batch):
+    from transitlake.operators.validate import rejection_reason
+
+    df = spark.createDataFrame([(p,) for p in batch], "payload string")
+    got = [r[0] for r in df.select(rejection_reason(F.col("payload"))).collect()]
+    assert got == [python_reason(p) for p in batch]
