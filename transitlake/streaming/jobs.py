@@ -145,19 +145,18 @@ def _snapshot_delay_partials(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def stream_hourly_avg_delay(spark: SparkSession, tables_dir: str, lateness: str = "1 day",
-                            checkpoint: str | None = None, table: str | None = None,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
+def stream_hourly_avg_delay(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
+                            table: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Mean departure delay per UTC hour, updated as snapshots are delivered.
 
     Each snapshot is reduced in its own row to a call count and delay sum;
-    copies are dropped by ``snapshot_id`` within ``lateness`` of delivery
-    time and, across any distance, by the keyed merge into the per-snapshot
-    table. Hourly means are sums over that table.
+    the per-snapshot table is merged by ``snapshot_id``, so a redelivered
+    copy replaces its own row however late it comes, and no streaming state
+    or watermark can drop a late snapshot. Hourly means are sums over that
+    table.
     """
     checkpoint, table = _locations(spark, "snapshot-delays", checkpoint, table)
-    partials = _snapshot_delay_partials(stream_table(spark, tables_dir, "feed_snapshots", max_files_per_trigger))
-    unique = partials.withWatermark("received_ts", lateness).dropDuplicatesWithinWatermark(["snapshot_id"])
+    unique = _snapshot_delay_partials(stream_table(spark, tables_dir, "feed_snapshots", max_files_per_trigger))
     schema = "snapshot_id bigint, received_ts timestamp, hr string, calls_count bigint, delay_sum double, dt string"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
