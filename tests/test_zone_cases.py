@@ -141,3 +141,10 @@ def test_scan_takes_a_name_pattern(spark, zone):
     foreign = {r.path for r in zone_jobs.scan_raw_files(spark, zone, name_glob="b_*.json").collect()}
     assert foreign == {snap("b", "2026-01-16", "23", "20260116T230000Z"), snap("b", "2026-01-17", "00", "20260117T000000Z"),
                        f"{RAW}/source=a/dt=2026-01-16/hr=07/b_20260116T070000Z.json"}
+
+
+def test_size_mismatches(spark, zone):
+    status = {r.path: r.status for r in zone_jobs.snapshot_size_mismatches(spark, zone).collect()}
+    assert snap("a", "2026-01-16", "07", "20260116T070000Z") not in status
+    assert status[snap("a", "2026-01-16", "09", "20260116T090000Z")] == "unlogged"
+    assert len(status) == 5 and set(status.values()) == {"unlogged"}

@@ -108,3 +108,18 @@ timed AS (
 SELECT source, strftime(ingest_ts AT TIME ZONE 'UTC', '%Y-%m-%d') AS dt, strftime(ingest_ts AT TIME ZONE 'UTC', '%H') AS hr,
   count(*) AS files_count, sum(payload_bytes)::BIGINT AS total_bytes
 FROM timed WHERE ingest_ts IS NOT NULL GROUP BY ALL"""
+
+SNAPSHOT_SIZE_MISMATCHES_SQL = "WITH " + _FILES + """,
+latest AS (
+  SELECT hdfs_path, payload_bytes, error_class FROM poll_log WHERE hdfs_path IS NOT NULL
+  QUALIFY row_number() OVER (PARTITION BY hdfs_path ORDER BY started_ts DESC) = 1
+),
+joined AS (
+  SELECT f.path, f.source, f.dt, f.hr, f.length, l.payload_bytes, l.error_class,
+    CASE WHEN l.hdfs_path IS NULL THEN 'unlogged'
+         WHEN f.length = 0 THEN 'empty'
+         WHEN f.length < l.payload_bytes THEN 'partial'
+         WHEN f.length > l.payload_bytes THEN 'oversized' END AS status
+  FROM files f LEFT JOIN latest l ON l.hdfs_path = f.path
+)
+SELECT * FROM joined WHERE status IS NOT NULL"""
