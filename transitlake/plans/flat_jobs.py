@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.functions.paths import path_date, path_hour, path_source
+from transitlake.functions.times import iso_instant, seconds_between
 from transitlake.operators import activity, modes, profile
 from transitlake.session import new_work_path, use_utc
 from transitlake.sinks.tables import add_by_key, materialize, staged_merge, write_partitions
@@ -153,3 +154,22 @@ def incremental_line_hourly_upsert(spark: SparkSession, tables_dir: str, table:
         staged_merge(spark, batch, table, ["dt", "hr"], merge, day)
     stored = spark.read.schema(LINE_COUNT_SCHEMA).parquet(table)
     return stored.select("dt", "hr", "line", "events_count")
+
+
+def stale_vehicle_records(spark: SparkSession, tables_dir: str, staleness_s: float = 3600) -> DataFrame:
+    """Records observed more than ``staleness_s`` before the file that carries them was written.
+
+    The file time is the stamp in the record's file name; the observation
+    time is ``recorded_at_time`` read as an ISO-8601 instant. Repeated rows
+    are kept, as every count of the flat route keeps them.
+    """
+    use_utc(spark)
+    raw = read_vehicle_records(spark, tables_dir)
+    stamp = F.regexp_extract(F.col("record_path"), r"([0-9]{8}T[0-9]{6}Z)\.json$", 1)
+    rows = flat_records(raw, keep=("recorded_at_time",)).select(
+        "record_path", "dt", "hr", "line", "journey",
+        iso_instant(F.col("recorded_at_time")).alias("recorded_at"),
+        F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit("yyyyMMdd'T'HHmmss'Z'")).alias("file_ts"),
+    )
+    return rows.withColumn("stale_s", seconds_between(F.col("recorded_at"), F.col("file_ts"))).where(
+        F.col("stale_s") > F.lit(float(staleness_s)))

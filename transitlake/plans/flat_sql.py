@@ -79,3 +79,15 @@ SELECT dt, hr, source, line, modes, journey,
        THEN TRY_CAST(trim(recorded_at_time) AS TIMESTAMPTZ) END AS recorded_at,
   destination_name, received_ts
 FROM hourly"""
+
+STALE_VEHICLE_RECORDS_SQL = "WITH " + _FLAT + """,
+timed AS (
+  SELECT record_path, dt, hr, line, journey,
+    CASE WHEN regexp_matches(trim(recorded_at_time), '^[0-9]{4}-[0-9]{2}-[0-9]{2}[T ][0-9]{2}:[0-9]{2}')
+         THEN TRY_CAST(trim(recorded_at_time) AS TIMESTAMPTZ) END AS recorded_at,
+    (try_strptime(nullif(regexp_extract(record_path, '([0-9]{8}T[0-9]{6}Z)\\.json$', 1), ''), '%Y%m%dT%H%M%SZ')
+       AT TIME ZONE 'UTC') AS file_ts
+  FROM flat
+)
+SELECT *, (epoch_us(file_ts) - epoch_us(recorded_at)) / 1e6 AS stale_s
+FROM timed WHERE (epoch_us(file_ts) - epoch_us(recorded_at)) / 1e6 > 3600"""
