@@ -123,3 +123,10 @@ joined AS (
   FROM files f LEFT JOIN latest l ON l.hdfs_path = f.path
 )
 SELECT * FROM joined WHERE status IS NOT NULL"""
+
+PUBLISH_SNAPSHOT_MANIFEST_SQL = """
+WITH manifest AS (""" + BUILD_SNAPSHOT_MANIFEST_SQL + """)
+SELECT hdfs_path,
+  json_object('source', source, 'feed', feed, 'ingest_time_utc', ingest_time_utc, 'payload_bytes', payload_bytes,
+              'hdfs_path', hdfs_path, 'url', url)::VARCHAR AS value
+FROM manifest"""
