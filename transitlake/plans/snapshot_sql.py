@@ -196,3 +196,25 @@ FROM firsts WHERE (epoch_us(received_ts) - epoch_us(ingest_ts)) / 1e6 > 600"""
 LINE_HOURLY_DELAY_SQL = "WITH " + _CALLS + """
 SELECT dt, hr, line, count(*) AS calls_count, avg(delay_s) AS avg_delay_s, quantile_cont(delay_s, 0.95) AS p95_delay_s
 FROM delays WHERE line IS NOT NULL AND line <> '' GROUP BY dt, hr, line"""
+
+# Every key path of every decodable snapshot, walked with a recursive query.
+SNAPSHOT_FIELD_PATHS_SQL = r"""
+WITH RECURSIVE snaps AS (
+  SELECT snapshot_id, payload FROM feed_snapshots
+  QUALIFY row_number() OVER (PARTITION BY snapshot_id ORDER BY received_ts) = 1
+),
+walk(snapshot_id, path, j, is_key) AS (
+  SELECT snapshot_id, '', payload::JSON, false FROM snaps WHERE payload IS NOT NULL AND json_valid(payload)
+  UNION ALL
+  SELECT snapshot_id, c.p, c.v, c.key FROM (
+    SELECT snapshot_id, unnest(CASE json_type(j)
+      WHEN 'OBJECT' THEN list_transform(json_keys(j),
+        lambda k: {'p': CASE WHEN path = '' THEN k ELSE path || '.' || k END,
+                   'v': json_extract(j, '$."' || replace(k, '"', '\"') || '"'), 'key': true})
+      WHEN 'ARRAY' THEN list_transform(CAST(j AS JSON[]), lambda e: {'p': path || '[]', 'v': e, 'key': false})
+      ELSE [] END) AS c
+    FROM walk
+  )
+)
+SELECT path AS field_path, count(DISTINCT snapshot_id) AS docs_count FROM walk WHERE is_key GROUP BY path
+"""
