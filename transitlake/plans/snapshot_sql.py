@@ -218,3 +218,52 @@ walk(snapshot_id, path, j, is_key) AS (
 )
 SELECT path AS field_path, count(DISTINCT snapshot_id) AS docs_count FROM walk WHERE is_key GROUP BY path
 """
+
+# Every field path (keys and list elements) with the JSON types seen there,
+# merged the way Spark's JSON inference merges them.
+SCHEMA_PROFILE_SQL = r"""
+WITH RECURSIVE snaps AS (
+  SELECT snapshot_id, payload FROM feed_snapshots
+  QUALIFY row_number() OVER (PARTITION BY snapshot_id ORDER BY received_ts) = 1
+),
+walk(snapshot_id, path, j, is_key) AS (
+  SELECT snapshot_id, '', payload::JSON, false FROM snaps WHERE payload IS NOT NULL AND json_valid(payload)
+  UNION ALL
+  SELECT snapshot_id, c.p, c.v, c.key FROM (
+    SELECT snapshot_id, unnest(CASE json_type(j)
+      WHEN 'OBJECT' THEN list_transform(json_keys(j),
+        lambda k: {'p': CASE WHEN path = '' THEN k ELSE path || '.' || k END,
+                   'v': json_extract(j, '$."' || replace(k, '"', '\"') || '"'), 'key': true})
+      WHEN 'ARRAY' THEN list_transform(CAST(j AS JSON[]), lambda e: {'p': path || '[]', 'v': e, 'key': false})
+      ELSE [] END) AS c
+    FROM walk
+  )
+),
+typed AS (
+  SELECT snapshot_id, path,
+    CASE WHEN j IS NULL THEN 'null' ELSE json_type(j) END AS jt
+  FROM walk WHERE path <> ''
+),
+named AS (
+  SELECT snapshot_id, path,
+    CASE jt WHEN 'NULL' THEN 'null' WHEN 'null' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean' WHEN 'BIGINT' THEN 'integer'
+      WHEN 'UBIGINT' THEN 'integer' WHEN 'DOUBLE' THEN 'number' WHEN 'VARCHAR' THEN 'string'
+      WHEN 'ARRAY' THEN 'array' ELSE 'object' END AS t
+  FROM typed
+),
+per_path AS (
+  SELECT path, list_sort(list(DISTINCT t)) AS types, count(DISTINCT snapshot_id) AS docs_count FROM named GROUP BY path
+),
+merged AS (SELECT *, list_filter(types, lambda x: x <> 'null') AS non_null FROM per_path)
+SELECT path AS field_path,
+  CASE WHEN len(non_null) = 0 THEN 'null'
+       WHEN len(non_null) = 1 THEN
+         CASE non_null[1] WHEN 'integer' THEN 'bigint' WHEN 'number' THEN 'double'
+                          WHEN 'object' THEN 'struct' ELSE non_null[1] END
+       WHEN len(non_null) = 2 AND list_contains(non_null, 'integer') AND list_contains(non_null, 'number')
+         THEN 'double'
+       ELSE 'string' END AS inferred_type,
+  array_to_string(types, ',') AS json_types,
+  list_contains(types, 'null') AS nullable,
+  docs_count
+FROM merged"""
