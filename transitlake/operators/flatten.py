@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.journeys import journey_id
 from transitlake.functions.times import iso_instant
-from transitlake.sources.snapshots import CALLS_SCHEMA, RECORDS_SCHEMA, parse_envelope
+from transitlake.sources.snapshots import CALLS_SCHEMA, COUNTS_SCHEMA, RECORDS_SCHEMA, parse_envelope
 
 RECORD_COLUMNS = ["snapshot_id", "dt", "hr", "branch", "line", "journey", "modes"]
 CALL_COLUMNS = ["snapshot_id", "dt", "hr", "line", "journey", "call_order", "aimed_ts", "expected_ts", "status"]
@@ -114,19 +114,24 @@ def estimated_calls(snapshots: DataFrame, keep=()) -> DataFrame:
 
 
 def record_counts(snapshots: DataFrame) -> DataFrame:
-    """Per snapshot row: whether it parsed and how many records each branch and the calls hold."""
-    doc = parse_envelope(F.col("payload"))
-    journeys = _estimated_journeys(doc["Siri"]["ServiceDelivery"]["EstimatedTimetableDelivery"])
-    def add_calls(acc: Column, journey: Column) -> Column:
-        calls = journey["EstimatedCalls"]["EstimatedCall"]
-        return acc + F.when(calls.isNull(), 0).otherwise(F.size(calls)).cast("bigint")
+    """Per snapshot row: whether it parsed and how many records each branch and the calls hold.
+
+    Parsed with a schema of list structure only, so no journey field is
+    materialised; the counts are sizes of the flattened lists.
+    """
+    doc = parse_envelope(F.col("payload"), COUNTS_SCHEMA)
+    sd = doc["Siri"]["ServiceDelivery"]
+
+    def entries(deliveries: Column, items: str) -> Column:
+        return F.flatten(F.transform(_items(deliveries), lambda d: _items(d[items])))
 
-    calls = F.aggregate(journeys, F.lit(0).cast("bigint"), add_calls)
+    journeys = _estimated_journeys(sd["EstimatedTimetableDelivery"])
+    calls = F.flatten(F.transform(journeys, lambda j: _items(j["EstimatedCalls"]["EstimatedCall"])))
     return snapshots.select(
         "*",
         F.coalesce(doc["Siri"].isNotNull(), F.lit(False)).alias("parsed"),
-        F.size(branch_records(doc, "VM")).cast("bigint").alias("vm_records"),
-        F.size(branch_records(doc, "SM")).cast("bigint").alias("sm_records"),
+        F.size(entries(sd["VehicleMonitoringDelivery"], "VehicleActivity")).cast("bigint").alias("vm_records"),
+        F.size(entries(sd["StopMonitoringDelivery"], "MonitoredStopVisit")).cast("bigint").alias("sm_records"),
         F.size(journeys).cast("bigint").alias("et_records"),
-        calls.alias("calls"),
+        F.size(calls).cast("bigint").alias("calls"),
     )

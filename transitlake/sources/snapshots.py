@@ -52,6 +52,16 @@ RECORDS_SCHEMA = _envelope(_MONITORED_JOURNEY)
 # Estimated calls only: the monitoring branches are skipped.
 CALLS_SCHEMA = _envelope(_ESTIMATED_JOURNEY, monitored=False)
 
+# Only the list structure, for counting entries; every journey's fields are skipped.
+COUNTS_SCHEMA = (
+    "Siri struct<ServiceDelivery: struct<"
+    "VehicleMonitoringDelivery: array<struct<VehicleActivity: array<struct<>>>>, "
+    "StopMonitoringDelivery: array<struct<MonitoredStopVisit: array<struct<>>>>, "
+    "EstimatedTimetableDelivery: array<struct<EstimatedJourneyVersionFrame: array<struct<"
+    "EstimatedVehicleJourney: array<struct<EstimatedCalls: struct<EstimatedCall: array<struct<>>>>>>>>>"
+    ">>"
+)
+
 # Only whether each branch is there; list contents are skipped.
 PRESENCE_SCHEMA = (
     "Siri struct<ServiceDelivery: struct<VehicleMonitoringDelivery: array<struct<>>, "
