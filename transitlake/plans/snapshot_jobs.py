@@ -123,6 +123,24 @@ def journey_sightings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return activity.journey_sightings(_records(spark, tables_dir))
 
 
+def journey_observed_span(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per journey: first and last snapshot time that saw it, hours between, snapshots and records.
+
+    A trip stays in the feed while it runs, so a span of a few hours is a
+    running trip and a much longer one points at a stale or reused id.
+    """
+    snaps = _snapshots(spark, tables_dir)
+    records = flatten.journey_records(snaps, keep=COPY + ("ingest_ts",))
+    records = drop_extra_copies(records, snaps).where(F.col("journey").isNotNull())
+    spans = records.groupBy("journey").agg(
+        F.min("ingest_ts").alias("first_seen"),
+        F.max("ingest_ts").alias("last_seen"),
+        F.count_distinct("snapshot_id").alias("snapshots_count"),
+        F.count(F.lit(1)).alias("observations"),
+    )
+    return spans.withColumn("span_hours", seconds_between(F.col("first_seen"), F.col("last_seen")) / F.lit(3600.0))
+
+
 def hourly_avg_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Calls and mean departure delay (expected minus aimed, seconds) per UTC hour."""
     return delay.hourly_avg_delay(delay.call_delays(_calls(spark, tables_dir)))

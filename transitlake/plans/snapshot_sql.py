@@ -193,6 +193,13 @@ WITH firsts AS (
 SELECT snapshot_id, ingest_ts, received_ts, (epoch_us(received_ts) - epoch_us(ingest_ts)) / 1e6 AS lag_s
 FROM firsts WHERE (epoch_us(received_ts) - epoch_us(ingest_ts)) / 1e6 > 600"""
 
+JOURNEY_OBSERVED_SPAN_SQL = "WITH " + _RECORDS + """,
+timed AS (SELECT r.journey, r.snapshot_id, d.ingest_ts FROM records r JOIN docs d USING (snapshot_id))
+SELECT journey, min(ingest_ts) AS first_seen, max(ingest_ts) AS last_seen,
+  count(DISTINCT snapshot_id) AS snapshots_count, count(*) AS observations,
+  (epoch_us(max(ingest_ts)) - epoch_us(min(ingest_ts))) / 3.6e9 AS span_hours
+FROM timed WHERE journey IS NOT NULL GROUP BY journey"""
+
 LINE_HOURLY_DELAY_SQL = "WITH " + _CALLS + """
 SELECT dt, hr, line, count(*) AS calls_count, avg(delay_s) AS avg_delay_s, quantile_cont(delay_s, 0.95) AS p95_delay_s
 FROM delays WHERE line IS NOT NULL AND line <> '' GROUP BY dt, hr, line"""
