@@ -79,3 +79,12 @@ def line_hourly_delay(delays: DataFrame) -> DataFrame:
         F.avg("delay_s").alias("avg_delay_s"),
         F.percentile("delay_s", 0.95).alias("p95_delay_s"),
     )
+
+
+def stop_hourly_delay(delays: DataFrame) -> DataFrame:
+    """Per stop and hour: calls, mean and exact p95 delay."""
+    return delays.where(F.col("stop").isNotNull()).groupBy(*HOUR, "stop").agg(
+        F.count(F.lit(1)).alias("calls_count"),
+        F.avg("delay_s").alias("avg_delay_s"),
+        F.percentile("delay_s", 0.95).alias("p95_delay_s"),
+    )

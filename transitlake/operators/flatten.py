@@ -109,6 +109,7 @@ def estimated_calls(snapshots: DataFrame, keep=()) -> DataFrame:
         iso_instant(F.col("c.AimedDepartureTime")).alias("aimed_ts"),
         iso_instant(F.col("c.ExpectedDepartureTime")).alias("expected_ts"),
         F.col("c.DepartureStatus").alias("status"),
+        F.col("c.StopPointRef.value").alias("stop"),
         *keep,
     )
 

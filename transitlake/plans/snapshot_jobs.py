@@ -156,6 +156,11 @@ def line_hourly_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delay.line_hourly_delay(delay.call_delays(_calls(spark, tables_dir)))
 
 
+def stop_hourly_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mean and p95 departure delay per stop (StopPointRef) and UTC hour."""
+    return delay.stop_hourly_delay(delay.call_delays(_calls(spark, tables_dir)))
+
+
 def approx_hourly_p95_delay(spark: SparkSession, tables_dir: str, accuracy: int = 10_000,
                             exact_below: int = 10_000) -> DataFrame:
     """Approximate p95 per hour; the delays are stored once and read by both passes."""

@@ -65,11 +65,12 @@ timed_calls AS (
     TRY_CAST(json_extract(c, '$.Order') AS INTEGER) AS call_order,
     """ + _ISO.format(x="json_extract_string(c, '$.AimedDepartureTime')") + """ AS aimed_ts,
     """ + _ISO.format(x="json_extract_string(c, '$.ExpectedDepartureTime')") + """ AS expected_ts,
-    json_extract_string(c, '$.DepartureStatus') AS status
+    json_extract_string(c, '$.DepartureStatus') AS status,
+    json_extract_string(c, '$.StopPointRef.value') AS stop
   FROM calls
 ),
 delays AS (
-  SELECT dt, hr, line, (epoch_us(expected_ts) - epoch_us(aimed_ts)) / 1e6 AS delay_s
+  SELECT dt, hr, line, stop, (epoch_us(expected_ts) - epoch_us(aimed_ts)) / 1e6 AS delay_s
   FROM timed_calls WHERE aimed_ts IS NOT NULL AND expected_ts IS NOT NULL
 )"""
 
@@ -274,3 +275,7 @@ SELECT path AS field_path,
   list_contains(types, 'null') AS nullable,
   docs_count
 FROM merged"""
+
+STOP_HOURLY_DELAY_SQL = "WITH " + _CALLS + """
+SELECT dt, hr, stop, count(*) AS calls_count, avg(delay_s) AS avg_delay_s, quantile_cont(delay_s, 0.95) AS p95_delay_s
+FROM delays WHERE stop IS NOT NULL GROUP BY dt, hr, stop"""

@@ -24,7 +24,8 @@ _MONITORED_JOURNEY = (
     "struct<LineRef: struct<value: string>, VehicleMode: array<string>, DatedVehicleJourneyRef: string>"
 )
 _ESTIMATED_CALL = (
-    "struct<Order: bigint, AimedDepartureTime: string, ExpectedDepartureTime: string, DepartureStatus: string>"
+    "struct<Order: bigint, StopPointRef: struct<value: string>, AimedDepartureTime: string, "
+    "ExpectedDepartureTime: string, DepartureStatus: string>"
 )
 _ESTIMATED_JOURNEY = (
     "struct<LineRef: struct<value: string>, VehicleMode: array<string>, DatedVehicleJourneyRef: string, "
