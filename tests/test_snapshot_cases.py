@@ -35,7 +35,8 @@ FULL = envelope(
     sm=[{"MonitoredStopVisit": [{"MonitoredVehicleJourney": journey("A", ["bus"], "J1")}]}],
     et=[{"EstimatedJourneyVersionFrame": [{"EstimatedVehicleJourney": [
         journey("B", [], {"value": "J2"}, EstimatedCalls={"EstimatedCall": [
-            {"Order": 1, "AimedDepartureTime": "2026-01-16T07:10:00Z", "ExpectedDepartureTime": "2026-01-16T07:11:00Z"},
+            {"Order": 1, "StopPointRef": {"value": "S1"}, "AimedDepartureTime": "2026-01-16T07:10:00Z",
+             "ExpectedDepartureTime": "2026-01-16T07:11:00Z"},
             {"Order": 2, "AimedDepartureTime": "2026-01-16T07:20:00Z",
              "ExpectedDepartureTime": "2026-01-16T08:19:40+01:00", "DepartureStatus": "onTime"},
             {"Order": 3, "AimedDepartureTime": "2026-01-16T07:30:00Z", "ExpectedDepartureTime": ""},
@@ -165,3 +166,12 @@ def test_validation_routes_snapshots(spark, snapshots, scratch):
     assert onward == [1, 2, 3]
     assert held == {4: "no_siri_root", 5: "malformed_json", 6: "empty", 7: "empty", 8: "null_payload",
                     9: "no_delivery", 10: "no_siri_root", 11: "malformed_json", 12: "malformed_json"}
+
+
+def test_stop_delay_and_journey_span(spark, snapshots):
+    stops = [(r.stop, r.calls_count, r.avg_delay_s) for r in jobs.stop_hourly_delay(spark, snapshots).collect()]
+    assert stops == [("S1", 1, 60.0)]
+    spans = {r.journey: (r.snapshots_count, r.observations, r.span_hours)
+             for r in jobs.journey_observed_span(spark, snapshots).collect()}
+    assert spans["J1"] == (1, 2, 0.0)
+    assert set(spans) == {"J1", "J2", "J3", "J4", "J5"}
