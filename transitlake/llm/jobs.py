@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import language, mixing, packing, quality, reputation, secrets, sharding, tokens
+from transitlake.llm import language, mixing, neighbours, packing, quality, reputation, secrets, sharding, tokens
 from transitlake.llm.frames import read_table, staged, word_count
 
 URL_RULES = [
@@ -94,3 +94,9 @@ def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 4 == 2
     found = language.identify(docs.select("doc_id", "text"), language.learn(docs.where(~held_out)))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 nearest embeddings of every 20th one, by inner product."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return neighbours.search(vectors, F.col("vec_id") % 20 == 0, 20)

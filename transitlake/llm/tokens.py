@@ -8,7 +8,8 @@ the tokenizer only for new ones.
 from __future__ import annotations
 
 import functools
-from collections.abc import Iterator
+import string
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -18,8 +19,8 @@ from tokenizers import Tokenizer
 from transitlake.llm.words import slices
 
 #: Words that a worker remembers; beyond that it starts anew.
-REMEMBERED = 1_000_000
-_PUNCTUATION = ".,;:!?"
+REMEMBERED = 800_000
+_PUNCTUATION = string.punctuation.replace("'", "")  # an apostrophe may start a token like 's
 _LAST_SIMPLE = "ɏ"  # letters up to here have one form, and one lower-case form
 
 
@@ -52,23 +53,29 @@ class WordTokenizer:
                 start = stop
 
     def _learn(self, chunks: set[str]) -> None:
+        """Most new chunks are known words in another case or before other punctuation, which is a token of its own."""
         if len(self.chunks) + len(chunks) > REMEMBERED:
             self.chunks = {}
-        if len(self.words) + len(chunks) > REMEMBERED:
+        if len(self.words) > REMEMBERED:
             self.words = {"": b""}
-        split, others = {}, []
+        left = self._join(chunks)
+        words = {chunk.rstrip(_PUNCTUATION).lower() for chunk in left} - self.words.keys()
+        self._learn_words([w for w in words if w.isalpha() and (w.isascii() or max(w) <= _LAST_SIMPLE)])
+        tails = {chunk[len(chunk.rstrip(_PUNCTUATION)):] for chunk in left} - self.words.keys()
+        self.words.update((tail, self._encode(tail).tobytes()) for tail in tails)
+        self.chunks.update((chunk, self._encode(chunk).tobytes()) for chunk in self._join(left))
+
+    def _join(self, chunks: Iterable[str]) -> list[str]:
+        """Learn chunks whose word and punctuation are both known; give the others."""
+        known, left = self.words.get, []
         for chunk in chunks:
-            word = chunk.rstrip(_PUNCTUATION)  # punctuation after a letter is a token of its own
-            low = word.lower()
-            if not word or low.isalpha() and max(low) <= _LAST_SIMPLE:
-                split[chunk] = low, chunk[len(word):]
+            word = chunk.rstrip(_PUNCTUATION)
+            ids, tail = known(word.lower()), known(chunk[len(word):])
+            if ids is None or tail is None:
+                left.append(chunk)
             else:
-                others.append(chunk)
-        tails = {tail for _, tail in split.values()} - self.words.keys()
-        self.words.update((tail, self._encode(tail).tobytes()) for tail in tails)
-        self._learn_words(list({word for word, _ in split.values()} - self.words.keys()))
-        self.chunks.update((chunk, self.words[word] + self.words[tail]) for chunk, (word, tail) in split.items())
-        self.chunks.update((chunk, self._encode(chunk).tobytes()) for chunk in others)
+                self.chunks[chunk] = ids + tail
+        return left
 
     def encode(self, texts: list[str]) -> list[bytes]:
         split = [text.replace("\n", " ").split(" ") for text in texts]
