@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import language, mixing, neighbours, packing, quality, reputation, secrets, sharding, tokens
+from transitlake.llm import language, mixing, neighbours, packing, quality, reputation, scoring, secrets, sharding, tokens
 from transitlake.llm.frames import read_table, staged, word_count
 
 URL_RULES = [
@@ -100,3 +100,11 @@ def search_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 20 nearest embeddings of every 20th one, by inner product."""
     vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
     return neighbours.search(vectors, F.col("vec_id") % 20 == 0, 20)
+
+
+def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of each document under a model learned from four fifths of them."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
+    scored = scoring.score_texts(docs, docs.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
