@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import language, mixing, neighbours, packing, quality, reputation, scoring, secrets, sharding, tokens
+from transitlake.llm import language, mixing, neighbours, packing, quality, reputation, scoring, secrets, sharding, similar, tokens
 from transitlake.llm.frames import read_table, staged, word_count
 
 URL_RULES = [
@@ -108,3 +108,8 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 1
     scored = scoring.score_texts(docs, docs.where(~held_out))
     return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents whose word triples overlap by at least 90%, directly or through others."""
+    return similar.link_similar(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
