@@ -76,16 +76,20 @@ def find_document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
         "base_sha256": F.sha2(base, 256), "spans": F.array_join(F.transform("secrets", place), ",")}).drop("text", "secrets")
 
 
-def pack_documents(spark: SparkSession, tables_dir: str, tokenizer_path: str | None = None) -> DataFrame:
-    """Tokenise all documents and pack them into sequences of at most 4096 tokens.
+def pack_texts(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = 4096) -> DataFrame:
+    """Tokenise documents (doc_id, text) and say where each piece goes in sequences of at most ``capacity`` tokens.
 
     ``tokenizer_path`` defaults to word_bpe_49k.json in the folder TOKENIZER_DIR.
     """
     path = tokenizer_path or os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    docs = read_table(spark, tables_dir, "documents")
-    pieces = tokens.tokenize(docs, Path(path).read_text(encoding="utf-8"), end_id=1, longest=4096)
+    pieces = tokens.tokenize(docs, Path(path).read_text(encoding="utf-8"), end_id=1, longest=capacity)
     stored = staged(pieces.select("doc_id", "piece", "start", "length", F.crc32("ids").alias("ids_crc32"), F.spark_partition_id().alias("part")), "pieces")
-    return packing.pack(stored, 4096, ["doc_id", "piece"]).drop("part")
+    return packing.pack(stored, capacity, ["doc_id", "piece"]).drop("part")
+
+
+def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents as pieces of packed sequences of at most 4096 tokens."""
+    return pack_texts(read_table(spark, tables_dir, "documents"))
 
 
 def predict_languages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -3,7 +3,7 @@
 Each document becomes its set of distinct triples of lower-case words. Sets are
 ordered alike everywhere, rare triples first, by approximate counts over all
 documents. Two sets can only be similar enough if they share a triple among
-their first few, so documents that do are candidates. Each connected group of
+their first few, so documents that do are candidates. Each group of
 candidates is joined in a prefix tree (see ``trie``), which decides by the whole
 sets. Equal sets are represented by one document throughout.
 """
@@ -13,7 +13,6 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
@@ -109,7 +108,10 @@ def _sets(docs: DataFrame, levels, part) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, chosen: DataFrame, levels, percent: int) -> DataFrame:
-    """(a, b): documents that share one of their first elements, each with the smallest document that has it."""
+    """(doc_id, component): documents that share one of their first elements, grouped by element.
+
+    Of elements that the same documents share, only one makes a group.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -119,19 +121,41 @@ def _candidates(docs: DataFrame, chosen: DataFrame, levels, percent: int) -> Dat
 
     first = _sets(docs, levels, lambda s: s[: prefix_length(len(s), percent)] if len(s) else s)
     rows = staged(first.join(chosen, "doc_id", "left_semi").select("doc_id", "elements").mapInArrow(run, "a long, element long"), "first")
-    least = rows.groupBy("element").agg(F.min("a").alias("b"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return rows.join(least, "element").where("a != b").select("a", "b").distinct()
+    holders = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("a")).alias("one"), F.bit_xor(F.xxhash64("a", F.lit(1))).alias("two")]
+    groups = rows.groupBy("element").agg(*holders).where("n > 1").groupBy("n", "one", "two").agg(F.min("element").alias("element"))
+    return rows.join(groups.select("element"), "element").select(F.col("a").alias("doc_id"), F.col("element").alias("component"))
 
 
 def _join_blocks(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
     """Links (a, b) within each (component, block) of ``members`` (doc_id, component, block)."""
 
-    def join(rows: pd.DataFrame) -> pd.DataFrame:
-        found = SimilarityTree([np.frombuffer(e, np.uint64) for e in rows["elements"]], percent).links()
-        ids = rows["doc_id"].to_numpy()
-        return pd.DataFrame([(ids[a], ids[b]) for a, b in found], columns=["a", "b"])
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by group; only one group is held at a time."""
+        group, ids, held, found = None, [], [], []
+
+        def finish() -> None:
+            found.extend((ids[a], ids[b]) for a, b in SimilarityTree(held, percent).links())
+            ids.clear()
+            held.clear()
+
+        def links() -> pa.RecordBatch:
+            out = pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
+            found.clear()
+            return out
+
+        for batch in batches:
+            for component, block, doc, elements in zip(*(c.to_pylist() for c in batch.columns)):
+                if (component, block) != group:
+                    finish()
+                    group = component, block
+                ids.append(doc)
+                held.append(np.frombuffer(elements, np.uint64))
+            yield links()
+        finish()
+        yield links()
 
-    return sets.join(members, "doc_id").groupBy("component", "block").applyInPandas(join, "a long, b long")
+    rows = sets.join(members, "doc_id").select("component", "block", "doc_id", "elements")
+    return rows.repartition("component", "block").sortWithinPartitions("component", "block").mapInArrow(run, "a long, b long")
 
 
 def _links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
@@ -155,7 +179,7 @@ def _links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     found = connected_components(links)
     label = F.coalesce(F.col("found"), F.col("doc_id"))
     labelled = split.join(found.select(F.col("node").alias("doc_id"), F.col("component").alias("found")), "doc_id", "left").withColumn("label", label)
-    main = labelled.join(shared.select("doc_id"), "doc_id", "left_semi").groupBy("component").agg(F.min("label").alias("main"))
+    main = labelled.join(shared.select("component", "doc_id"), ["component", "doc_id"], "left_semi").groupBy("component").agg(F.min("label").alias("main"))
     rest = labelled.join(main, "component", "left").where("main is null or label != main")
     more = _join_blocks(sets, split.select("doc_id", "component", "block").union(everywhere(rest)).distinct(), percent)
     return links.union(more)
@@ -174,8 +198,7 @@ def link_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
     digests = rows.where("chunk is null").select("doc_id", "n_shingles", "digest")
     classes = staged(digests.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first")), "classes")
     chosen = classes.select(F.col("first").alias("doc_id"))
-    groups = connected_components(_candidates(docs, chosen, levels, percent)).withColumnRenamed("node", "doc_id")
-    groups = staged(groups, "groups")
+    groups = staged(_candidates(docs, chosen, levels, percent), "groups")
     sets = staged(_sets(docs.join(groups.select("doc_id"), "doc_id", "left_semi"), levels, lambda s: s).dropDuplicates(["doc_id"]), "sets")
     linked = connected_components(_links(sets, groups, percent))
     named = classes.join(linked.withColumnRenamed("node", "first"), "first", "left").select("digest", F.coalesce("component", "first").alias("component_id"))
