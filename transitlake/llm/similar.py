@@ -10,6 +10,7 @@ sets. Equal sets are represented by one document throughout.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -108,22 +109,29 @@ def _sets(docs: DataFrame, levels, part) -> DataFrame:
 
 
 def _candidates(docs: DataFrame, chosen: DataFrame, levels, percent: int) -> DataFrame:
-    """(doc_id, component): documents that share one of their first elements, grouped by element.
+    """(doc_id, component): groups of documents that share one of their first elements and are of like size.
 
-    Of elements that the same documents share, only one makes a group.
+    Sizes of similar sets differ by one class at most, so each document is in
+    the groups of its own class and the next. Of groups with the same members,
+    only one is kept.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            each = [np.frombuffer(e, np.int64) for e in batch.column(1).to_pylist()]
+            each = [np.frombuffer(e, np.int64) for e in batch.column(2).to_pylist()]
+            n = [len(e) for e in each]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch.column(0).to_numpy(), [len(e) for e in each])), pa.array(np.concatenate(each) if each else np.zeros(0, np.int64))], ["a", "element"])
+                [pa.array(np.repeat(batch.column(0).to_numpy(), n)), pa.array(np.repeat(batch.column(1).to_numpy(), n)),
+                 pa.array(np.concatenate(each) if each else np.zeros(0, np.int64))], ["doc_id", "size", "element"])
 
     first = _sets(docs, levels, lambda s: s[: prefix_length(len(s), percent)] if len(s) else s)
-    rows = staged(first.join(chosen, "doc_id", "left_semi").select("doc_id", "elements").mapInArrow(run, "a long, element long"), "first")
-    holders = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("a")).alias("one"), F.bit_xor(F.xxhash64("a", F.lit(1))).alias("two")]
-    groups = rows.groupBy("element").agg(*holders).where("n > 1").groupBy("n", "one", "two").agg(F.min("element").alias("element"))
-    return rows.join(groups.select("element"), "element").select(F.col("a").alias("doc_id"), F.col("element").alias("component"))
+    rows = staged(first.join(chosen, "doc_id", "left_semi").mapInArrow(run, "doc_id long, size long, element long"), "first")
+    own = F.floor(F.log("size") / (1.0001 * math.log(100 / percent))).cast("int")  # a little wider, for rounding
+    rows = rows.select("doc_id", "element", F.explode(F.array(own, own + 1)).alias("class"))
+    holders = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("one"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("two")]
+    groups = (rows.groupBy("element", "class").agg(*holders).where("n > 1")
+              .groupBy("n", "one", "two").agg(F.min(F.struct("element", "class")).alias("kept")).select("kept.*"))
+    return rows.join(groups, ["element", "class"]).select("doc_id", F.struct("element", "class").alias("component"))
 
 
 def _join_blocks(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
@@ -199,7 +207,7 @@ def link_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
     classes = staged(digests.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first")), "classes")
     chosen = classes.select(F.col("first").alias("doc_id"))
     groups = staged(_candidates(docs, chosen, levels, percent), "groups")
-    sets = staged(_sets(docs.join(groups.select("doc_id"), "doc_id", "left_semi"), levels, lambda s: s).dropDuplicates(["doc_id"]), "sets")
+    sets = staged(_sets(docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"), levels, lambda s: s), "sets")
     linked = connected_components(_links(sets, groups, percent))
     named = classes.join(linked.withColumnRenamed("node", "first"), "first", "left").select("digest", F.coalesce("component", "first").alias("component_id"))
     return digests.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
