@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from tests.conftest import tables
-from transitlake.operators.delay import call_delays
+from transitlake.operators.delay import approx_hourly_p95_delay, call_delays
 from transitlake.plans import flat_jobs, snapshot_jobs
 
 
@@ -21,15 +21,13 @@ def test_approx_p95_lies_between_the_94th_and_96th_percentile(spark):
         assert e.lo - 1e-9 <= r.p95_delay_s <= e.hi + 1e-9
 
 
-def test_approx_p95_sketch_path(spark):
-    d = tables("sf0.01")
-    delays = call_delays(snapshot_jobs.flatten_estimated_calls(spark, d))
-    exact = {(r.dt, r.hr): (r.lo, r.hi) for r in delays.groupBy("dt", "hr").agg(
-        F.percentile("delay_s", 0.94).alias("lo"), F.percentile("delay_s", 0.96).alias("hi")).collect()}
-    for r in snapshot_jobs.approx_hourly_p95_delay(spark, d, exact_below=0).collect():
-        lo, hi = exact[(r.dt, r.hr)]
-        if r.calls_count >= 100:
-            assert lo - 1e-9 <= r.p95_delay_s <= hi + 1e-9
+def test_approx_p95_of_small_and_large_hours(spark):
+    rows = [("2026-03-02", "01", 7), *[("2026-03-02", "02", d) for d in (0, 10, 100)]]
+    few = spark.createDataFrame(rows, "dt string, hr string, delay_s long")
+    many = spark.range(100_000).selectExpr("'2026-03-02' dt", "'03' hr", "id % 1000 as delay_s")
+    found = {r.hr: (r.calls_count, round(r.p95_delay_s, 6)) for r in approx_hourly_p95_delay(few.union(many)).collect()}
+    assert found["01"] == (1, 7) and found["02"] == (3, 91)
+    assert found["03"][0] == 100_000 and 940 <= found["03"][1] <= 960
 
 
 def test_approx_distinct_journeys_within_tolerance(spark):

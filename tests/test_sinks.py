@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from tests.conftest import tables
 from transitlake.plans import snapshot_jobs
 from transitlake.sinks.points import FolderStore, to_points, write_points
-from transitlake.sinks.tables import add_by_key, staged_merge
+from transitlake.sinks.tables import _touched_rows, add_by_key, staged_merge
 
 
 def test_landing_is_byte_exact_and_idempotent(spark, scratch):
@@ -58,3 +58,14 @@ def test_points_skip_null_fields_and_empty_input_sends_nothing(spark, scratch):
     assert text == ["m,feed=d,source=c bytes=4i 1768546800", "m,feed=x\\,y\\=z,source=a\\ b files=3i 1768546800"]
     empty = write_points(points.where("false"), FolderStore(f"{scratch}/empty")).collect()
     assert empty == [] and not os.path.exists(f"{scratch}/empty")
+
+
+def test_merge_of_thousands_of_hours_prunes_partitions(spark, scratch):
+    hours = spark.range(3000).selectExpr("cast(id div 24 as string) dt", "lpad(id % 24, 2, '0') hr", "1L as n")
+    table = f"{scratch}/hours"
+    for batch in (1, 2):
+        staged_merge(spark, hours.coalesce(1), table, ["dt"], add_by_key(["dt", "hr"], ["n"]), batch)
+    stored = spark.read.schema(hours.schema).parquet(table)
+    assert stored.groupBy("n").count().collect() == [(2, 3000)]
+    plan = _touched_rows(stored, hours, ["dt"])._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "PartitionFilters: []" not in plan

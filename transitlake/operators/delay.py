@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from transitlake.functions.times import hour_start, seconds_between
 
 HOUR = ["dt", "hr"]
-MAX_BROADCAST_HOURS = 1_000_000
 
 
 def call_delays(calls: DataFrame) -> DataFrame:
@@ -39,27 +38,16 @@ def hourly_p95_delay(delays: DataFrame) -> DataFrame:
     return delays.groupBy(*HOUR).agg(F.percentile("delay_s", 0.95).alias("p95_delay_s"))
 
 
-def approx_hourly_p95_delay(delays: DataFrame, accuracy: int = 10_000, exact_below: int = 10_000) -> DataFrame:
-    """95th percentile per hour with bounded state per group.
+def approx_hourly_p95_delay(delays: DataFrame, step_s: int = 1) -> DataFrame:
+    """95th percentile per hour from the counts of each delay, rounded to ``step_s`` seconds.
 
-    A sketch answers with one of the observed values, which for a handful of
-    delays can sit far from the interpolated percentile. Hours with at most
-    ``exact_below`` delays therefore use the exact percentile (state bounded
-    by that many values); larger hours use ``percentile_approx``, whose rank
-    error of about n/accuracy is far inside the 94th-96th percentile band.
-    ``delays`` is read twice, so pass a stored table, not a fresh parse.
+    Counting first splits a busy hour over many tasks; what is left to sort
+    are its distinct delays. The error is at most half a step.
     """
-    counts = delays.groupBy(*HOUR).agg(F.count(F.lit(1)).alias("calls_count"))
-    # One row per hour of the covered period; checked before it is broadcast
-    # so that a hot hour is never gathered into one join task.
-    if counts.count() <= MAX_BROADCAST_HOURS:
-        counts = F.broadcast(counts)
-    sized = delays.join(counts, HOUR)
-    small = sized.where(F.col("calls_count") <= exact_below).groupBy(*HOUR, "calls_count").agg(
-        F.percentile("delay_s", 0.95).alias("p95_delay_s"))
-    large = sized.where(F.col("calls_count") > exact_below).groupBy(*HOUR, "calls_count").agg(
-        F.percentile_approx("delay_s", 0.95, accuracy).cast("double").alias("p95_delay_s"))
-    return small.unionByName(large)
+    rounded = (F.round(F.col("delay_s") / step_s) * step_s).alias("delay_s")
+    counts = delays.groupBy(*HOUR, rounded).agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy(*HOUR).agg(
+        F.sum("n").alias("calls_count"), F.percentile("delay_s", 0.95, F.col("n")).alias("p95_delay_s"))
 
 
 def hourly_delay_metrics(delays: DataFrame) -> DataFrame:

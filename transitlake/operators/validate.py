@@ -30,8 +30,14 @@ _SYNTAX_SCHEMA = "sentinel int, _corrupt_record string"
 
 
 def is_well_formed(payload: Column) -> Column:
-    wrapped = F.concat(F.lit('{"v":'), payload, F.lit(',"sentinel":1}'))
-    check = F.from_json(wrapped, _SYNTAX_SCHEMA, {"columnNameOfCorruptRecord": "_corrupt_record"})
+    """One complete JSON value by the strict rules: double quotes and finite numbers only.
+
+    It is parsed as the one element of a list, where neither text after it nor
+    a further member can pass.
+    """
+    wrapped = F.concat(F.lit('{"v":['), payload, F.lit('],"sentinel":1}'))
+    check = F.from_json(wrapped, _SYNTAX_SCHEMA, {
+        "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     return F.coalesce((check["sentinel"] == 1) & check["_corrupt_record"].isNull(), F.lit(False))
 
 

@@ -161,12 +161,9 @@ def stop_hourly_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delay.stop_hourly_delay(delay.call_delays(_calls(spark, tables_dir)))
 
 
-def approx_hourly_p95_delay(spark: SparkSession, tables_dir: str, accuracy: int = 10_000,
-                            exact_below: int = 10_000) -> DataFrame:
-    """Approximate p95 per hour; the delays are stored once and read by both passes."""
-    delays = delay.call_delays(_calls(spark, tables_dir)).select("dt", "hr", "delay_s")
-    stored = materialize(delays, new_work_path(spark, "delays"))
-    return delay.approx_hourly_p95_delay(stored, accuracy, exact_below).select(
+def approx_hourly_p95_delay(spark: SparkSession, tables_dir: str, step_s: int = 1) -> DataFrame:
+    """Approximate p95 per hour, from counts of the delays rounded to ``step_s`` seconds."""
+    return delay.approx_hourly_p95_delay(delay.call_delays(_calls(spark, tables_dir)), step_s).select(
         "dt", "hr", "calls_count", "p95_delay_s")
 
 

@@ -20,13 +20,11 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.sinks.files import file_exists, remove_tree, write_file
 
-MAX_LISTED_PARTITIONS = 10_000
-
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
 
@@ -65,25 +63,19 @@ def _committed_marker(table: str, batch_id: int) -> str:
     return f"{table}.ledger/batch_id={int(batch_id)}.committed"
 
 
+def _partition_key(partition_cols: list[str]) -> Column:
+    """The partition values as one string; NULL differs from every value."""
+    return F.concat_ws("\x1f", *[F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("")) for c in partition_cols])
+
+
 def _touched_rows(existing: DataFrame, updates: DataFrame, partition_cols: list[str]) -> DataFrame:
-    """Stored rows in the partitions ``updates`` touches, read with partition pruning.
+    """Stored rows in the partitions ``updates`` touches.
 
-    The touched partition values are few (hours or days of one batch); up to
-    ``MAX_LISTED_PARTITIONS`` they become a literal filter that prunes the
-    scan statically. Beyond that (a backfill of years) the stored rows are
-    semi-joined with the touched values, and Spark may prune dynamically.
+    The touched values (hours or days, not data) become one flat list filter
+    over the partition columns, which prunes the scan however many there are.
     """
-    touched = updates.select(*partition_cols).distinct()
-    values = touched.limit(MAX_LISTED_PARTITIONS + 1).collect()
-    if len(values) <= MAX_LISTED_PARTITIONS:
-        keep = F.lit(False)
-        for row in values:
-            match = F.lit(True)
-            for c in partition_cols:
-                match = match & existing[c].eqNullSafe(F.lit(row[c]))
-            keep = keep | match
-        return existing.where(keep)
-    return existing.join(touched, [existing[c].eqNullSafe(touched[c]) for c in partition_cols], "left_semi")
+    key = _partition_key(partition_cols)
+    return existing.where(key.isin([row[0] for row in updates.select(key).distinct().collect()]))
 
 
 def staged_merge(spark: SparkSession, updates: DataFrame, table: str, partition_cols: list[str],
