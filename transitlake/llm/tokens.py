@@ -1,8 +1,8 @@
 """Tokenising whole documents with a vocabulary whose tokens never span white space.
 
 Such a tokenizer gives a text the ids of its words, one after the other. Words
-recur, so each Python worker keeps the ids of the words it has seen and asks
-the tokenizer only for new ones.
+recur, so each task keeps the ids of the words it has seen and asks the
+tokenizer only for new ones.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from transitlake.llm.words import slices
 
-#: Words that a worker remembers; beyond that it starts anew.
+#: Words that a task remembers; beyond that it starts anew.
 REMEMBERED = 800_000
 _PUNCTUATION = string.punctuation.replace("'", "")  # an apostrophe may start a token like 's
 _LAST_SIMPLE = "ɏ"  # letters up to here have one form, and one lower-case form
@@ -87,6 +87,10 @@ class WordTokenizer:
             self._learn(new)
         return [b"".join(map(self.chunks.__getitem__, chunks)) for chunks in split]
 
+    def forget(self) -> None:
+        """Free the memory of all words seen so far."""
+        self.chunks, self.words = {}, {"": b""}
+
 
 @functools.lru_cache(1)
 def load(definition: str) -> WordTokenizer:
@@ -117,5 +121,6 @@ def tokenize(docs: DataFrame, definition: str, end_id: int, longest: int) -> Dat
                         part = ids[at : at + 4 * longest]
                         rows.append((doc, piece, at // 4, len(part) // 4, part))
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+        tokenizer.forget()  # workers outlive their tasks, and later jobs need the memory
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, piece int, start long, length long, ids binary")
