@@ -134,8 +134,8 @@ def payloads(draw):
 @settings(max_examples=15, deadline=None)
 @given(st.lists(payloads(), min_size=1, max_size=40))
 def test_validation_reasons(spark, batch):
-    from transitlake.operators.validate import rejection_reason
+    from transitlake.operators.validate import with_reason
 
     df = spark.createDataFrame([(p,) for p in batch], "payload string")
-    got = [r[0] for r in df.select(rejection_reason(F.col("payload"))).collect()]
+    got = [r[0] for r in with_reason(df).select("reason").collect()]
     assert got == [python_reason(p) for p in batch]

@@ -6,19 +6,24 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def journey_id(ref: Column, keep_text_without_value: bool = False) -> Column:
-    """Journey id from a ``DatedVehicleJourneyRef`` read as text.
+def journey_id(ref: Column) -> Column:
+    """Journey id from a ``DatedVehicleJourneyRef`` read as a variant.
 
-    The feed sends the reference either as an object ``{"value": id}`` (read as
-    its JSON text) or as the bare id; both forms name the same journey. An
-    object without ``value`` gives NULL, or its own text when
-    ``keep_text_without_value`` is set (the flat-record convention).
+    The feed sends the reference either as an object ``{"value": id}`` or as
+    the bare id; both forms name the same journey. A number, a list or an
+    object without ``value`` names none and gives NULL.
+    """
+    is_text = F.schema_of_variant(ref) == "STRING"
+    return F.when(is_text, F.try_variant_get(ref, "$", "string")).otherwise(F.try_variant_get(ref, "$.value", "string"))
+
+
+def journey_id_from_text(ref: Column) -> Column:
+    """Journey id from a flat record's reference: JSON text of an object, or the bare id.
+
+    An object without ``value`` keeps its own text.
     """
-    is_object = F.ltrim(ref).startswith("{")
     value = F.get_json_object(ref, "$.value")
-    if keep_text_without_value:
-        return F.when(is_object & value.isNotNull(), value).otherwise(ref)
-    return F.when(is_object, value).otherwise(ref)
+    return F.when(F.ltrim(ref).startswith("{") & value.isNotNull(), value).otherwise(ref)
 
 
 def is_valid_line(line: Column) -> Column:

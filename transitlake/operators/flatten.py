@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.journeys import journey_id
 from transitlake.functions.times import iso_instant
-from transitlake.sources.snapshots import CALLS_SCHEMA, COUNTS_SCHEMA, RECORDS_SCHEMA, parse_envelope
+from transitlake.sources.snapshots import CALLS_SCHEMA, COUNTS_SCHEMA, RECORDS_SCHEMA, with_document
 
 RECORD_COLUMNS = ["snapshot_id", "dt", "hr", "branch", "line", "journey", "modes"]
 CALL_COLUMNS = ["snapshot_id", "dt", "hr", "line", "journey", "call_order", "aimed_ts", "expected_ts", "status"]
@@ -46,7 +46,7 @@ def _monitored(deliveries: Column, visits: str, branch: str) -> Column:
     ))
 
 
-def _estimated_journeys(deliveries: Column) -> Column:
+def estimated_journeys(deliveries: Column) -> Column:
     """All EstimatedVehicleJourney entries of every delivery and frame."""
     return F.flatten(F.transform(
         _items(deliveries),
@@ -55,6 +55,11 @@ def _estimated_journeys(deliveries: Column) -> Column:
     ))
 
 
+def calls_of(journeys: Column) -> Column:
+    """The EstimatedCall entries of all journeys in a list."""
+    return F.flatten(F.transform(journeys, lambda j: _items(j["EstimatedCalls"]["EstimatedCall"])))
+
+
 def branch_records(doc: Column, branch: str) -> Column:
     """Array of ``(branch, line, journey_ref, modes)`` for one branch of a parsed document."""
     sd = doc["Siri"]["ServiceDelivery"]
@@ -63,7 +68,7 @@ def branch_records(doc: Column, branch: str) -> Column:
     if branch == "SM":
         return _monitored(sd["StopMonitoringDelivery"], "MonitoredStopVisit", "SM")
     if branch == "ET":
-        return F.transform(_estimated_journeys(sd["EstimatedTimetableDelivery"]), lambda j: _record("ET", j))
+        return F.transform(estimated_journeys(sd["EstimatedTimetableDelivery"]), lambda j: _record("ET", j))
     raise ValueError(f"unknown branch {branch!r}")
 
 
@@ -77,10 +82,9 @@ def journey_records(snapshots: DataFrame, branches=("ET", "VM", "SM"), keep=())
     ``snapshots`` needs ``payload``, ``snapshot_id``, ``dt`` and ``hr``; columns
     named in ``keep`` are carried along (e.g. the copy position).
     """
-    doc = parse_envelope(F.col("payload"), RECORDS_SCHEMA)
-    exploded = snapshots.select(
+    exploded = with_document(snapshots, RECORDS_SCHEMA).select(
         "snapshot_id", "dt", "hr", *keep,
-        F.explode(all_records(doc, branches)).alias("r"),
+        F.explode(all_records(F.col("doc"), branches)).alias("r"),
     )
     return exploded.select(
         "snapshot_id", "dt", "hr",
@@ -94,9 +98,8 @@ def journey_records(snapshots: DataFrame, branches=("ET", "VM", "SM"), keep=())
 
 def estimated_calls(snapshots: DataFrame, keep=()) -> DataFrame:
     """One row per EstimatedCall of every estimated vehicle journey, times read as instants."""
-    doc = parse_envelope(F.col("payload"), CALLS_SCHEMA)
-    journeys = _estimated_journeys(doc["Siri"]["ServiceDelivery"]["EstimatedTimetableDelivery"])
-    per_journey = snapshots.select("snapshot_id", "dt", "hr", *keep, F.explode(journeys).alias("j"))
+    journeys = estimated_journeys(F.col("doc")["Siri"]["ServiceDelivery"]["EstimatedTimetableDelivery"])
+    per_journey = with_document(snapshots, CALLS_SCHEMA).select("snapshot_id", "dt", "hr", *keep, F.explode(journeys).alias("j"))
     calls = per_journey.select(
         "snapshot_id", "dt", "hr", *keep,
         F.col("j.LineRef.value").alias("line"),
@@ -120,19 +123,18 @@ def record_counts(snapshots: DataFrame) -> DataFrame:
     Parsed with a schema of list structure only, so no journey field is
     materialised; the counts are sizes of the flattened lists.
     """
-    doc = parse_envelope(F.col("payload"), COUNTS_SCHEMA)
+    doc = F.col("doc")
     sd = doc["Siri"]["ServiceDelivery"]
 
     def entries(deliveries: Column, items: str) -> Column:
         return F.flatten(F.transform(_items(deliveries), lambda d: _items(d[items])))
 
-    journeys = _estimated_journeys(sd["EstimatedTimetableDelivery"])
-    calls = F.flatten(F.transform(journeys, lambda j: _items(j["EstimatedCalls"]["EstimatedCall"])))
-    return snapshots.select(
-        "*",
+    journeys = estimated_journeys(sd["EstimatedTimetableDelivery"])
+    return with_document(snapshots, COUNTS_SCHEMA).select(
+        *snapshots.columns,
         F.coalesce(doc["Siri"].isNotNull(), F.lit(False)).alias("parsed"),
         F.size(entries(sd["VehicleMonitoringDelivery"], "VehicleActivity")).cast("bigint").alias("vm_records"),
         F.size(entries(sd["StopMonitoringDelivery"], "MonitoredStopVisit")).cast("bigint").alias("sm_records"),
         F.size(journeys).cast("bigint").alias("et_records"),
-        F.size(calls).cast("bigint").alias("calls"),
+        F.size(calls_of(journeys)).cast("bigint").alias("calls"),
     )

@@ -9,7 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.sources.snapshots import BRANCHES, parse_presence
+from transitlake.sources.snapshots import BRANCHES, PRESENCE_SCHEMA, with_document
 
 FIELD_TYPES_SCHEMA = "snapshot_id bigint, copy_file string, copy_row bigint, field_path string, json_type string, is_key boolean"
 
@@ -26,12 +26,12 @@ def completeness_counts(records: DataFrame, columns: dict[str, str]) -> DataFram
 
 def branch_flags(snapshots: DataFrame, keep=()) -> DataFrame:
     """Per snapshot row, whether each delivery branch is present and not JSON null."""
-    delivery = parse_presence(F.col("payload"))["Siri"]["ServiceDelivery"]
+    delivery = F.col("doc")["Siri"]["ServiceDelivery"]
     flags = {
         f"has_{code.lower()}": F.coalesce(delivery[name].isNotNull(), F.lit(False))
         for code, name in BRANCHES.items()
     }
-    return snapshots.select("snapshot_id", *keep, *[v.alias(k) for k, v in flags.items()])
+    return with_document(snapshots, PRESENCE_SCHEMA).select("snapshot_id", *keep, *[v.alias(k) for k, v in flags.items()])
 
 
 def branch_presence(flags: DataFrame) -> DataFrame:

@@ -8,13 +8,6 @@ Reasons, first that applies:
 * ``no_siri_root``   not an object whose key ``Siri`` holds an object
 * ``no_delivery``    ``Siri.ServiceDelivery`` missing, or none of the three
                      delivery branches present and not JSON ``null``
-
-Both checks use Spark's JSON parser and skip everything they do not need, so
-no document is ever fully materialised. Well-formedness is tested by parsing
-the payload as the first value of a wrapper object followed by a sentinel
-field: every token is still read, so truncation and trailing text are
-caught, an extra closing bracket ends the wrapper before the sentinel, and no
-field of the payload can fail on its type.
 """
 
 from __future__ import annotations
@@ -22,44 +15,41 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from transitlake.sources.snapshots import BRANCHES, parse_presence
+from transitlake.sources.snapshots import BRANCHES, PRESENCE_SCHEMA, with_document, wrapped
 
 REASONS = ["null_payload", "empty", "malformed_json", "no_siri_root", "no_delivery"]
 
-_SYNTAX_SCHEMA = "sentinel int, _corrupt_record string"
-
 
 def is_well_formed(payload: Column) -> Column:
     """One complete JSON value by the strict rules: double quotes and finite numbers only.
 
-    It is parsed as the one element of a list, where neither text after it nor
-    a further member can pass.
+    The parser reads every token of the payload but skips its contents, so no
+    field can fail on its type. A payload that goes on after its value, as in
+    ``{},"x":{}``, gives the wrapper a further key.
     """
-    wrapped = F.concat(F.lit('{"v":['), payload, F.lit('],"sentinel":1}'))
-    check = F.from_json(wrapped, _SYNTAX_SCHEMA, {
-        "columnNameOfCorruptRecord": "_corrupt_record", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
-    return F.coalesce((check["sentinel"] == 1) & check["_corrupt_record"].isNull(), F.lit(False))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    sentinel = F.from_json(wrapped(payload), "sentinel int", strict)["sentinel"]
+    keys = F.json_object_keys(wrapped(payload))
+    return F.coalesce((sentinel == 1) & (keys == F.array(F.lit("v"), F.lit("sentinel"))), F.lit(False))
 
 
-def rejection_reason(payload: Column) -> Column:
-    presence = parse_presence(payload)
-    siri = presence["Siri"]
+def with_reason(snapshots: DataFrame) -> DataFrame:
+    """Add ``reason``, why a snapshot is rejected; NULL for a valid one."""
+    payload, siri = F.col("payload"), F.col("doc")["Siri"]
     delivery = siri["ServiceDelivery"]
-    any_branch = F.lit(False)
-    for name in BRANCHES.values():
-        any_branch = any_branch | delivery[name].isNotNull()
-    return (
+    any_branch = F.coalesce(*[delivery[name] for name in BRANCHES.values()]).isNotNull()
+    reason = (
         F.when(payload.isNull(), "null_payload")
         .when(payload.rlike(r"^\s*$"), "empty")
         .when(~is_well_formed(payload), "malformed_json")
         .when(siri.isNull(), "no_siri_root")
-        .when(delivery.isNull() | ~any_branch, "no_delivery")
+        .when(~any_branch, "no_delivery")
     )
+    return with_document(snapshots, PRESENCE_SCHEMA).withColumn("reason", reason).drop("doc")
 
 
 def validate_payloads(snapshots: DataFrame, keep=()) -> DataFrame:
     """``valid`` and ``reason`` for each snapshot row."""
-    reason = rejection_reason(F.col("payload"))
-    return snapshots.select("snapshot_id", "hdfs_path", *keep, reason.alias("reason")).select(
+    return with_reason(snapshots).select(
         "snapshot_id", "hdfs_path", F.col("reason").isNull().alias("valid"), "reason", *keep
     )

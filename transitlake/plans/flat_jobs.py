@@ -14,13 +14,13 @@ from transitlake.functions.paths import path_date, path_hour, path_source
 from transitlake.functions.times import iso_instant, seconds_between
 from transitlake.operators import activity, modes, profile
 from transitlake.session import new_work_path, use_utc
-from transitlake.sinks.tables import add_by_key, materialize, staged_merge, write_partitions
+from transitlake.sinks.tables import add_by_key, materialize, read_if_exists, staged_merge, write_partitions
 from transitlake.sources.flat import flat_records, read_flat_json, read_vehicle_records, typed_flat_records
 
 LINE_COUNT_SCHEMA = "line string, events_count bigint, dt string, hr string"
 FLAT_TABLE_SCHEMA = (
     "record_path string, source string, line string, modes array<string>, journey string, "
-    "recorded_at timestamp, destination_name string, received_ts timestamp, dt string, hr string"
+    "recorded_at timestamp, destination_name string, received_ts timestamp, zone string, dt string, hr string"
 )
 
 
@@ -122,7 +122,7 @@ def materialize_flat_records(spark: SparkSession, tables_dir: str, output: str |
     typed = typed_flat_records(raw, keep=("record_path",))
     zone = F.when(F.col("dt").isNotNull() & F.col("hr").isNotNull(), F.lit("records")).otherwise(F.lit("quarantine"))
     write_partitions(typed.withColumn("zone", zone), output, ["zone", "dt", "hr"])
-    stored = spark.read.schema(FLAT_TABLE_SCHEMA).parquet(f"{output}/zone=records")
+    stored = spark.read.schema(FLAT_TABLE_SCHEMA).parquet(output).where(F.col("zone") == "records")
     return stored.select("dt", "hr", "source", "line", "modes", "journey", "recorded_at", "destination_name",
                          "received_ts")
 
@@ -152,7 +152,9 @@ def incremental_line_hourly_upsert(spark: SparkSession, tables_dir: str, table:
     for day in days:
         batch = by_day.where(F.col("arrival_day") == day).select("line", "events_count", "dt", "hr")
         staged_merge(spark, batch, table, ["dt", "hr"], merge, day)
-    stored = spark.read.schema(LINE_COUNT_SCHEMA).parquet(table)
+    stored = read_if_exists(spark, table, LINE_COUNT_SCHEMA)
+    if stored is None:  # no records yet
+        stored = spark.createDataFrame([], LINE_COUNT_SCHEMA)
     return stored.select("dt", "hr", "line", "events_count")
 
 

@@ -201,7 +201,8 @@ def line_mode_hourly_metrics(spark: SparkSession, tables_dir: str, store=None, s
     )
     store = store or FolderStore(new_work_path(spark, "metric-store"))
     tags = {"source": source_tag, "feed": feed_tag, "dt": F.col("dt"), "hr": F.col("hr")}
-    points = to_points(result, "pt_line_hourly",
+    named = result.where(F.col("dimension") != "")  # a point needs its line or mode
+    points = to_points(named, "pt_line_hourly",
                        {**tags, "line": F.when(F.col("kind") == "line", F.col("dimension")),
                         "mode": F.when(F.col("kind") == "mode", F.col("dimension"))},
                        ["journeys_count"])

@@ -46,7 +46,10 @@ def to_points(df: DataFrame, measurement: str, tags: dict[str, Column | str], fi
 
 
 def encode_points(points: DataFrame, precision: str = "s") -> DataFrame:
-    """One ``line`` of line protocol per point, time in seconds (``s``) or nanoseconds (``ns``)."""
+    """One ``line`` of line protocol per point, time in seconds (``s``) or nanoseconds (``ns``).
+
+    Points without a time are left out: the store would date them with the time of the write.
+    """
     if precision == "s":
         t = epoch_seconds(F.col("time"))
     elif precision == "ns":
@@ -54,7 +57,7 @@ def encode_points(points: DataFrame, precision: str = "s") -> DataFrame:
     else:
         raise ValueError("precision must be 's' or 'ns'")
     floats = F.col("float_fields") if "float_fields" in points.columns else None
-    return points.select(
+    return points.where(F.col("time").isNotNull()).select(
         encode_point(F.col("measurement"), F.col("tags"), F.col("fields"), t, floats).alias("line")
     )
 
@@ -72,7 +75,7 @@ class FolderStore:
 
     path: str
 
-    def poster(self, write_id: str) -> Callable[[int, int, bytes], None]:
+    def poster(self, write_id: str, precision: str) -> Callable[[int, int, bytes], None]:
         base = self.path.rstrip("/")
 
         def post(partition_id: int, batch_no: int, body: bytes) -> None:
@@ -96,15 +99,14 @@ class HttpStore:
     org: str
     bucket: str
     token: str
-    precision: str = "s"
     timeout_s: float = 30.0
 
-    def endpoint(self) -> str:
-        query = urllib.parse.urlencode({"org": self.org, "bucket": self.bucket, "precision": self.precision})
+    def endpoint(self, precision: str) -> str:
+        query = urllib.parse.urlencode({"org": self.org, "bucket": self.bucket, "precision": precision})
         return f"{self.url.rstrip('/')}/api/v2/write?{query}"
 
-    def poster(self, write_id: str) -> Callable[[int, int, bytes], None]:
-        endpoint, token, timeout = self.endpoint(), self.token, self.timeout_s
+    def poster(self, write_id: str, precision: str) -> Callable[[int, int, bytes], None]:
+        endpoint, token, timeout = self.endpoint(precision), self.token, self.timeout_s
 
         def post(partition_id: int, batch_no: int, body: bytes) -> None:
             request = urllib.request.Request(
@@ -164,7 +166,7 @@ def write_points(points: DataFrame, store, precision: str = "s", batch_size: int
     """
     spark = points.sparkSession
     write_id = write_id or uuid.uuid4().hex[:12]
-    receipts = deliver(encode_points(points, precision), store.poster(write_id), batch_size)
+    receipts = deliver(encode_points(points, precision), store.poster(write_id, precision), batch_size)
     # Running the delivery as a table write sends every batch exactly once per
     # task attempt and leaves the receipts in the shared folder, not on the driver.
     return materialize(receipts, new_work_path(spark, f"receipts-{write_id}"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.functions.journeys import journey_id
+from transitlake.functions.journeys import journey_id_from_text
 from transitlake.functions.paths import path_date, path_hour, path_source
 from transitlake.functions.times import iso_instant
 from transitlake.sources.tables import read_table
@@ -47,7 +47,7 @@ def flat_records(vehicle_records: DataFrame, keep=()) -> DataFrame:
         path_hour(path).alias("hr"),
         F.col("line_ref.value").alias("line"),
         F.col("vehicle_mode").alias("modes"),
-        journey_id(F.col("dated_vehicle_journey_ref"), keep_text_without_value=True).alias("journey"),
+        journey_id_from_text(F.col("dated_vehicle_journey_ref")).alias("journey"),
     )
 
 
@@ -61,7 +61,7 @@ def typed_flat_records(vehicle_records: DataFrame, keep=()) -> DataFrame:
         path_source(path).alias("source"),
         F.col("line_ref.value").alias("line"),
         F.col("vehicle_mode").alias("modes"),
-        journey_id(F.col("dated_vehicle_journey_ref"), keep_text_without_value=True).alias("journey"),
+        journey_id_from_text(F.col("dated_vehicle_journey_ref")).alias("journey"),
         iso_instant(F.col("recorded_at_time")).alias("recorded_at"),
         F.col("destination_name"),
         F.col("received_ts"),

@@ -2,16 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from transitlake.sources.tables import read_table
 
-# Numbers are read as text so that an older producer's quoted payload_bytes
-# and a current one's JSON number both survive, then cast.
-MESSAGE_SCHEMA = (
-    "source string, feed string, ingest_time_utc string, payload_bytes string, hdfs_path string, url string"
-)
 MESSAGE_FIELDS = ["source", "feed", "ingest_time_utc", "payload_bytes", "hdfs_path", "url"]
 
 
@@ -38,30 +33,26 @@ def stream_manifest_topic(spark: SparkSession, bootstrap_servers: str, topic: st
                          F.col("value").cast("string").alias("value"))
 
 
-def _is_object(value: Column) -> Column:
-    return F.ltrim(value).startswith("{")
-
-
 def parse_messages(events: DataFrame) -> DataFrame:
     """Manifest messages with their fields; heartbeats and non-JSON text are dropped.
 
-    A message is a JSON object with a string ``hdfs_path``. ``payload_bytes``
+    A message is one JSON object with a string ``hdfs_path``. ``payload_bytes``
     sent as text is read as a number; a missing ``url`` is NULL.
     """
-    value = F.col("value").cast("string")
-    parsed = F.from_json(value, MESSAGE_SCHEMA)
-    # The parser renders a numeric hdfs_path as text; only a JSON string counts.
-    path_is_text = F.regexp_extract(value, r'"hdfs_path"\s*:\s*(\S)', 1) == F.lit('"')
+    # As the only element of a list, a message can't be followed by other text.
+    message = F.try_parse_json(F.concat(F.lit("["), F.col("value").cast("string"), F.lit("]")))
+    field = lambda name, kind="string": F.try_variant_get("_message", f"$[0].{name}", kind)
+    alone = F.try_variant_get("_message", "$[1]", "variant").isNull()
     return (
-        events.withColumn("m", parsed)
-        .where(_is_object(value) & F.col("m.hdfs_path").isNotNull() & path_is_text)
+        events.withColumn("_message", message)
+        .where(alone & (F.schema_of_variant(field("hdfs_path", "variant")) == "STRING"))
         .select(
             "topic", "partition", "offset", F.col("timestamp").alias("broker_ts"),
-            F.col("m.hdfs_path").alias("hdfs_path"),
-            F.col("m.source").alias("source"),
-            F.col("m.feed").alias("feed"),
-            F.col("m.ingest_time_utc").alias("ingest_time_utc"),
-            F.trim(F.col("m.payload_bytes")).try_cast("bigint").alias("payload_bytes"),
-            F.col("m.url").alias("url"),
+            field("hdfs_path").alias("hdfs_path"),
+            field("source").alias("source"),
+            field("feed").alias("feed"),
+            field("ingest_time_utc").alias("ingest_time_utc"),
+            F.trim(field("payload_bytes")).try_cast("bigint").alias("payload_bytes"),
+            field("url").alias("url"),
         )
     )

@@ -17,18 +17,18 @@ from transitlake.functions.times import hour_keys
 from transitlake.sources.tables import read_table
 
 # The part of a SIRI ServiceDelivery the jobs read. Everything else in the
-# document is skipped by the parser. Journey references are read as text so
-# that both ``{"value": id}`` and a bare id survive; a field whose JSON type
-# does not match (a bare string where a list is expected) reads as NULL.
+# document is skipped by the parser. Journey references are variants, which
+# keep their JSON type: an object ``{"value": id}`` or a bare id. A field whose
+# type does not match (a bare string where a list is expected) reads as NULL.
 _MONITORED_JOURNEY = (
-    "struct<LineRef: struct<value: string>, VehicleMode: array<string>, DatedVehicleJourneyRef: string>"
+    "struct<LineRef: struct<value: string>, VehicleMode: array<string>, DatedVehicleJourneyRef: variant>"
 )
 _ESTIMATED_CALL = (
     "struct<Order: bigint, StopPointRef: struct<value: string>, AimedDepartureTime: string, "
     "ExpectedDepartureTime: string, DepartureStatus: string>"
 )
 _ESTIMATED_JOURNEY = (
-    "struct<LineRef: struct<value: string>, VehicleMode: array<string>, DatedVehicleJourneyRef: string, "
+    "struct<LineRef: struct<value: string>, VehicleMode: array<string>, DatedVehicleJourneyRef: variant, "
     f"EstimatedCalls: struct<EstimatedCall: array<{_ESTIMATED_CALL}>>>"
 )
 def _envelope(estimated_journey: str, monitored: bool = True) -> str:
@@ -63,10 +63,10 @@ COUNTS_SCHEMA = (
     ">>"
 )
 
-# Only whether each branch is there; list contents are skipped.
+# Only whether each branch is there. Anything but JSON null can be read as text.
 PRESENCE_SCHEMA = (
-    "Siri struct<ServiceDelivery: struct<VehicleMonitoringDelivery: array<struct<>>, "
-    "StopMonitoringDelivery: array<struct<>>, EstimatedTimetableDelivery: array<struct<>>>>"
+    "Siri struct<ServiceDelivery: struct<VehicleMonitoringDelivery: string, "
+    "StopMonitoringDelivery: string, EstimatedTimetableDelivery: string>>"
 )
 
 BRANCHES = {
@@ -117,25 +117,22 @@ def drop_extra_copies(rows: DataFrame, snapshots: DataFrame) -> DataFrame:
     return rows.join(extras, ["copy_file", "copy_row"], "left_anti")
 
 
-def decode_json(payload: Column, schema: str) -> Column:
-    """Decode a payload that must be exactly one JSON value; anything else gives NULL.
+def wrapped(payload: Column) -> Column:
+    """The payload as the first field of an object that ends with a sentinel field.
 
-    Spark's JSON reader stops after the first value, so text after it would
-    go unnoticed. The payload is therefore parsed as the first field of a
-    wrapper object with a sentinel field after it: truncation fails the whole
-    record, and trailing text or an extra closing bracket ends the wrapper
-    before the sentinel. Fields of the wrong JSON type still read as NULL
-    without losing their siblings.
+    Spark's JSON reader stops after the first value, so text after it would go
+    unnoticed. In the wrapper, truncation fails the whole record, and trailing
+    text or an extra closing bracket ends the object before the sentinel.
     """
-    wrapped = F.concat(F.lit('{"v":'), payload, F.lit(',"sentinel":1}'))
-    parsed = F.from_json(wrapped, f"v struct<{schema}>, sentinel int")
-    return F.when(parsed["sentinel"] == 1, parsed["v"])
+    return F.concat(F.lit('{"v":'), payload, F.lit(',"sentinel":1}'))
 
 
-def parse_envelope(payload: Column, schema: str = ENVELOPE_SCHEMA) -> Column:
-    """Parse a payload with one of the narrow snapshot schemas; undecodable text gives NULL."""
-    return decode_json(payload, schema)
+def with_document(snapshots: DataFrame, schema: str = ENVELOPE_SCHEMA) -> DataFrame:
+    """Add ``doc``, the payload decoded with one of the narrow schemas.
 
-
-def parse_presence(payload: Column) -> Column:
-    return decode_json(payload, PRESENCE_SCHEMA)
+    A payload that isn't exactly one JSON value gives NULL. Fields of the wrong
+    JSON type read as NULL without losing their siblings. What the parser gives
+    is a column of its own: an expression would be parsed again for each use.
+    """
+    read = snapshots.withColumn("_read", F.from_json(wrapped(F.col("payload")), f"v struct<{schema}>, sentinel int"))
+    return read.withColumn("doc", F.when(F.col("_read.sentinel") == 1, F.col("_read.v"))).drop("_read")

@@ -13,6 +13,7 @@ from transitlake.functions.journeys import is_valid_line
 from transitlake.functions.paths import path_date
 from transitlake.functions.times import hour_keys, iso_instant, seconds_between
 from transitlake.operators import polls, validate, volume
+from transitlake.operators.flatten import calls_of, estimated_journeys
 from transitlake.operators.modes import UNKNOWN_MODE
 from transitlake.plans.poll_jobs import health_point_rows
 from transitlake.session import new_work_path, use_utc
@@ -22,7 +23,7 @@ from transitlake.sinks.rawzone import LANDED_COLUMNS, land_files
 from transitlake.sinks.tables import add_by_key, keep_first_by_key, materialize, replace_by_key, staged_merge
 from transitlake.sources.flat import flat_records
 from transitlake.sources.manifest import parse_messages
-from transitlake.sources.snapshots import CALLS_SCHEMA, parse_envelope
+from transitlake.sources.snapshots import CALLS_SCHEMA, with_document
 from transitlake.streaming.common import drain, stream_table
 
 
@@ -127,18 +128,13 @@ def stream_hourly_activity(spark: SparkSession, tables_dir: str, checkpoint: str
 
 def _snapshot_delay_partials(snapshots: DataFrame) -> DataFrame:
     """Per snapshot row: number and sum of readable call delays, computed inside the row."""
-    doc = parse_envelope(F.col("payload"), CALLS_SCHEMA)
-    deliveries = F.coalesce(doc["Siri"]["ServiceDelivery"]["EstimatedTimetableDelivery"], F.array())
-    journeys = F.flatten(F.transform(deliveries, lambda d: F.flatten(F.transform(
-        F.coalesce(d["EstimatedJourneyVersionFrame"], F.array()),
-        lambda f: F.coalesce(f["EstimatedVehicleJourney"], F.array())))))
-    calls = F.flatten(F.transform(journeys, lambda j: F.coalesce(j["EstimatedCalls"]["EstimatedCall"], F.array())))
+    calls = calls_of(estimated_journeys(F.col("doc")["Siri"]["ServiceDelivery"]["EstimatedTimetableDelivery"]))
     delays = F.filter(
         F.transform(calls, lambda c: seconds_between(iso_instant(c["AimedDepartureTime"]),
                                                      iso_instant(c["ExpectedDepartureTime"]))),
         lambda x: x.isNotNull(),
     )
-    return snapshots.select(
+    return with_document(snapshots, CALLS_SCHEMA).select(
         "snapshot_id", "received_ts", *[v.alias(k) for k, v in hour_keys(F.col("ingest_ts")).items()],
         F.size(delays).cast("bigint").alias("calls_count"),
         F.aggregate(delays, F.lit(0.0), lambda acc, x: acc + x).alias("delay_sum"),
@@ -246,8 +242,7 @@ def stream_validate_payloads(spark: SparkSession, tables_dir: str, checkpoint: s
     checkpoint, table = _locations(spark, "payload-decisions", checkpoint, table)
     quarantine = quarantine or new_work_path(spark, "quarantine")
     snaps = stream_table(spark, tables_dir, "feed_snapshots", max_files_per_trigger)
-    snaps = snaps.withColumns(hour_keys(F.col("ingest_ts"))).withColumn(
-        "reason", validate.rejection_reason(F.col("payload")))
+    snaps = validate.with_reason(snaps.withColumns(hour_keys(F.col("ingest_ts"))))
     schema = "snapshot_id bigint, hdfs_path string, valid boolean, reason string, dt string"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
