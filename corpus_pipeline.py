@@ -30,9 +30,12 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def keep_one_of_similar(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents that are nearly the same, keep the one with the smallest id. Texts without words all stay."""
+    """Of documents that share 80% of their runs of five words, keep the one with the smallest id.
+
+    That also finds copies with a header or footer of their own. Texts without words all stay.
+    """
     use_utc(spark)
-    linked = similar.link_similar(docs.select("doc_id", "text"))
+    linked = similar.link_similar(docs.select("doc_id", "text"), percent=80, width=5)
     return docs.join(linked.where("doc_id != component_id").select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
 
 

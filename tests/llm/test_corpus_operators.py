@@ -12,6 +12,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from transitlake.llm import jobs, language, mixing, neighbours, packing, quality, reputation, scoring, secrets, sharding, similar
 from transitlake.llm.frames import staged, word_count
 from transitlake.llm.trie import SimilarityTree
@@ -188,6 +189,14 @@ def test_similar_documents(docs, monkeypatch):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar.link_similar(docs).collect()} == want
 
 
+def test_copies_with_a_footer_are_dropped(spark):
+    rng = np.random.default_rng(6)
+    text, other = (" ".join("".join(rng.choice(WORDS, 3)) for _ in range(200)) for _ in range(2))
+    footer = " ".join("".join(rng.choice(WORDS, 3)) for _ in range(35))
+    rows = spark.createDataFrame([(1, text), (2, text + " " + footer), (3, other), (4, None)], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_similar(spark, rows, "").collect()) == [1, 3, 4]
+
+
 @settings(max_examples=100, deadline=None)
 @given(st.lists(st.sets(st.integers(0, 12), min_size=1), max_size=12), st.sampled_from([50, 75, 90]))
 def test_prefix_tree_connects_what_is_linked(sets, percent):

@@ -1,8 +1,8 @@
-"""Linking documents whose sets of word triples are nearly equal.
+"""Linking documents whose sets of shingles are nearly equal.
 
-Each document becomes its set of distinct triples of lower-case words. Sets are
-ordered alike everywhere, rare triples first, by approximate counts over all
-documents. Two sets can only be similar enough if they share a triple among
+Each document becomes its set of distinct shingles: runs of a few lower-case
+words. Sets are ordered alike everywhere, rare shingles first, by approximate counts over all
+documents. Two sets can only be similar enough if they share a shingle among
 their first few, so documents that do are candidates. Each group of
 candidates is joined in a prefix tree (see ``trie``), which decides by the whole
 sets. Equal sets are represented by one document throughout.
@@ -24,7 +24,7 @@ from transitlake.llm.frames import staged
 from transitlake.llm.trie import SimilarityTree
 from transitlake.llm.words import chain, find_words, mix, slices
 
-#: Triples are counted together in this many cells, stored in so many chunks.
+#: Shingles are counted together in this many cells, stored in so many chunks.
 CELLS, CHUNKS = 1 << 22, 64
 #: A group of candidates with more set elements than this is split into blocks that are joined apart.
 BLOCK_ELEMENTS = 1_000_000
@@ -32,13 +32,13 @@ BLOCK_ELEMENTS = 1_000_000
 SHARED_MEMBERS = 8
 
 
-def triple_sets(texts: pa.Array) -> list[np.ndarray]:
-    """The sorted hashes of each text's distinct word triples; fewer than three words count as one element."""
+def shingle_sets(texts: pa.Array, width: int) -> list[np.ndarray]:
+    """The sorted hashes of each text's distinct runs of ``width`` words; fewer words count as one element."""
     words = find_words(texts, lower=True)
     hashes, n = words.hashes(), words.counts()
-    triples = chain(hashes, 3)
+    runs = chain(hashes, width)
     ends = np.cumsum(n)
-    return [np.unique(triples[b - k : b - 2]) if k > 2 else mix(chain(hashes[b - k : b], int(k)) + np.uint64(k)) if k else hashes[:0]
+    return [np.unique(runs[b - k : b - width + 1]) if k >= width else mix(chain(hashes[b - k : b], int(k)) + np.uint64(k)) if k else hashes[:0]
             for b, k in zip(ends.tolist(), n.tolist())]
 
 
@@ -56,14 +56,14 @@ def prefix_length(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
-def _digests(docs: DataFrame) -> DataFrame:
+def _digests(docs: DataFrame, width: int) -> DataFrame:
     """Per document, the size and a digest of its set; per task, how many elements fell into each cell."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(CELLS, np.uint32)
         for batch in batches:
             for first, after, texts in slices(batch.column(1)):
-                sets = triple_sets(texts)
+                sets = shingle_sets(texts, width)
                 np.add(counts, np.bincount(_cells(np.concatenate(sets)), minlength=CELLS), out=counts, casting="unsafe")
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first:after], pa.array([len(s) for s in sets], pa.int64()),
@@ -94,13 +94,13 @@ def _levels(counts: DataFrame) -> np.ndarray:
     return levels.ravel()
 
 
-def _sets(docs: DataFrame, levels, part) -> DataFrame:
+def _sets(docs: DataFrame, width: int, levels, part) -> DataFrame:
     """(doc_id, size, elements) with the ``part`` of each document's ordered set, as bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, after, texts in slices(batch.column(1)):
-                sets = [ordered(s, levels.value) for s in triple_sets(texts)]
+                sets = [ordered(s, levels.value) for s in shingle_sets(texts, width)]
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first:after], pa.array([len(s) for s in sets], pa.int64()), pa.array([part(s).tobytes() for s in sets], pa.binary())],
                     ["doc_id", "size", "elements"])
@@ -108,7 +108,7 @@ def _sets(docs: DataFrame, levels, part) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, size long, elements binary")
 
 
-def _candidates(docs: DataFrame, chosen: DataFrame, levels, percent: int) -> DataFrame:
+def _candidates(docs: DataFrame, chosen: DataFrame, width: int, levels, percent: int) -> DataFrame:
     """(doc_id, component): groups of documents that share one of their first elements and are of like size.
 
     Sizes of similar sets differ by one class at most, so each document is in
@@ -124,7 +124,7 @@ def _candidates(docs: DataFrame, chosen: DataFrame, levels, percent: int) -> Dat
                 [pa.array(np.repeat(batch.column(0).to_numpy(), n)), pa.array(np.repeat(batch.column(1).to_numpy(), n)),
                  pa.array(np.concatenate(each) if each else np.zeros(0, np.int64))], ["doc_id", "size", "element"])
 
-    first = _sets(docs, levels, lambda s: s[: prefix_length(len(s), percent)] if len(s) else s)
+    first = _sets(docs, width, levels, lambda s: s[: prefix_length(len(s), percent)] if len(s) else s)
     rows = staged(first.join(chosen, "doc_id", "left_semi").mapInArrow(run, "doc_id long, size long, element long"), "first")
     own = F.floor(F.log("size") / (1.0001 * math.log(100 / percent))).cast("int")  # a little wider, for rounding
     rows = rows.select("doc_id", "element", F.explode(F.array(own, own + 1)).alias("class"))
@@ -193,21 +193,22 @@ def _links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     return links.union(more)
 
 
-def link_similar(docs: DataFrame, percent: int = 90) -> DataFrame:
+def link_similar(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFrame:
     """(doc_id, n_shingles, component_id) for documents (doc_id, text).
 
-    Documents are linked if 100 * intersection >= percent * union of their sets;
+    Documents are linked if 100 * intersection >= percent * union of their sets
+    of ``width``-word shingles;
     component_id is the smallest doc_id that links lead to. Null texts and those
     without words have an empty set and no links. Repeated rows are kept, and
     share a component if they have words.
     """
-    rows = staged(_digests(docs), "digests")
+    rows = staged(_digests(docs, width), "digests")
     levels = docs.sparkSession.sparkContext.broadcast(_levels(rows.where("chunk is not null").select("chunk", "counts")))
     digests = rows.where("chunk is null").select("doc_id", "n_shingles", "digest")
     classes = staged(digests.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first")), "classes")
     chosen = classes.select(F.col("first").alias("doc_id"))
-    groups = staged(_candidates(docs, chosen, levels, percent), "groups")
-    sets = staged(_sets(docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"), levels, lambda s: s), "sets")
+    groups = staged(_candidates(docs, chosen, width, levels, percent), "groups")
+    sets = staged(_sets(docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"), width, levels, lambda s: s), "sets")
     linked = connected_components(_links(sets, groups, percent))
     named = classes.join(linked.withColumnRenamed("node", "first"), "first", "left").select("digest", F.coalesce("component", "first").alias("component_id"))
     return digests.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
