@@ -118,6 +118,16 @@ def test_compression_bands():
     assert quality.compression(" ".join(np.random.default_rng(2).choice(WORDS, 60)).encode(), packer)[2]
 
 
+def test_encoded_data_of_any_length_is_dropped(spark):
+    rng = np.random.default_rng(5)
+    lines = lambda size: "\n".join(re.findall(".{1,76}", base64.b64encode(rng.bytes(size * 3 // 4)).decode()))
+    prose = lambda size: " ".join("".join(rng.choice(list("etaoinshrdlu"), rng.integers(2, 9))) for _ in range(size // 6))
+    dense = " ".join("".join(map(chr, 0x4E00 + np.minimum(rng.zipf(1.3, 30), 3000))) for _ in range(30))
+    texts = [lines(1600), lines(2000), lines(8000), lines(20_000), prose(60_000) + "\n" + lines(120_000), prose(2000), prose(60_000), dense]
+    kept = quality.screen(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).select("doc_id", "kept").collect()
+    assert dict(kept) == {i: i > 4 for i in range(8)}
+
+
 def _der(tag, body):
     return bytes([tag]) + (bytes([len(body)]) if len(body) < 128 else b"\x82" + len(body).to_bytes(2, "big")) + body
 

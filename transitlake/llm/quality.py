@@ -19,7 +19,8 @@ from transitlake.llm.frames import without
 from transitlake.llm.words import Words, chain, find_words, mix, slices
 
 #: From this many bytes on, the ratio of plain to compressed size must lie between these limits.
-BANDS = [(0, 0.4, 3.0), (256, 1.1, 3.0), (1024, 1.2, 3.2), (4096, 1.3, 3.6), (32768, 1.35, 4.5)]
+#: The lower ones are above base64 (1.28 at 1.6 KB, 1.33 at most) and below text in dense scripts (1.4 at 2 KB, 1.48 at 4 KB).
+BANDS = [(0, 0.4, 3.0), (256, 1.1, 3.0), (1024, 1.2, 3.2), (1536, 1.33, 3.2), (2048, 1.38, 3.2), (4096, 1.45, 3.6), (32768, 1.45, 4.5)]
 CHUNK_BYTES = 16384
 #: A document fails if more than this share of its chunks does.
 BAD_CHUNKS = 0.5
