@@ -148,6 +148,19 @@ def test_secrets_need_structure():
     assert secrets.find_secrets("AKIA" + "Z" * 16 + " " + "0a" * 12) == [("access", 0, 20), ("hex", 21, 45)]
 
 
+def test_keys_in_string_literals():
+    """The key is invented: right in form, of no use."""
+    key = base64.b64encode(_der(0x30, _der(2, b"\0") + _der(2, b"\x7b\xff\xef" * 13) * 8)).decode()
+    lines = ["-----BEGIN PRIVATE KEY-----", *re.findall(".{1,64}", key), "-----END PRIVATE KEY-----"]
+    plain = "\n".join(lines) + "\n"
+    headed = plain.replace("-----\n", "-----\nProc-Type: 4,ENCRYPTED\n\n", 1)
+    once = json.dumps({"private_key": plain})
+    for text in (once, json.dumps(once), json.dumps(headed), once.replace("/", "\\/").replace("=", "\\u003d"), json.dumps(plain.replace("\n", "\r\n")),
+                 " +\n".join(json.dumps(x + "\n") for x in lines), "\n".join(json.dumps(x + "\n") for x in lines)):
+        start, end = text.index("-----BEGIN"), text.index("KEY-----", text.index("-----END")) + 8
+        assert ("armour", start, end) in secrets.find_secrets(text), text
+
+
 def test_masking(spark):
     rows = spark.createDataFrame([(1, "é password=abcdef01 and 🎉 secret: xyzxyz."), (2, None), (3, "")], "doc_id long, text string")
     out = secrets.scan(rows).select("doc_id", secrets.masked(F.col("text"), F.col("secrets")).alias("t")).collect()

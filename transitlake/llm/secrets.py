@@ -33,6 +33,8 @@ BASE_KINDS = [p[0] for p in PATTERNS]
 KINDS = [*BASE_KINDS, "armour", "key", "jwt"]
 
 _ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----(.*?)-----END \1-----", re.DOTALL)
+_ESCAPED = re.compile(r"\\+(?:u00([0-9a-fA-F]{2})|([nrt]))")
+_JOINT = re.compile(r"""["']\s*[+.]?\s*["']""")
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
 _TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(e[A-Za-z0-9_-]{9,})\.([A-Za-z0-9_-]{2,})\.([A-Za-z0-9_-]*)")
 
@@ -102,13 +104,20 @@ def is_signed_token(header: str, payload: str) -> bool:
     return isinstance(head, dict) and isinstance(head.get("alg"), str) and isinstance(body, dict)
 
 
+def armoured_bytes(body: str) -> bytes:
+    """What the lines between an armour's first and last encode; also as a string literal, with escapes or in pieces."""
+    body = _ESCAPED.sub(lambda m: chr(int(m[1], 16)) if m[1] else "\n", body)
+    body = _JOINT.sub("", body).replace("\\", "")
+    body = re.sub(r"(?m)^[\w-]+:.*$", "", body)
+    return decode(re.sub(r"""[\s"']""", "", body))
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each secret in characters, by start, then by the order of ``KINDS``."""
     found = [(m.start(), BASE_KINDS.index(kind), m.end()) for kind, pattern, group, least in PATTERNS
              for m in pattern.finditer(text) if len(m[group]) >= least]
     for m in _ARMOUR.finditer(text):
-        body = re.sub(r"\s", "", re.sub(r"(?m)^[\w-]+:.*$", "", m[2]))
-        if is_private_key(decode(body), armoured=True):
+        if is_private_key(armoured_bytes(m[2]), armoured=True):
             found.append((m.start(), KINDS.index("armour"), m.end()))
     found += [(m.start(), KINDS.index("key"), m.end()) for m in _ENCODED.finditer(text) if is_private_key(decode(m[0]))]
     found += [(m.start(), KINDS.index("jwt"), m.end()) for m in _TOKEN.finditer(text) if is_signed_token(m[1], m[2])]
