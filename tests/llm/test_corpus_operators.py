@@ -212,6 +212,33 @@ def test_similar_documents(docs, monkeypatch):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar.link_similar(docs).collect()} == want
 
 
+def test_large_groups_without_links(spark, monkeypatch):
+    """Documents that share a passage or a template and are mostly not similar, in blocks that stay small."""
+    rng = np.random.default_rng(7)
+    new = lambda n: ["".join(rng.choice(WORDS, 4)) for _ in range(n)]
+    slots, out = [[new(10), new(10)] for _ in range(8)], []
+    for passage in (new(10) for _ in range(3)):
+        out += [sum((slot[rng.integers(2)] for slot in slots), passage) for _ in range(120)]
+    template = new(100)
+    out += [template + new(rng.integers(3, 13)) for _ in range(60)]
+    sets = [{tuple(w[i:i + 3]) for i in range(len(w) - 2)} for w in out]
+    label = list(range(len(out)))
+    for a, b in ((a, b) for a in label[:] for b in range(a) if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b])):
+        label = [min(label[a], label[b]) if x in (label[a], label[b]) else x for x in label]
+    most, join = [], similar._join_blocks
+
+    def watched(sets, members, percent):
+        held = members.join(sets.select("doc_id", "size"), "doc_id").groupBy(*(c for c in members.columns if c in ("component", "block", "chunk")))
+        most.append(held.agg(F.sum("size").alias("n")).agg(F.max("n")).first()[0])
+        return join(sets, members, percent)
+
+    monkeypatch.setattr(similar, "_join_blocks", watched)
+    monkeypatch.setattr(similar, "BLOCK_ELEMENTS", 1600)
+    rows = spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(out)], "doc_id long, text string")
+    assert [r.component_id for r in similar.link_similar(rows).orderBy("doc_id").collect()] == label
+    assert len(most) == 2 and max(most) <= 3 * 1600, most
+
+
 def test_copies_with_a_footer_are_dropped(spark):
     rng = np.random.default_rng(6)
     text, other = (" ".join("".join(rng.choice(WORDS, 3)) for _ in range(200)) for _ in range(2))

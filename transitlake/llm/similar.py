@@ -112,39 +112,52 @@ def _candidates(docs: DataFrame, chosen: DataFrame, width: int, levels, percent:
     """(doc_id, component): groups of documents that share one of their first elements and are of like size.
 
     Sizes of similar sets differ by one class at most, so each document is in
-    the groups of its own class and the next. Of groups with the same members,
-    only one is kept.
+    the groups of its own class and the next. What two sets have before their
+    first shared element is in one of them only, and similar sets can have only
+    so much of that together. ``slack`` says how much more than half of it a set
+    has, so those of a similar pair add up to 0 at most. Members that exceed
+    this even with the lowest of their group leave it. Of groups with the same
+    members, only the first is kept, which is that of the first shared element.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             each = [np.frombuffer(e, np.int64) for e in batch.column(2).to_pylist()]
             n = [len(e) for e in each]
+            size = np.repeat(batch.column(1).to_numpy(), n)
+            place = np.concatenate([np.zeros(0, np.int64), *map(np.arange, n)])
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch.column(0).to_numpy(), n)), pa.array(np.repeat(batch.column(1).to_numpy(), n)),
-                 pa.array(np.concatenate(each) if each else np.zeros(0, np.int64))], ["doc_id", "size", "element"])
+                [pa.array(np.repeat(batch.column(0).to_numpy(), n)), pa.array(size), pa.array(np.concatenate([np.zeros(0, np.int64), *each])),
+                 pa.array((100 + percent) * place - (100 - percent) * size)], ["doc_id", "size", "element", "slack"])
 
     first = _sets(docs, width, levels, lambda s: s[: prefix_length(len(s), percent)] if len(s) else s)
-    rows = staged(first.join(chosen, "doc_id", "left_semi").mapInArrow(run, "doc_id long, size long, element long"), "first")
+    first = first.join(chosen, "doc_id", "left_semi")
+    rows = staged(first.mapInArrow(run, "doc_id long, size long, element long, slack long"), "first")
     own = F.floor(F.log("size") / (1.0001 * math.log(100 / percent))).cast("int")  # a little wider, for rounding
-    rows = rows.select("doc_id", "element", F.explode(F.array(own, own + 1)).alias("class"))
+    rows = rows.select("doc_id", "element", "slack", F.explode(F.array(own, own + 1)).alias("class"))
     holders = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("one"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("two")]
-    groups = (rows.groupBy("element", "class").agg(*holders).where("n > 1")
-              .groupBy("n", "one", "two").agg(F.min(F.struct("element", "class")).alias("kept")).select("kept.*"))
-    return rows.join(groups, ["element", "class"]).select("doc_id", F.struct("element", "class").alias("component"))
+    place = F.col("element").bitwiseXOR(F.lit(-(1 << 63))).alias("place")  # elements are ordered as unsigned numbers
+    groups = (rows.groupBy("element", "class").agg(*holders, F.min("slack").alias("least")).where("n > 1")
+              .groupBy("n", "one", "two").agg(F.min(F.struct(place, "class", "element", "least")).alias("kept")).select("kept.*").where("least <= 0"))
+    return (rows.join(groups.drop("place"), ["element", "class"]).where("slack + least <= 0")
+            .select("doc_id", F.struct("element", "class").alias("component")))
 
 
 def _join_blocks(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame:
-    """Links (a, b) within each (component, block) of ``members`` (doc_id, component, block)."""
+    """Links (a, b) within each (component, block, chunk) of ``members`` (doc_id, component, block, chunk, guest, label).
+
+    If there are guests, only they are compared with the others. Members of
+    equal label are connected already.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Rows come sorted by group; only one group is held at a time."""
-        group, ids, held, found = None, [], [], []
+        """Rows come sorted by group, guests last; only one group is held at a time."""
+        group, ids, labels, held, guests, found = None, [], [], [], 0, []
 
         def finish() -> None:
-            found.extend((ids[a], ids[b]) for a, b in SimilarityTree(held, percent).links())
-            ids.clear()
-            held.clear()
+            found.extend((ids[a], ids[b]) for a, b in SimilarityTree(held, percent, labels).links(len(ids) - guests if guests else 0))
+            for x in (ids, labels, held):
+                x.clear()
 
         def links() -> pa.RecordBatch:
             out = pa.RecordBatch.from_arrays([pa.array([x[i] for x in found], pa.int64()) for i in (0, 1)], ["a", "b"])
@@ -152,45 +165,53 @@ def _join_blocks(sets: DataFrame, members: DataFrame, percent: int) -> DataFrame
             return out
 
         for batch in batches:
-            for component, block, doc, elements in zip(*(c.to_pylist() for c in batch.columns)):
-                if (component, block) != group:
+            for component, block, chunk, guest, label, doc, elements in zip(*(c.to_pylist() for c in batch.columns)):
+                if (component, block, chunk) != group:
                     finish()
-                    group = component, block
+                    group, guests = (component, block, chunk), 0
                 ids.append(doc)
+                labels.append(label)
                 held.append(np.frombuffer(elements, np.uint64))
+                guests += guest
             yield links()
         finish()
         yield links()
 
-    rows = sets.join(members, "doc_id").select("component", "block", "doc_id", "elements")
-    return rows.repartition("component", "block").sortWithinPartitions("component", "block").mapInArrow(run, "a long, b long")
+    key = ["component", "block", "chunk"]
+    rows = sets.join(members, "doc_id").select(*key, "guest", "label", "doc_id", "elements")
+    return rows.repartition(*key).sortWithinPartitions(*key, "guest").mapInArrow(run, "a long, b long")
 
 
 def _links(sets: DataFrame, groups: DataFrame, percent: int) -> DataFrame:
     """Links that connect all similar documents of each group (doc_id, component).
 
-    A large group is joined in blocks. Documents that are then connected with
-    the group's shared members are so with each other. Only the rest could still
-    have a link into another block, and go through all blocks of their group.
+    A large group is joined in blocks, which some shared members connect. Most
+    members are then connected with each other, if they are similar at all. Only
+    the rest could still have a link into another block. They are cut into
+    chunks of a block's size, and each chunk is compared with each block.
     """
     sized = groups.join(sets.select("doc_id", "size"), "doc_id")
-    blocks = sized.groupBy("component").agg(F.ceil(F.sum("size") / BLOCK_ELEMENTS).cast("int").alias("blocks"))
-    members = staged(groups.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")), "members")
+    in_blocks = F.ceil(F.sum("size") / BLOCK_ELEMENTS).cast("int")
+    blocks = sized.groupBy("component").agg(in_blocks.alias("blocks"))
+    members = staged(sized.join(blocks, "component").withColumn("block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")), "members")
     split = members.where("blocks > 1")
-    everywhere = lambda rows: rows.select("doc_id", "component", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
+    every = lambda n, name: F.explode(F.sequence(F.lit(0), F.col(n) - 1)).alias(name)
     shared = split.groupBy("component", "blocks").agg(F.slice(F.sort_array(F.collect_set(F.when(F.col("block") == 0, F.col("doc_id")))), 1, SHARED_MEMBERS).alias("ids"))
-    shared = staged(shared.select("component", "blocks", F.explode("ids").alias("doc_id")), "shared")
-    own = members.select("doc_id", "component", "block")
-    links = staged(_join_blocks(sets, own.union(everywhere(shared)).distinct(), percent), "links")
+    shared = shared.select("component", "blocks", F.explode("ids").alias("doc_id")).select("doc_id", "component", every("blocks", "block"))
+    own = members.select("doc_id", "component", "block").union(shared).distinct()
+    alone = own.select("*", F.lit(0).alias("chunk"), F.lit(False).alias("guest"), F.col("doc_id").alias("label"))
+    links = staged(_join_blocks(sets, alone, percent), "links")
     if split.isEmpty():
         return links
-    found = connected_components(links)
-    label = F.coalesce(F.col("found"), F.col("doc_id"))
-    labelled = split.join(found.select(F.col("node").alias("doc_id"), F.col("component").alias("found")), "doc_id", "left").withColumn("label", label)
-    main = labelled.join(shared.select("component", "doc_id"), ["component", "doc_id"], "left_semi").groupBy("component").agg(F.min("label").alias("main"))
-    rest = labelled.join(main, "component", "left").where("main is null or label != main")
-    more = _join_blocks(sets, split.select("doc_id", "component", "block").union(everywhere(rest)).distinct(), percent)
-    return links.union(more)
+    found = connected_components(links).select(F.col("node").alias("doc_id"), F.col("component").alias("found"))
+    labelled = staged(split.join(found, "doc_id", "left").withColumn("label", F.coalesce("found", "doc_id")).drop("found"), "labelled")
+    main = labelled.groupBy("component", "label").count().groupBy("component").agg(F.max(F.struct("count", "label"))["label"].alias("main"))
+    rest = staged(labelled.join(main, "component").where("label != main"), "rest")
+    chunks = rest.groupBy("component").agg(in_blocks.alias("chunks"))
+    chunk = F.pmod(F.xxhash64("doc_id", F.lit(1)), "chunks").cast("int").alias("chunk")
+    guests = rest.join(chunks, "component").select("doc_id", "component", every("blocks", "block"), chunk, F.lit(True).alias("guest"), "label")
+    hosts = labelled.join(chunks, "component").select("doc_id", "component", "block", every("chunks", "chunk"), F.lit(False).alias("guest"), "label")
+    return links.union(_join_blocks(sets, hosts.union(guests), percent))
 
 
 def link_similar(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFrame:

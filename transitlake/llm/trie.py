@@ -27,8 +27,11 @@ class Node:
 class SimilarityTree:
     """Groups sets that are linked: 100 * intersection >= percent * union, directly or through others."""
 
-    def __init__(self, sets: list[np.ndarray], percent: int):
-        """``sets`` holds sorted arrays of unique numbers; the largest number is the first in the global order."""
+    def __init__(self, sets: list[np.ndarray], percent: int, labels: list[int] | None = None):
+        """``sets`` holds sorted arrays of unique numbers; the largest number is the first in the global order.
+
+        Sets of equal label, if there are labels, are connected from the start.
+        """
         self.percent = percent
         self.sizes = [len(s) for s in sets]
         everything, dense = np.unique(np.concatenate(sets) if sets else np.zeros(0, np.uint64), return_inverse=True)
@@ -36,7 +39,8 @@ class SimilarityTree:
         cuts = np.cumsum([0, *self.sizes])
         self.sets = [dense[a:b][::-1] for a, b in zip(cuts, cuts[1:])]
         self.marked = np.zeros(len(everything), bool)
-        self.group = list(range(len(sets)))
+        first: dict[int, int] = {}
+        self.group = [first.setdefault(label, i) for i, label in enumerate(labels or range(len(sets)))]
         self.root = Node(np.zeros(0, np.int64), 0, 0)
         self.root.least, self.root.uniform = 1 << 60, False
 
@@ -48,14 +52,20 @@ class SimilarityTree:
     def possible(self, shared: int, size: int, other: int) -> bool:
         return (100 + self.percent) * shared >= self.percent * (size + other)
 
-    def links(self) -> list[tuple[int, int]]:
-        """Links that connect all that are connected: a link is left out if both sets are so without it."""
+    def links(self, hosts: int = 0) -> list[tuple[int, int]]:
+        """Links that connect all that are connected: a link is left out if both sets are so without it.
+
+        With ``hosts``, only links between the first so many sets and the others count.
+        """
         found = []
-        for i in range(len(self.sets)):
+        for i in range(hosts):
+            self._insert(i)
+        for i in range(hosts, len(self.sets)):
             for j in self._search(i):
                 self.group[self.find(i)] = self.find(j)
                 found.append((i, j))
-            self._insert(i)
+            if not hosts:
+                self._insert(i)
         return found
 
     def _search(self, i: int):
