@@ -269,6 +269,25 @@ def test_scores(docs):
         assert r.score < 0
 
 
+def test_scores_use_all_pairs_wherever_they_are_kept(docs, monkeypatch):
+    pairs, single = collections.Counter(), collections.Counter()
+    tokens = {d: [*words(lower(t)), None] for d, t in docs.select("doc_id", "text").collect()}
+    for d, ws in tokens.items():
+        if d % 5 != 1:
+            single.update(ws)
+            pairs.update(zip([None, *ws], ws))
+    stored = {p: 2 ** (n.bit_length() - 1) for p, n in pairs.items()}
+    followed = collections.Counter()
+    for (before, _), n in stored.items():
+        followed[before] += n
+    scale = sum(single.values()) + 0.5 * (len(single) + 1)
+    want = {d: sum(np.log10((stored.get((a, b), 0) + 20 * (single[b] + 0.5) / scale) / (followed[a] + 20)) for a, b in zip([None, *ws], ws)) for d, ws in tokens.items()}
+    for frequent, blocks in ((1 << 20, 256), (20, 256), (1 << 20, 0)):  # all sent; most words joined; all pairs joined
+        monkeypatch.setattr(scoring, "FREQUENT", frequent)
+        monkeypatch.setattr(scoring, "MOST_BLOCKS", blocks)
+        assert {r.doc_id: r.score for r in scoring.score_texts(docs, docs.where("doc_id % 5 != 1"), prior=20.0).collect()} == pytest.approx(want)
+
+
 def test_language_of_held_out_texts(spark):
     rng = np.random.default_rng(3)
     parts = {"aa": ["ka", "ti", "mo", "ru"], "bb": ["sch", "ein", "ung", "er"], "cc": ["é", "eau", "oi", "que"]}

@@ -2,10 +2,11 @@
 
 The model predicts each word from the one before it. Counts of word pairs are
 rounded down to powers of two, and a pair of level n is put into the filter n
-times, once for each level. The filter has a fixed size, so it can be sent to
-every worker, and a count is read back by asking for level 1, 2, 3 and so on
-until the filter says no. Single words are counted exactly: the frequent ones
-are sent to the workers, too, and the others are joined.
+times, once for each level. A count is read back by asking for level 1, 2, 3
+and so on until the filter says no. The filter grows with the number of pairs
+and is sent to every worker, as are the exact counts of frequent words. Other
+words, and pairs with one, are joined with the stored counts; so are all pairs
+if the filter would be too large to send.
 """
 
 from __future__ import annotations
@@ -16,27 +17,25 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.llm.frames import staged
 from transitlake.llm.words import chain, find_words, mix, slices
 
-#: The filter has this many blocks of this many bits (32 MB in all), and room for a pair's level in every 8 bits.
-BLOCKS, BLOCK_BITS = 64, 1 << 22
+#: The filter has blocks of this many bits, and room for a pair's level in every 8 bits. It is sent up to so many blocks (128 MB).
+BLOCK_BITS, MOST_BLOCKS = 1 << 22, 256
 BITS_PER_ITEM = 8
 HASHES = 4
 #: At most this many frequent words are sent to the workers (16 bytes each).
 FREQUENT = 1 << 20
-#: Pairs seen less often are not stored, even if there is room.
-LEAST_PAIRS = 2
 #: How many sightings of a word the prediction from single words is worth against what followed that word.
 PRIOR = 2000.0
 
 #: Stands for the end of a text, and before its first word.
 END = np.uint64(0x5851F42D4C957F2D)
 _BATCH = 1 << 21
-_REST = 40  # bits of a pair's hash that don't come from its first word
+_REST = 32  # bits of a pair's hash that don't come from its first word
 
 
 def token_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -82,7 +81,7 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
 class PairFilter:
     """Which (pair, level) were stored; sometimes says yes to one that wasn't, never no to one that was."""
 
-    bits: np.ndarray  # a row of packed bits for each block
+    bits: np.ndarray  # a row of packed bits for each block; their number is a power of two
 
     @staticmethod
     def places(pairs: np.ndarray, level: int) -> Iterator[np.ndarray]:
@@ -97,7 +96,7 @@ class PairFilter:
         out, left, level = np.zeros(len(pairs)), np.arange(len(pairs)), 1
         while len(left) and level < 64:
             some = pairs[left]
-            block, found = (some & np.uint64(BLOCKS - 1)).astype(np.int64), np.ones(len(some), bool)
+            block, found = (some & np.uint64(len(self.bits) - 1)).astype(np.int64), np.ones(len(some), bool)
             for place in self.places(some, level):
                 found &= (self.bits[block, (place >> np.uint64(3)).astype(np.int64)] >> (place & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             left = left[found]
@@ -106,13 +105,13 @@ class PairFilter:
         return out
 
 
-def build_filter(pairs: DataFrame) -> tuple[PairFilter, DataFrame]:
-    """Store pairs (key, n); if they don't all fit, the rarest are left out. Also gives the pairs that are stored."""
+def build_filter(pairs: DataFrame) -> PairFilter | None:
+    """Store all pairs (key, n); None if the filter would be too large to send."""
     level = F.floor(F.log2("n")).cast("int") + 1
-    sizes = dict(pairs.groupBy(level.alias("level")).count().collect())
-    room, least = BLOCKS * BLOCK_BITS // BITS_PER_ITEM, 1
-    while sum(n * lv for lv, n in sizes.items() if lv >= least) > room:
-        least += 1
+    items = pairs.agg(F.coalesce(F.sum(level), F.lit(0))).first()[0]
+    blocks = 1 << max(0, -(-items * BITS_PER_ITEM // BLOCK_BITS) - 1).bit_length()
+    if blocks > MOST_BLOCKS:
+        return None
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks: dict[int, np.ndarray] = {}
@@ -127,18 +126,26 @@ def build_filter(pairs: DataFrame) -> tuple[PairFilter, DataFrame]:
         for b, bits in blocks.items():
             yield pa.RecordBatch.from_arrays([pa.array([b], pa.int32()), pa.array([np.packbits(bits, bitorder="little").tobytes()])], ["block", "bits"])
 
-    stored = pairs.where(level >= least).select(F.col("key").bitwiseAND(BLOCKS - 1).cast("int").alias("block"), "key", level.alias("level"))
-    bits = np.zeros((BLOCKS, BLOCK_BITS // 8), np.uint8)
-    for block, packed in stored.repartition(BLOCKS, "block").mapInArrow(run, "block int, bits binary").collect():
+    stored = pairs.select(F.col("key").bitwiseAND(blocks - 1).cast("int").alias("block"), "key", level.alias("level"))
+    bits = np.zeros((blocks, BLOCK_BITS // 8), np.uint8)
+    for block, packed in stored.repartition(blocks, "block").mapInArrow(run, "block int, bits binary").collect():
         bits[block] = np.frombuffer(packed, np.uint8)
-    return PairFilter(bits), pairs.where(level >= least)
+    return PairFilter(bits)
 
 
-def frequent_words(words: DataFrame, pairs: DataFrame) -> pa.Table:
-    """key, n and followed of the most frequent words, by key: all above a count that at most ``FREQUENT`` exceed.
+def with_followed(words: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add ``followed`` to words (key, n): the sum of the rounded counts of the pairs that a word begins."""
+    first = lambda key: F.shiftrightunsigned(key, _REST).alias("first")
+    followed = pairs.groupBy(first("key")).agg(F.sum(rounded("n")).alias("followed"))
+    return words.select("key", "n", first("key")).join(followed, "first", "left").select("key", "n", F.coalesce("followed", F.lit(0.0)).alias("followed"))
 
-    ``followed`` sums the stored counts of the pairs that a word begins.
-    """
+
+def rounded(n: str) -> Column:
+    return F.pow(F.lit(2.0), F.floor(F.log2(n)))
+
+
+def frequent_words(words: DataFrame) -> pa.Table:
+    """The most frequent words by key: all above a count that at most ``FREQUENT`` exceed."""
     step = F.floor(F.log2("n") * 8).cast("int")
     kept, least = 0, 1 << 30
     for s, n in sorted(words.groupBy(step).count().collect(), reverse=True):
@@ -146,10 +153,7 @@ def frequent_words(words: DataFrame, pairs: DataFrame) -> pa.Table:
         if kept > FREQUENT:
             break
         least = s
-    first = lambda key: F.shiftrightunsigned(key, _REST).alias("first")
-    followed = pairs.groupBy(first("key")).agg(F.sum(F.pow(F.lit(2.0), F.floor(F.log2("n")))).alias("followed"))
-    return (words.where(step >= least).select("key", "n", first("key")).join(followed, "first", "left")
-            .select("key", "n", F.coalesce("followed", F.lit(0.0)).alias("followed")).toArrow().sort_by("key"))
+    return words.where(step >= least).toArrow().sort_by("key")
 
 
 @dataclass
@@ -159,23 +163,43 @@ class Tables:
     keys: np.ndarray
     counts: np.ndarray
     followed: np.ndarray
-    pairs: PairFilter
+    pairs: PairFilter | None
     scale: float  # the denominator of a single word's probability
     prior: float
+    complete: bool  # whether the frequent words are all that there are
 
-    def read(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """For each token: its count (0 if it isn't a frequent word), and log10 of its probability alone and after its predecessor.
+    def read(self, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """For each token: its count (0 if it isn't a frequent word), log10 of its probability alone, its part of the score, and whether its pair is still to be looked up.
 
-        For others, both leave out the probability of the word alone.
+        The score of a token after another is a fraction. Its numerator belongs
+        to the pair, its denominator to the earlier word. Each text has the same
+        tokens as earlier and as later ones, so the part holds the token's own
+        denominator. What has to be looked up is left out of all.
         """
         signed = np.concatenate([[END], tokens]).view(np.int64)
         at = np.minimum(np.searchsorted(self.keys, signed), len(self.keys) - 1)
-        known = self.keys[at] == signed
-        count, followed = np.where(known, self.counts[at], 0)[1:], np.where(known, self.followed[at], 0.0)[:-1]
-        alone = np.where(count > 0, (count + 0.5) / self.scale, 1.0)
-        together, asked = np.zeros(len(tokens)), np.flatnonzero((count >= LEAST_PAIRS) & (followed > 0))
-        together[asked] = np.minimum(self.pairs.counts(pair_hashes(tokens)[asked]), followed[asked])
-        return count, np.log10(alone), np.log10((together + self.prior * alone) / (followed + self.prior))
+        found = self.keys[at] == signed
+        counts, followed = np.where(found, self.counts[at], 0), np.where(found, self.followed[at], 0.0)
+        count, sure = counts[1:], (counts > 0) | self.complete
+        alone = np.where(sure[1:], (count + 0.5) / self.scale, 1.0)
+        part = np.where(sure[1:], -np.log10(followed[1:] + self.prior), 0.0)
+        known = sure[1:] & sure[:-1] & (self.pairs is not None)
+        if self.pairs is not None:
+            together, asked = np.zeros(len(tokens)), np.flatnonzero((count > 0) & (counts[:-1] > 0))
+            together[asked] = np.minimum(self.pairs.counts(pair_hashes(tokens)[asked]), followed[asked])
+            part[known] += np.log10(together[known] + self.prior * alone[known])
+        return count, np.log10(alone), part, ~known
+
+
+def grouped(*keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The place of one row for each combination of keys, and how many rows have it."""
+    order = np.lexsort(keys)
+    new = np.zeros(len(order), bool)
+    new[:1] = True
+    for k in keys:
+        new[1:] |= k[order][1:] != k[order][:-1]
+    first = np.flatnonzero(new)
+    return order[first], np.diff(np.append(first, len(order)))
 
 
 def score_texts(docs: DataFrame, training: DataFrame, prior: float = PRIOR) -> DataFrame:
@@ -188,42 +212,51 @@ def score_texts(docs: DataFrame, training: DataFrame, prior: float = PRIOR) -> D
     added for each word and for an unknown one, and score that of the model.
     Repeated rows are scored each.
     """
-    ngrams = staged(count_ngrams(training).where((F.col("size") == 1) | (F.col("n") >= LEAST_PAIRS)), "ngrams")
-    words = ngrams.where("size = 1").select("key", "n")
+    ngrams = staged(count_ngrams(training), "ngrams")
+    pairs = ngrams.where("size = 2").select("key", "n")
+    words = staged(with_followed(ngrams.where("size = 1"), pairs), "words")
     total, kinds = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
     scale = total + 0.5 * (kinds + 1)
-    stored, pairs = build_filter(ngrams.where("size = 2").select("key", "n"))
-    frequent = frequent_words(words, pairs)
+    frequent = frequent_words(words)
     columns = [frequent.column(c).to_numpy() if len(frequent) else np.zeros(1) for c in ("key", "n", "followed")]
-    tables = docs.sparkSession.sparkContext.broadcast(Tables(*columns, stored, scale, prior))
+    stored, complete = build_filter(pairs), len(frequent) == kinds
+    tables = docs.sparkSession.sparkContext.broadcast(Tables(*columns, stored, scale, prior, complete))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text, and one for each of its words that is not frequent."""
+        """A row for each text, one for each of its words that is not frequent, and one for each pair to look up."""
         row, known = TaskContext.get().partitionId() << 40, tables.value
         for batch in batches:
             for first, after, texts in slices(batch.column(1)):
                 tokens, sizes = token_hashes(texts)
-                count, alone, after_last = known.read(tokens)
+                count, alone, part, open_pairs = known.read(tokens)
                 text, n = np.repeat(np.arange(len(sizes)), sizes), len(sizes)
-                sums = [np.bincount(text, w, minlength=n) for w in (count > 0, alone, after_last)]
-                rows = pa.array(np.arange(row, row + n))
-                yield pa.RecordBatch.from_arrays(
-                    [rows, batch.column(0)[first:after], pa.array(sizes), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]), pa.nulls(n, pa.int64())], names)
-                rare = np.flatnonzero(count == 0)
-                order = np.lexsort((tokens[rare], text[rare]))
-                key, of = tokens[rare][order], text[rare][order]
-                new = np.flatnonzero(np.concatenate([[True], (key[1:] != key[:-1]) | (of[1:] != of[:-1])])) if len(key) else np.zeros(0, np.int64)
-                nothing = pa.nulls(len(new), pa.float64())
+                sums = [np.bincount(text, w, minlength=n) for w in (count > 0, alone, part)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(row + of[new]), pa.nulls(len(new), pa.int64()), pa.array(np.diff(np.append(new, len(key)))), pa.nulls(len(new), pa.int64()), nothing, nothing, pa.array(key[new].view(np.int64))], names)
+                    [pa.array(np.arange(row, row + n)), batch.column(0)[first:after], pa.array(sizes), pa.array(sums[0].astype(np.int64)), pa.array(sums[1]), pa.array(sums[2]),
+                     pa.nulls(n, pa.int64()), pa.nulls(n, pa.int64())], names)
+                both = pair_hashes(tokens)
+                for left, pair in ((np.flatnonzero((count == 0) & (not known.complete)), None), (np.flatnonzero(open_pairs), both)):
+                    one, times = grouped(tokens[left] if pair is None else pair[left], text[left])
+                    one, nothing = left[one], [pa.nulls(len(one), kind) for kind in (pa.int64(), pa.float64())]
+                    yield pa.RecordBatch.from_arrays(
+                        [pa.array(row + text[one]), nothing[0], pa.array(times), nothing[0], nothing[1], nothing[1], pa.array(tokens[one].view(np.int64)),
+                         nothing[0] if pair is None else pa.array(pair[one].view(np.int64))], names)
                 row += n
 
-    names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "key"]
+    names = ["row", "doc_id", "n_tokens", "n_known", "base_score", "score", "key", "pair"]
     read = staged(docs.select("doc_id", "text").mapInArrow(
-        run, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, key long"), "scores")
-    chance = F.log10((F.coalesce("n", F.lit(0)) + 0.5) / F.lit(scale))
-    rare = (read.where("key is not null").select("row", "key", "n_tokens").join(words, "key", "left")
-            .groupBy("row").agg(F.sum(F.col("n_tokens") * chance).alias("_rare"), F.sum(F.when(F.col("n") > 0, F.col("n_tokens")).otherwise(0)).alias("_seen")))
-    plus = lambda c, more: (F.col(c) + F.coalesce(more, F.lit(0))).alias(c)
-    return read.where("key is null").join(rare, "row", "left").select(
-        "doc_id", "n_tokens", plus("n_known", "_seen"), F.lit(total).cast("long").alias("train_tokens"), plus("base_score", "_rare"), plus("score", "_rare"))
+        run, "row long, doc_id long, n_tokens long, n_known long, base_score double, score double, key long, pair long"), "scores")
+    if complete and stored is not None:  # nothing is left to look up
+        return read.where("key is null").select("doc_id", "n_tokens", "n_known", F.lit(total).cast("long").alias("train_tokens"), "base_score", "score")
+    chance = (F.coalesce("n", F.lit(0)) + 0.5) / F.lit(scale)
+    rare = (read.where("key is not null and pair is null").select("row", "key", "n_tokens").join(words, "key", "left").select(
+        "row", F.when(F.col("n") > 0, F.col("n_tokens")).otherwise(0).alias("seen"), (F.col("n_tokens") * F.log10(chance)).alias("base"),
+        (-F.col("n_tokens") * F.log10(F.coalesce("followed", F.lit(0.0)) + prior)).alias("part")))
+    together = F.coalesce("together", F.lit(0.0))
+    joined = (read.where("pair is not null").select("row", "key", "pair", "n_tokens")
+              .join(pairs.select(F.col("key").alias("pair"), rounded("n").alias("together")), "pair", "left").join(words, "key", "left")
+              .select("row", F.lit(0).cast("long").alias("seen"), F.lit(0.0).alias("base"), (F.col("n_tokens") * F.log10(together + F.lit(prior) * chance)).alias("part")))
+    more = rare.union(joined).groupBy("row").agg(*(F.sum(c).alias(c) for c in ("seen", "base", "part")))
+    plus = lambda c, d: (F.col(c) + F.coalesce(d, F.lit(0))).alias(c)
+    return read.where("key is null").join(more, "row", "left").select(
+        "doc_id", "n_tokens", plus("n_known", "seen"), F.lit(total).cast("long").alias("train_tokens"), plus("base_score", "base"), plus("score", "part"))
