@@ -49,11 +49,11 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_by_weight(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out documents until each source has its share of all words; weights are 1, 2, 3 in turn.
 
-    The last document that a source's share reaches is cut there. Texts without words go.
+    Documents stay whole, so a source can miss its share by half a document. Texts without words go.
     """
     use_utc(spark)
     mixed = mixing.mix_sources(docs, mixing.cycled_weights(docs, [1.0, 2.0, 3.0]), word_count("text"))
-    return mixing.repeat_documents(mixed).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    return mixing.repeat_documents(mixing.whole_documents(mixed)).withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -62,6 +62,13 @@ def test_mix_reaches_targets_and_repeats_alike(docs):
     assert mixed.agg(F.sum(word_count("text"))).first()[0] == sum(r.taken for r in rows)
 
 
+def test_mixed_documents_stay_whole(docs):
+    rows = docs.select("doc_id", "text", "source", F.lit(0).alias("n_chars"))
+    given = {r.doc_id: r.text for r in rows.collect()}
+    mixed = corpus_pipeline.mix_by_weight(docs.sparkSession, rows, "").collect()
+    assert mixed and all(r.text == given[r.doc_id] for r in mixed)
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.dictionaries(st.integers(1, 50), st.integers(1, 40), max_size=12))
 def test_best_fit_equals_packing_one_by_one(counts):

@@ -82,6 +82,12 @@ def mix_sources(docs: DataFrame, weights: DataFrame, size: Column, max_epochs: f
             .withColumnRenamed("_size", "size").drop("_source", "_order", "_bucket", "_sooner", "_before", "_left"))
 
 
+def whole_documents(mixed: DataFrame) -> DataFrame:
+    """Take the document that is cut at its source's target whole if at least half of it is taken, else not at all."""
+    part = F.when(2 * F.col("part") >= F.col("size"), F.col("size")).otherwise(F.lit(0).cast("long"))
+    return mixed.withColumn("part", part).withColumn("taken", F.col("passes") * F.col("size") + F.col("part"))
+
+
 def first_words(text: Column, n: Column) -> Column:
     """The text up to its n-th word and the space after it (n is 1 at least)."""
     gap = r"[\x20\x09-\x0D]+"
