@@ -219,6 +219,11 @@ def test_similar_documents(docs, monkeypatch):
         assert {r.doc_id: (r.n_shingles, r.component_id) for r in similar.link_similar(docs).collect()} == want
 
 
+def test_similar_documents_in_repeated_rows(docs):
+    once = similar.link_similar(docs).collect()
+    assert sorted(similar.link_similar(docs.union(docs)).collect()) == sorted(once * 2)
+
+
 def test_large_groups_without_links(spark, monkeypatch):
     """Documents that share a passage or a template and are mostly not similar, in blocks that stay small."""
     rng = np.random.default_rng(7)

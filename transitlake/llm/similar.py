@@ -131,7 +131,7 @@ def _candidates(docs: DataFrame, chosen: DataFrame, width: int, levels, percent:
                  pa.array((100 + percent) * place - (100 - percent) * size)], ["doc_id", "size", "element", "slack"])
 
     first = _sets(docs, width, levels, lambda s: s[: prefix_length(len(s), percent)] if len(s) else s)
-    first = first.join(chosen, "doc_id", "left_semi")
+    first = first.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])  # repeated rows would cancel out below
     rows = staged(first.mapInArrow(run, "doc_id long, size long, element long, slack long"), "first")
     own = F.floor(F.log("size") / (1.0001 * math.log(100 / percent))).cast("int")  # a little wider, for rounding
     rows = rows.select("doc_id", "element", "slack", F.explode(F.array(own, own + 1)).alias("class"))
