@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import itertools
+from collections.abc import Iterable, Iterator
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -51,3 +55,28 @@ def numbered(rows: DataFrame, by: str, part: str, order: list[str], into: str) -
     own = F.row_number().over(Window.partitionBy(by, part).orderBy(*order)) - 1
     return (rows.withColumn("_own", own).join(before, [by, part])
             .withColumn(into, F.col("_own") + F.col("_before")).drop("_own", "_before"))
+
+
+def look_up(rows: DataFrame, table: DataFrame, on: str, used: str, spread: str, often: int = 10_000) -> DataFrame:
+    """Add the other columns of ``table``, which has one row for each key ``on``; null where there is none.
+
+    ``used`` says how many rows have a key. Keys of more than ``often`` rows
+    are sent to every worker, so a very common one doesn't end up in one task;
+    there is at most one of them for so many rows. ``spread`` is a column by
+    which rows without another match are dealt out.
+    """
+    values = [c for c in table.columns if c not in (on, used)]
+    common = F.broadcast(table.where(F.col(used) > often).select(on, F.struct(*values).alias("_common")))
+    others = table.where(F.col(used) <= often).select(F.col(on).alias("_key"), F.struct(*values).alias("_other"))
+    open_key = F.when(F.col("_common").isNull() & F.col(on).isNotNull(), F.col(on)).otherwise(
+        F.concat(F.lit("-").cast("binary"), F.col(spread).cast("string").cast("binary")))
+    found = rows.join(common, on, "left").withColumn("_key", open_key).join(others, "_key", "left")
+    value = F.coalesce("_common", "_other")
+    return found.select(*rows.columns, *[value[c].alias(c) for c in values])
+
+
+def record_batches(rows: Iterable[tuple], schema: pa.Schema, size: int = 8192) -> Iterator[pa.RecordBatch]:
+    """Rows of Python values as Arrow batches of at most ``size`` rows."""
+    rows = iter(rows)
+    while some := list(itertools.islice(rows, size)):
+        yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*some), schema)], schema=schema)

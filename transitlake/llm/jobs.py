@@ -12,7 +12,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.llm import language, mixing, neighbours, packing, quality, reputation, scoring, secrets, sharding, similar, tokens
+from transitlake.llm import alignment, extraction, language, mixing, neighbours, packing, quality, reputation, scoring, secrets, sharding, similar, tokens
 from transitlake.llm.frames import read_table, staged, word_count
 
 URL_RULES = [
@@ -117,3 +117,18 @@ def score_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def link_similar_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents whose word triples overlap by at least 90%, directly or through others."""
     return similar.link_similar(read_table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def align_documents(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How the tokens of a byte-level and of a sentencepiece tokenizer line up in each document.
+
+    ``tokenizer_dir`` has byte_bpe_50k.json and piece_bpe_32k.model; it defaults to the folder TOKENIZER_DIR.
+    """
+    folder = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"])
+    docs = read_table(spark, tables_dir, "documents")
+    return alignment.align_texts(docs, (folder / "byte_bpe_50k.json").read_text(encoding="utf-8"), (folder / "piece_bpe_32k.model").read_bytes())
+
+
+def extract_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of each stored page."""
+    return extraction.extract_text(read_table(spark, tables_dir, "pages"))
