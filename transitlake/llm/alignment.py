@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import functools
 import hashlib
+import itertools
 import re
 from collections.abc import Iterator
 
@@ -30,7 +31,9 @@ from transitlake.llm.frames import look_up, staged
 from transitlake.llm.words import slices
 
 #: Words that a task remembers; beyond that it starts anew.
-REMEMBERED = 400_000
+REMEMBERED = 200_000
+#: So many words are learned at once, and texts are handled in slices of about so many bytes, to bound memory.
+LEARNED, SLICE_BYTES = 20_000, 1 << 20
 #: Counts of id pairs go to the workers in blocks of about this many pairs (17 bytes each).
 BLOCK_PAIRS = 4_000_000
 #: What is known of a text before the counts of all links are.
@@ -58,13 +61,18 @@ class WordAligner:
         self.first = Tokenizer.from_str(definition)
         self.first.encode_special_tokens = True  # their strings in a text are ordinary text
         self.second = SentencePieceProcessor(model_proto=model)
-        byte_of = byte_values()
-        vocabulary = self.first.get_vocab()
-        self.first_bytes = {i: bytes(map(byte_of.get, token)) for token, i in vocabulary.items() if all(c in byte_of for c in token)}
-        self.second_bytes = [bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
-                             for i, piece in enumerate(map(self.second.id_to_piece, range(self.second.vocab_size())))]
-        self.n_second = len(self.second_bytes)
-        self.link_type = np.dtype("<u4" if (max(vocabulary.values()) + 1) * self.n_second <= 1 << 32 else "<u8")
+        byte_of, vocabulary = byte_values(), self.first.get_vocab()
+        first_bytes = [b""] * (max(vocabulary.values()) + 1)
+        for token, i in vocabulary.items():
+            first_bytes[i] = bytes(byte_of[c] for c in token if c in byte_of)
+        second_bytes = [bytes([int(piece[3:5], 16)]) if self.second.is_byte(i) else piece.replace("▁", " ").encode()
+                        for i, piece in enumerate(map(self.second.id_to_piece, range(self.second.vocab_size())))]
+        self.spelled = [np.array(b, object) for b in (first_bytes, second_bytes)]
+        self.lengths = [np.array([len(x) for x in b]) for b in (first_bytes, second_bytes)]
+        #: Each id as text, with what may follow it in the list of groups.
+        self.written = {end: np.array([f"{i}{end}" for i in range(max(map(len, self.spelled)))], object) for end in ",|;\n"}
+        self.n_second = len(second_bytes)
+        self.link_type = np.dtype("<u4" if len(first_bytes) * self.n_second <= 1 << 32 else "<u8")
         self.forget()
 
     def forget(self) -> None:
@@ -75,28 +83,39 @@ class WordAligner:
         self.odd: set[str] = set()  # words that the tokens don't spell
 
     def _learn(self, words: list[str]) -> None:
+        """Align new words, all in one go: they are laid end to end, where tokens of both kinds end together too."""
         spaced = [" " + word for word in words]
-        firsts, seconds = self.first.encode_batch(spaced, add_special_tokens=False), self.second.encode(words, num_threads=1)
-        for word, text, a, b in zip(words, spaced, firsts, seconds):
-            a = a.ids
-            one, two, data = [self.first_bytes.get(i, b"") for i in a], [self.second_bytes[i] for i in b], text.encode()
-            if b"".join(one) != data or b"".join(two) != data:
-                self.odd.add(word)
-                one, two, a, b = [], [], [], []
-            groups, links = [], []
-            i = j = from_i = from_j = end_i = end_j = 0
-            while i < len(a) or j < len(b):
-                if end_i <= end_j:
-                    end_i, i = end_i + len(one[i]), i + 1
-                else:
-                    end_j, j = end_j + len(two[j]), j + 1
-                if end_i == end_j:
-                    groups.append(f"{','.join(map(str, a[from_i:i]))}|{','.join(map(str, b[from_j:j]))}")
-                    links.append(a[i - 1] * self.n_second + b[j - 1])
-                    from_i, from_j = i, j
-            self.groups[word] = ";".join(groups)
-            self.links[word] = np.array(links, self.link_type).tobytes()
-            self.sizes[word] = (len(a) << 32) + len(b)
+        ids = [[e.ids for e in self.first.encode_batch(spaced, add_special_tokens=False)], self.second.encode(words, num_threads=1)]
+        counts = [np.fromiter(map(len, tokens), np.int64, len(words)) for tokens in ids]
+        a, b = (np.fromiter(itertools.chain.from_iterable(tokens), np.int64, n.sum()) for tokens, n in zip(ids, counts))
+        ends = [np.cumsum(length[x]) for length, x in zip(self.lengths, (a, b))]
+        odd = set()
+        for spelled, x, n, end in zip(self.spelled, (a, b), counts, ends):
+            body, cuts = b"".join(spelled[x]), np.concatenate([[0], end])[np.concatenate([[0], np.cumsum(n)])].tolist()
+            odd.update(word for word, text, i, j in zip(words, spaced, cuts, cuts[1:]) if body[i:j] != text.encode())
+        if odd:
+            self.odd |= odd
+            for table, nothing in ((self.groups, ""), (self.links, b""), (self.sizes, 0)):
+                table.update(dict.fromkeys(odd, nothing))
+            words = [word for word in words if word not in odd]
+            if words:
+                self._learn(words)
+            return
+        _, last_a, last_b = np.intersect1d(*ends, assume_unique=True, return_indices=True)  # of each group
+        after_a, after_b = last_a + 1, last_b + 1
+        n_a, n_b = np.diff(after_a, prepend=0), np.diff(after_b, prepend=0)
+        text = np.empty(len(a) + len(b), object)
+        text[np.arange(len(a)) + np.repeat(after_b - n_b, n_a)] = self.written[","][a]
+        text[np.arange(len(b)) + np.repeat(after_a, n_b)] = self.written[","][b]
+        text[last_a + after_b - n_b] = self.written["|"][a[last_a]]
+        text[last_b + after_a] = self.written[";"][b[last_b]]
+        final = np.cumsum(counts[1]) - 1  # the last token of each word
+        text[final + np.cumsum(counts[0])] = self.written["\n"][b[final]]
+        links = (a[last_a] * self.n_second + b[last_b]).astype(self.link_type).tobytes()
+        cuts = (np.concatenate([[0], np.searchsorted(last_b, final, "right")]) * self.link_type.itemsize).tolist()
+        self.groups.update(zip(words, "".join(text).split("\n")))
+        self.links.update((word, links[i:j]) for word, i, j in zip(words, cuts, cuts[1:]))
+        self.sizes.update(zip(words, ((counts[0] << 32) + counts[1]).tolist()))
 
     def align(self, texts: list[str]) -> list[tuple[int, int, bytes, str]]:
         """For each text: tokens of both kinds, its links (ids as first * n_second + second) and its groups as text.
@@ -112,7 +131,9 @@ class WordAligner:
         if len(self.groups) + len(new) > REMEMBERED:
             self.forget()
             new = wanted
-        self._learn(list(new))
+        words = iter(new)
+        while some := list(itertools.islice(words, LEARNED)):
+            self._learn(some)
         out = []
         for text, words in zip(texts, split):
             if not text or (self.odd and not self.odd.isdisjoint(words)):
@@ -123,6 +144,12 @@ class WordAligner:
         return out
 
 
+@functools.lru_cache(1)
+def load(definition: str, model: bytes) -> WordAligner:
+    """The aligner, which a worker keeps for its next tasks."""
+    return WordAligner(definition, model)
+
+
 def _summed(links: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     """Distinct links and their total counts."""
     order = np.argsort(link := np.concatenate(links), kind="stable")
@@ -137,7 +164,7 @@ def _align_distinct(texts: DataFrame, definition: str, model: bytes) -> DataFram
     names = ["text_key", "copies", "n_a", "n_b", "links", "groups_sha256", "pair", "n"]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, links, counts = WordAligner(*shared.value), [], []
+        aligner, links, counts = load(*shared.value), [], []
 
         def pairs() -> pa.RecordBatch:
             pair, n = _summed(links, counts)
@@ -146,7 +173,7 @@ def _align_distinct(texts: DataFrame, definition: str, model: bytes) -> DataFram
 
         types = [pa.binary(), pa.int64(), pa.int64(), pa.int64(), pa.binary(), pa.string()]
         for batch in batches:
-            for first, after, part in slices(batch.column(0)):
+            for first, after, part in slices(batch.column(0), SLICE_BYTES):
                 n_a, n_b, linked, groups = zip(*aligner.align(part.to_pylist()))
                 hashes = [hashlib.sha256(g.encode()).hexdigest() if a else "" for a, g in zip(n_a, groups)]
                 copies = batch.column(2)[first:after]
@@ -162,6 +189,7 @@ def _align_distinct(texts: DataFrame, definition: str, model: bytes) -> DataFram
                     yield pairs()
         if links:
             yield pairs()
+        aligner.forget()  # workers outlive their tasks, and later jobs need the memory
 
     return texts.select("text", "text_key", "copies").mapInArrow(
         run, "text_key binary, copies long, n_a long, n_b long, links binary, groups_sha256 string, pair long, n long")
