@@ -7,7 +7,7 @@ import math
 
 import duckdb
 
-TABLES = ("poll_log", "feed_snapshots", "zone_files", "manifest_events", "vehicle_records")
+TABLES = ("poll_log", "feed_snapshots", "zone_files", "manifest_events", "vehicle_records", "stops")
 
 
 def duckdb_connection(tables_dir: str):

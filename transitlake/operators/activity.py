@@ -122,15 +122,12 @@ def sampled_line_counts(records: DataFrame, fraction: float = 0.1, seed: str = "
     )
 
 
-def hourly_dimension_counts(records: DataFrame) -> DataFrame:
-    """Per hour, for each valid line and each mode: observations and distinct journeys.
+def dimension_rows(records: DataFrame, keep=()) -> DataFrame:
+    """One row for each valid line and each mode of a record: ``kind`` (line or mode) and ``dimension``.
 
-    Each record yields one ``line`` row (when its line is valid) and one
-    ``mode`` row per mode (UNKNOWN for a NULL element or an empty or missing
-    list) from a single ``explode``, so one aggregation serves both views.
+    A NULL mode, or an empty or missing list, gives UNKNOWN. Both kinds come from a single ``explode``.
     """
-    line = F.col("line")
-    modes = F.col("modes")
+    line, modes = F.col("line"), F.col("modes")
     mode_items = F.when(F.coalesce(F.size(modes), F.lit(0)) > 0, modes).otherwise(F.array(F.lit(None).cast("string")))
     dims = F.concat(
         F.when(is_valid_line(line), F.array(F.struct(F.lit("line").alias("kind"), line.alias("dimension"))))
@@ -138,8 +135,12 @@ def hourly_dimension_counts(records: DataFrame) -> DataFrame:
         F.transform(mode_items, lambda m: F.struct(F.lit("mode").alias("kind"),
                                                    F.coalesce(m, F.lit(UNKNOWN_MODE)).alias("dimension"))),
     )
-    rows = records.select(*HOUR, "journey", F.explode(dims).alias("d")).select(*HOUR, "journey", "d.kind", "d.dimension")
-    return rows.groupBy("kind", *HOUR, "dimension").agg(
+    return records.select(*HOUR, *keep, F.explode(dims).alias("d")).select(*HOUR, *keep, "d.kind", "d.dimension")
+
+
+def hourly_dimension_counts(records: DataFrame) -> DataFrame:
+    """Per hour, for each valid line and each mode: observations and distinct journeys."""
+    return dimension_rows(records, ("journey",)).groupBy("kind", *HOUR, "dimension").agg(
         F.count(F.lit(1)).alias("events_count"),
         F.count_distinct("journey").alias("distinct_journeys"),
     )

@@ -76,15 +76,16 @@ def all_records(doc: Column, branches=("ET", "VM", "SM")) -> Column:
     return F.concat(*[branch_records(doc, b) for b in branches])
 
 
-def journey_records(snapshots: DataFrame, branches=("ET", "VM", "SM"), keep=()) -> DataFrame:
+def journey_records(snapshots: DataFrame, branches=("ET", "VM", "SM"), keep=(), keep_empty: bool = False) -> DataFrame:
     """One row per journey record of the given branches.
 
     ``snapshots`` needs ``payload``, ``snapshot_id``, ``dt`` and ``hr``; columns
-    named in ``keep`` are carried along (e.g. the copy position).
+    named in ``keep`` are carried along (e.g. the copy position). With
+    ``keep_empty``, a snapshot without records gives one row with a NULL branch.
     """
     exploded = with_document(snapshots, RECORDS_SCHEMA).select(
         "snapshot_id", "dt", "hr", *keep,
-        F.explode(all_records(F.col("doc"), branches)).alias("r"),
+        (F.explode_outer if keep_empty else F.explode)(all_records(F.col("doc"), branches)).alias("r"),
     )
     return exploded.select(
         "snapshot_id", "dt", "hr",

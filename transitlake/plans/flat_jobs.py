@@ -7,9 +7,10 @@ rows (a file read twice) count each time, as the line job always counted them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from transitlake.functions.names import normalized_name
 from transitlake.functions.paths import path_date, path_hour, path_source
 from transitlake.functions.times import iso_instant, seconds_between
 from transitlake.operators import activity, modes, profile
@@ -158,6 +159,18 @@ def incremental_line_hourly_upsert(spark: SparkSession, tables_dir: str, table:
     return stored.select("dt", "hr", "line", "events_count")
 
 
+def destination_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Destination names regardless of case, padding and kind of accents, with each raw spelling and its records.
+
+    Only distinct spellings are normalised.
+    """
+    use_utc(spark)
+    spellings = read_vehicle_records(spark, tables_dir).where("destination_name is not null").groupBy(
+        F.col("destination_name").alias("spelling")).agg(F.count("*").alias("records_count"))
+    named = spellings.withColumn("name", normalized_name("spelling"))
+    return named.select("name", "spelling", "records_count", F.count("*").over(Window.partitionBy("name")).alias("spellings_count"))
+
+
 def stale_vehicle_records(spark: SparkSession, tables_dir: str, staleness_s: float = 3600) -> DataFrame:
     """Records observed more than ``staleness_s`` before the file that carries them was written.
 

@@ -7,6 +7,8 @@ by shuffling payloads. Hours are the UTC hour of ``ingest_ts``.
 
 from __future__ import annotations
 
+from datetime import datetime, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -16,7 +18,9 @@ from transitlake.operators import activity, delay, flatten, profile, validate
 from transitlake.session import new_work_path, use_utc
 from transitlake.sinks.points import FolderStore, to_points, write_points
 from transitlake.sinks.rawzone import LANDED_COLUMNS, land_files
-from transitlake.sinks.tables import materialize, write_partitions
+from transitlake.sinks.records import store_new_records, stored_records
+from transitlake.sinks.tables import materialize, read_hours, replace_hours, write_partitions
+from transitlake.sources.rawzone import hours_between, read_zone_hours
 from transitlake.sources.snapshots import drop_extra_copies, read_snapshots
 
 COPY = ("copy_file", "copy_row")
@@ -192,16 +196,19 @@ def line_mode_hourly_metrics(spark: SparkSession, tables_dir: str, store=None, s
     """
     counts = materialize(activity.hourly_dimension_counts(_records(spark, tables_dir)),
                          new_work_path(spark, "line-mode-counts"))
-    time = hour_start(F.col("dt"), F.col("hr"))
-    result = counts.select(
-        "kind", "dt", "hr", "dimension",
-        F.when(F.col("kind") == "line", F.col("distinct_journeys")).otherwise(F.col("events_count"))
-        .alias("journeys_count"),
-        time.alias("time"),
-    )
-    store = store or FolderStore(new_work_path(spark, "metric-store"))
+    write_points(_line_mode_points(counts, source_tag, feed_tag, top_n), store or FolderStore(new_work_path(spark, "metric-store")))
+    return _line_mode_rows(counts)
+
+
+def _line_mode_rows(counts: DataFrame) -> DataFrame:
+    """Distinct journeys of each line, and observations of each mode."""
+    journeys = F.when(F.col("kind") == "line", F.col("distinct_journeys")).otherwise(F.col("events_count"))
+    return counts.select("kind", "dt", "hr", "dimension", journeys.alias("journeys_count"), hour_start(F.col("dt"), F.col("hr")).alias("time"))
+
+
+def _line_mode_points(counts: DataFrame, source_tag: str, feed_tag: str, top_n: int) -> DataFrame:
     tags = {"source": source_tag, "feed": feed_tag, "dt": F.col("dt"), "hr": F.col("hr")}
-    named = result.where(F.col("dimension") != "")  # a point needs its line or mode
+    named = _line_mode_rows(counts).where(F.col("dimension") != "")  # a point needs its line or mode
     points = to_points(named, "pt_line_hourly",
                        {**tags, "line": F.when(F.col("kind") == "line", F.col("dimension")),
                         "mode": F.when(F.col("kind") == "mode", F.col("dimension"))},
@@ -209,11 +216,48 @@ def line_mode_hourly_metrics(spark: SparkSession, tables_dir: str, store=None, s
     lines = counts.where(F.col("kind") == "line").select(
         "dt", "hr", F.col("dimension").alias("line"), "events_count",
         F.col("distinct_journeys").alias("journeys_count"))
-    top = activity.top_per_hour(lines, "events_count", top_n).withColumn("time", time)
+    top = activity.top_per_hour(lines, "events_count", top_n).withColumn("time", hour_start(F.col("dt"), F.col("hr")))
     top_points = to_points(top, "pt_top_lines_hourly", {**tags, "line": F.col("line")},
                            ["events_count", "journeys_count"])
-    write_points(points.unionByName(top_points), store)
-    return result
+    return points.unionByName(top_points)
+
+
+LINE_MODE_SCHEMA = "kind string, dimension string, journeys_count bigint, time timestamp, dt string, hr string"
+
+
+def backfill_line_mode_metrics(spark: SparkSession, base: str, table: str, since: datetime | None = None,
+                               until: datetime | None = None, store=None, source_tag: str = "all",
+                               feed_tag: str = "all", top_n: int = 10) -> DataFrame:
+    """Recompute the line and mode metrics of a range of hours from the raw zone at ``base``.
+
+    ``since`` (included) and ``until`` (excluded) are UTC hours; without them
+    every hour counts. Only folders in the range are read, and only its hours
+    are replaced in the stored ``table``, also those that have no files any
+    more. The range's points go to the metric store. Returns all stored metrics.
+    """
+    chosen = hours_between(since, until)
+    records = flatten.journey_records(read_zone_hours(use_utc(spark), base, chosen))
+    counts = materialize(activity.hourly_dimension_counts(records).where(F.col("dimension") != ""), new_work_path(spark, "range-counts"))
+    write_points(_line_mode_points(counts, source_tag, feed_tag, top_n), store or FolderStore(new_work_path(spark, "metric-store")))
+    replace_hours(_line_mode_rows(counts), table, LINE_MODE_SCHEMA, chosen)
+    return read_hours(spark, table, LINE_MODE_SCHEMA, "kind").select("kind", "dt", "hr", "dimension", "journeys_count", "time")
+
+
+def refresh_journey_records(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Keep the stored journey records current, one UTC day of deliveries at a time.
+
+    Each snapshot is parsed by the first run that sees it; later deliveries
+    add nothing. A late snapshot adds files to its hour and leaves the stored
+    ones alone. Passing the same ``table`` again handles only what is new.
+    """
+    table = table or new_work_path(spark, "refreshed-records")
+    snaps = _snapshots(spark, tables_dir)
+    day = F.to_date("received_ts")
+    for (start,) in snaps.select(day.alias("day")).distinct().orderBy("day").collect():
+        # A range of times, unlike a date computed from them, lets the scan skip other days.
+        batch = snaps.where((F.col("received_ts") >= F.lit(start)) & (F.col("received_ts") < F.lit(start + timedelta(days=1))))
+        store_new_records(batch.select("snapshot_id"), batch, table)
+    return stored_records(spark, table)
 
 
 def branch_presence(spark: SparkSession, tables_dir: str) -> DataFrame:

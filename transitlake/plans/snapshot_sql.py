@@ -129,6 +129,8 @@ SELECT kind, dt, hr, dimension, journeys_count,
   (strptime(dt || ' ' || hr, '%Y-%m-%d %H') AT TIME ZONE 'UTC') AS time
 FROM points"""
 
+BACKFILL_LINE_MODE_METRICS_SQL = LINE_MODE_HOURLY_METRICS_SQL + " WHERE dimension <> ''"
+
 HOURLY_AVG_DELAY_SQL = "WITH " + _CALLS + """
 SELECT dt, hr, count(*) AS calls_count, avg(delay_s) AS avg_delay_s FROM delays GROUP BY dt, hr"""
 

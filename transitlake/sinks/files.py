@@ -3,9 +3,24 @@
 from __future__ import annotations
 
 import os
+import re
 import shutil
 import uuid
 
+from pyspark.sql import SparkSession
+
+
+def resolve(spark: SparkSession, path: str) -> str:
+    """The path with Spark's default file system, where Spark's own writers put a path without a scheme.
+
+    Call it before paths go to the executors. Paths with a scheme, and all
+    paths of a session whose default is the local disk, stay as they are.
+    """
+    if re.match(r"[A-Za-z][A-Za-z0-9+.-]+:", path):
+        return path
+    default = spark.sparkContext._jsc.hadoopConfiguration().get("fs.defaultFS") or "file:///"
+    return path if default.startswith("file:") else default.rstrip("/") + "/" + path.lstrip("/")
+
 
 def _is_local(path: str) -> bool:
     return "://" not in path or path.startswith("file:")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.lineproto import encode_point, epoch_nanos, epoch_seconds
 from transitlake.session import new_work_path
+from transitlake.sinks.files import resolve
 from transitlake.sinks.tables import materialize
 
 POINT_COLUMNS = ["measurement", "tags", "fields", "float_fields", "time"]
@@ -166,6 +167,8 @@ def write_points(points: DataFrame, store, precision: str = "s", batch_size: int
     """
     spark = points.sparkSession
     write_id = write_id or uuid.uuid4().hex[:12]
+    if isinstance(store, FolderStore):
+        store = FolderStore(resolve(spark, store.path))
     receipts = deliver(encode_points(points, precision), store.poster(write_id, precision), batch_size)
     # Running the delivery as a table write sends every batch exactly once per
     # task attempt and leaves the receipts in the shared folder, not on the driver.

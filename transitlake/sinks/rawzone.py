@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from transitlake.functions.times import hour_keys
-from transitlake.sinks.files import write_file
+from transitlake.sinks.files import resolve, write_file
 
 LANDED_SCHEMA = (
     "snapshot_id bigint, source string, dt string, hr string, stamp string, path string, payload_bytes bigint"
@@ -57,7 +57,7 @@ def land_files(snapshots: DataFrame, base: str) -> DataFrame:
     Copies of a snapshot write the same bytes to the same path, so they need
     no shuffle before landing; callers remove duplicate result rows.
     """
-    located = snapshot_locations(snapshots.where(F.col("payload").isNotNull()), base)
+    located = snapshot_locations(snapshots.where(F.col("payload").isNotNull()), resolve(snapshots.sparkSession, base))
     return located.select(
         "snapshot_id", "source", "dt", "hr", "stamp", "path",
         F.col("payload").cast("binary").alias("payload_bin"),

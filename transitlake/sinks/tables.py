@@ -23,7 +23,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from transitlake.sinks.files import file_exists, remove_tree, write_file
+from transitlake.sinks.files import file_exists, remove_tree, resolve, write_file
 
 Merge = Callable[[DataFrame | None, DataFrame], DataFrame]
 
@@ -53,6 +53,29 @@ def write_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> Non
     )
 
 
+def replace_hours(rows: DataFrame, table: str, schema: str, chosen: Callable[[Column, Column], Column]) -> None:
+    """Make ``rows`` all that the table at ``table`` has for the hours that ``chosen(dt, hr)`` is true for.
+
+    Spark replaces only partitions that it has rows for. A stored hour that has
+    none any more gets one row with nothing but its keys; ``read_hours`` leaves
+    it out. ``rows`` must not be computed from the table itself.
+    """
+    spark = rows.sparkSession
+    stored = read_if_exists(spark, table, schema)
+    if stored is not None:
+        hours = lambda df: {(r.dt, r.hr) for r in df.where(chosen(F.col("dt"), F.col("hr"))).select("dt", "hr").distinct().collect()}
+        emptied = hours(stored) - hours(rows)  # no more than the range has hours
+        if emptied:
+            rows = rows.unionByName(spark.createDataFrame(sorted(emptied), "dt string, hr string"), allowMissingColumns=True)
+    write_partitions(rows, table, ["dt", "hr"])
+
+
+def read_hours(spark: SparkSession, table: str, schema: str, required: str) -> DataFrame:
+    """A table kept with ``replace_hours``, without the rows that mark emptied hours; ``required`` is never null in others."""
+    stored = read_if_exists(spark, table, schema)
+    return (spark.createDataFrame([], schema) if stored is None else stored).where(F.col(required).isNotNull())
+
+
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` and read it back: cuts the lineage and runs the plan once."""
     df.write.mode("overwrite").parquet(path)
@@ -88,6 +111,7 @@ def staged_merge(spark: SparkSession, updates: DataFrame, table: str, partition_
     by this call is removed once the batch is committed; one left by an
     earlier, interrupted run is used and kept.
     """
+    table = resolve(spark, table)
     committed = _committed_marker(table, batch_id)
     if file_exists(committed):
         return

@@ -5,7 +5,7 @@ from __future__ import annotations
 from typing import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-
+from pyspark.sql.streaming import StreamingQuery
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -19,8 +19,11 @@ def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_
 
 
 def drain(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str,
-          output_mode: str = "append", available_now: bool = True) -> None:
-    """Run ``handle_batch`` on every micro-batch; with ``available_now`` stop once caught up."""
+          output_mode: str = "append", available_now: bool = True) -> StreamingQuery:
+    """Run ``handle_batch`` on every micro-batch; with ``available_now`` stop once caught up.
+
+    Otherwise the stream keeps running, with a micro-batch every minute, until the returned query is stopped.
+    """
     writer = (
         stream.writeStream.outputMode(output_mode)
         .foreachBatch(handle_batch)
@@ -30,3 +33,4 @@ def drain(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], che
     query = writer.start()
     if available_now:
         query.awaitTermination()
+    return query

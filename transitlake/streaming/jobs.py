@@ -8,28 +8,28 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
-from transitlake.functions.journeys import is_valid_line
 from transitlake.functions.paths import path_date
 from transitlake.functions.times import hour_keys, iso_instant, seconds_between
-from transitlake.operators import polls, validate, volume
+from transitlake.operators import activity, polls, validate, volume
 from transitlake.operators.flatten import calls_of, estimated_journeys
-from transitlake.operators.modes import UNKNOWN_MODE
 from transitlake.plans.poll_jobs import health_point_rows
 from transitlake.session import new_work_path, use_utc
 from transitlake.sinks.points import FolderStore, write_points
-from transitlake.sinks.files import remove_tree
+from transitlake.sinks.files import remove_tree, resolve
 from transitlake.sinks.rawzone import LANDED_COLUMNS, land_files
-from transitlake.sinks.tables import add_by_key, keep_first_by_key, materialize, replace_by_key, staged_merge
+from transitlake.sinks.records import handled_keys, store_new_records
+from transitlake.sinks.tables import add_by_key, keep_first_by_key, materialize, read_if_exists, replace_by_key, staged_merge, write_partitions
 from transitlake.sources.flat import flat_records
 from transitlake.sources.manifest import parse_messages
-from transitlake.sources.snapshots import CALLS_SCHEMA, with_document
+from transitlake.sources.snapshots import CALLS_SCHEMA, read_snapshots, with_document
 from transitlake.streaming.common import drain, stream_table
 
 
 def _locations(spark: SparkSession, name: str, checkpoint: str | None, table: str | None) -> tuple[str, str]:
     use_utc(spark)
-    return checkpoint or new_work_path(spark, f"checkpoint-{name}"), table or new_work_path(spark, name)
+    return checkpoint or new_work_path(spark, f"checkpoint-{name}"), resolve(spark, table or new_work_path(spark, name))
 
 
 def stream_snapshot_landing(spark: SparkSession, tables_dir: str, base: str | None = None,
@@ -80,7 +80,7 @@ def stream_hourly_volume(spark: SparkSession, tables_dir: str, checkpoint: str |
         incoming = f"{table}.incoming/batch_id={batch_id}"
         counts = materialize(volume.hourly_volume(batch).select("source", "hr", "files_count", "total_bytes", "dt"),
                              incoming)
-        staged_merge(spark, counts, table, ["dt"], merge, batch_id)
+        staged_merge(spark, counts, table, ["dt", "hr"], merge, batch_id)
         remove_tree(incoming)
 
     drain(files, handle, checkpoint)
@@ -99,16 +99,7 @@ def stream_hourly_activity(spark: SparkSession, tables_dir: str, checkpoint: str
     checkpoint, table = _locations(spark, "hourly-activity", checkpoint, table)
     records = flat_records(stream_table(spark, tables_dir, "vehicle_records", max_files_per_trigger))
     records = records.where(F.col("dt").isNotNull() & F.col("hr").isNotNull())
-    line = F.col("line")
-    modes = F.col("modes")
-    mode_items = F.when(F.coalesce(F.size(modes), F.lit(0)) > 0, modes).otherwise(F.array(F.lit(None).cast("string")))
-    dims = F.concat(
-        F.when(is_valid_line(line), F.array(F.struct(F.lit("line").alias("kind"), line.alias("dimension"))))
-        .otherwise(F.array().cast("array<struct<kind:string,dimension:string>>")),
-        F.transform(mode_items, lambda m: F.struct(F.lit("mode").alias("kind"),
-                                                   F.coalesce(m, F.lit(UNKNOWN_MODE)).alias("dimension"))),
-    )
-    rows = records.select("dt", "hr", F.explode(dims).alias("d")).select("dt", "hr", "d.kind", "d.dimension")
+    rows = activity.dimension_rows(records)
     merge = add_by_key(["kind", "dt", "hr", "dimension"], ["events_count"])
     schema = "kind string, hr string, dimension string, events_count bigint, dt string"
 
@@ -119,7 +110,7 @@ def stream_hourly_activity(spark: SparkSession, tables_dir: str, checkpoint: str
             .select("kind", "hr", "dimension", "events_count", "dt"),
             incoming,
         )
-        staged_merge(spark, counts, table, ["dt"], merge, batch_id)
+        staged_merge(spark, counts, table, ["dt", "hr"], merge, batch_id)
         remove_tree(incoming)
 
     drain(rows, handle, checkpoint)
@@ -210,6 +201,54 @@ def manifest_stream_upsert(spark: SparkSession, tables_dir: str, checkpoint: str
         "hdfs_path", "source", "feed", "ingest_time_utc", "payload_bytes", "url", "partition", "offset", "copies")
 
 
+def _follow_manifest(spark: SparkSession, tables_dir: str, table: str, checkpoint: str, max_files_per_trigger: int | None,
+                     events: DataFrame | None, snapshots: DataFrame | None, available_now: bool) -> StreamingQuery:
+    if events is None:
+        events = stream_table(spark, tables_dir, "manifest_events", max_files_per_trigger)
+    if snapshots is None:
+        snapshots = read_snapshots(spark, tables_dir)
+    stored = snapshots.where(F.col("payload").isNotNull())
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        store_new_records(batch.select("hdfs_path"), stored, table)
+
+    return drain(parse_messages(events), handle, checkpoint, available_now=available_now)
+
+
+def start_manifest_ingest(spark: SparkSession, tables_dir: str, table: str, checkpoint: str, max_files_per_trigger: int | None = None,
+                          events: DataFrame | None = None, snapshots: DataFrame | None = None) -> StreamingQuery:
+    """Keep loading the snapshots that the manifest topic announces until the returned query is stopped.
+
+    Takes the same inputs as ``stream_manifest_ingest``. ``announced_files``
+    and ``sinks.records.stored_records`` read what is loaded so far.
+    """
+    use_utc(spark)
+    return _follow_manifest(spark, tables_dir, resolve(spark, table), checkpoint, max_files_per_trigger, events, snapshots, False)
+
+
+def announced_files(spark: SparkSession, table: str) -> DataFrame:
+    """Each announced file with its status, loaded or missing, and its number of journey records."""
+    status = F.when(F.col("found"), F.lit("loaded")).otherwise(F.lit("missing"))
+    return handled_keys(spark, table, "hdfs_path string").select("hdfs_path", status.alias("status"), "records_count")
+
+
+def stream_manifest_ingest(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
+                           table: str | None = None, max_files_per_trigger: int | None = None,
+                           events: DataFrame | None = None, snapshots: DataFrame | None = None) -> DataFrame:
+    """Load the journey records of each snapshot file that the manifest topic announces, once.
+
+    Messages decide which snapshots are read: those at paths that no earlier
+    micro-batch has loaded. A path with nothing stored is reported as missing,
+    and tried again if it is announced again. Messages come from files of
+    ``manifest_events`` or from ``events`` (e.g. a live topic), snapshots from
+    ``feed_snapshots`` or from ``snapshots`` (e.g. ``sources.rawzone.read_raw_snapshots``).
+    Returns the status of all announced files once the topic is drained.
+    """
+    checkpoint, table = _locations(spark, "announced-records", checkpoint, table)
+    _follow_manifest(spark, tables_dir, table, checkpoint, max_files_per_trigger, events, snapshots, True)
+    return announced_files(spark, table)
+
+
 HEALTH_TABLE_SCHEMA = (
     "poll_id bigint, time timestamp, source string, feed string, payload_bytes bigint, fetch_ms bigint, "
     "hdfs_ms bigint, total_ms bigint, kafka_partition int, kafka_offset bigint, success int, dt string"
@@ -238,7 +277,12 @@ def stream_poll_health(spark: SparkSession, tables_dir: str, store=None, checkpo
 def stream_validate_payloads(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
                              table: str | None = None, quarantine: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Validate snapshots as they arrive; decisions go to a table, rejected payloads to quarantine."""
+    """Validate snapshots as they arrive; decisions go to a table, rejected payloads to quarantine.
+
+    The quarantine is partitioned by reason and micro-batch, so a batch writes
+    no more than its own rejected payloads. Copies of a snapshot decided before
+    are not stored again.
+    """
     checkpoint, table = _locations(spark, "payload-decisions", checkpoint, table)
     quarantine = quarantine or new_work_path(spark, "quarantine")
     snaps = stream_table(spark, tables_dir, "feed_snapshots", max_files_per_trigger)
@@ -249,9 +293,13 @@ def stream_validate_payloads(spark: SparkSession, tables_dir: str, checkpoint: s
         incoming = f"{table}.incoming/batch_id={batch_id}"
         decided = materialize(batch.select("snapshot_id", "hdfs_path", "reason", "dt", "payload"), incoming)
         decisions = decided.select("snapshot_id", "hdfs_path", F.col("reason").isNull().alias("valid"), "reason", "dt")
+        rejected = decided.where(F.col("reason").isNotNull()).dropDuplicates(["snapshot_id"])
+        before = read_if_exists(spark, table, schema)
+        if before is not None:
+            rejected = rejected.join(before.select("snapshot_id"), "snapshot_id", "left_anti")
+        # Before the decisions: a repeated batch then finds either none of its own, or all payloads in place.
+        write_partitions(rejected.select("snapshot_id", "hdfs_path", "payload", "reason", F.lit(batch_id).alias("batch")), quarantine, ["reason", "batch"])
         staged_merge(spark, decisions, table, ["dt"], replace_by_key(["snapshot_id"]), batch_id)
-        rejected = decided.where(F.col("reason").isNotNull()).select("snapshot_id", "hdfs_path", "payload", "reason")
-        staged_merge(spark, rejected, quarantine, ["reason"], replace_by_key(["snapshot_id"]), batch_id)
         remove_tree(incoming)
 
     drain(snaps, handle, checkpoint)
