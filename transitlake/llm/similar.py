@@ -16,7 +16,8 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+import zstandard
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from transitlake.llm.components import connected_components
@@ -25,7 +26,7 @@ from transitlake.llm.trie import SimilarityTree
 from transitlake.llm.words import chain, find_words, mix, slices
 
 #: Shingles are counted together in this many cells, stored in so many chunks.
-CELLS, CHUNKS = 1 << 22, 64
+CELLS, CHUNKS = 1 << 24, 64
 #: A group of candidates with more set elements than this is split into blocks that are joined apart.
 BLOCK_ELEMENTS = 1_000_000
 #: So many members of a split group are part of every block, to connect what is similar across blocks.
@@ -56,6 +57,11 @@ def prefix_length(size: int, percent: int) -> int:
     return size - -(-percent * size // 100) + 1
 
 
+def more_shared(size: int, percent: int) -> int:
+    """So many more first elements are compared, and similar sets share as many more of them."""
+    return (100 - percent) * size // 200
+
+
 def _digests(docs: DataFrame, width: int) -> DataFrame:
     """Per document, the size and a digest of its set; per task, how many elements fell into each cell."""
 
@@ -64,13 +70,14 @@ def _digests(docs: DataFrame, width: int) -> DataFrame:
         for batch in batches:
             for first, after, texts in slices(batch.column(1)):
                 sets = shingle_sets(texts, width)
-                np.add(counts, np.bincount(_cells(np.concatenate(sets)), minlength=CELLS), out=counts, casting="unsafe")
+                cell, n = np.unique(_cells(np.concatenate(sets)), return_counts=True)
+                counts[cell] += n.astype(np.uint32)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column(0)[first:after], pa.array([len(s) for s in sets], pa.int64()),
                      pa.array([xxhash.xxh3_128_digest(s) if len(s) else None for s in sets], pa.binary()),
                      pa.nulls(len(sets), pa.int32()), pa.nulls(len(sets), pa.binary())], names)
         for chunk, part in enumerate(np.split(np.minimum(counts, 65535).astype("<u2"), CHUNKS)):
-            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([chunk], pa.int32()), pa.array([part.tobytes()])], names)
+            yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()), pa.array([chunk], pa.int32()), pa.array([zstandard.compress(part.tobytes(), 1)])], names)  # mostly zeros
 
     names = ["doc_id", "n_shingles", "digest", "chunk", "counts"]
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, n_shingles long, digest binary, chunk int, counts binary")
@@ -83,7 +90,7 @@ def _levels(counts: DataFrame) -> np.ndarray:
         sums: dict[int, np.ndarray] = {}
         for batch in batches:
             for chunk, part in zip(*(c.to_pylist() for c in batch.columns)):
-                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(part, "<u2").astype(np.int64)
+                sums[chunk] = sums.get(chunk, 0) + np.frombuffer(zstandard.decompress(part), "<u2").astype(np.int64)
         for chunk, total in sums.items():
             level = np.minimum(np.round(8 * np.log2(total + 1.0)), 255).astype(np.uint8)
             yield pa.RecordBatch.from_arrays([pa.array([chunk], pa.int32()), pa.array([level.tobytes()])], ["chunk", "levels"])
@@ -94,20 +101,61 @@ def _levels(counts: DataFrame) -> np.ndarray:
     return levels.ravel()
 
 
-def _sets(docs: DataFrame, width: int, levels, part) -> DataFrame:
-    """(doc_id, size, elements) with the ``part`` of each document's ordered set, as bytes."""
+def _sets(docs: DataFrame, width: int, levels) -> DataFrame:
+    """(doc_id, size, elements) with each document's ordered set, as bytes."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, after, texts in slices(batch.column(1)):
                 sets = [ordered(s, levels.value) for s in shingle_sets(texts, width)]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0)[first:after], pa.array([len(s) for s in sets], pa.int64()), pa.array([part(s).tobytes() for s in sets], pa.binary())],
+                    [batch.column(0)[first:after], pa.array([len(s) for s in sets], pa.int64()), pa.array([s.tobytes() for s in sets], pa.binary())],
                     ["doc_id", "size", "elements"])
 
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, size long, elements binary")
 
 
+def _shared_elements(docs: DataFrame, width: int, levels, percent: int) -> DataFrame:
+    """(element, doc_id, size, place): the first elements of each ordered set, if another document has them among its first.
+
+    Most elements belong to one document only. They leave after a single
+    shuffle, so that everything later deals with few rows.
+    """
+
+    def spread(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, after, texts in slices(batch.column(1)):
+                sets = [ordered(s, levels.value) for s in shingle_sets(texts, width)]
+                n = [prefix_length(len(s), percent) + more_shared(len(s), percent) if len(s) else 0 for s in sets]
+                place = np.concatenate([np.zeros(0, np.int64), *map(np.arange, n)])
+                size = np.repeat(np.array([len(s) for s in sets], np.int64), n)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.concatenate([np.zeros(0, np.uint64), *(s[:k] for s, k in zip(sets, n))]).view(np.int64)),
+                     pa.array(np.repeat(batch.column(0)[first:after].to_numpy(zero_copy_only=False), n)), pa.array(size << 32 | place)], ["element", "doc_id", "at"])
+
+    def keep_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """Rows come sorted by element and document; the last row of each batch waits for the next."""
+        held, matched = [np.zeros(0, np.int64)] * 3, False
+        for batch in batches:
+            rows = [np.concatenate([h, c.to_numpy()]) for h, c in zip(held, batch.columns)]
+            if not len(rows[0]):
+                continue
+            repeated = (rows[0][1:] == rows[0][:-1]) & (rows[1][1:] == rows[1][:-1])  # from repeated documents
+            rows = [c[np.concatenate([[True], ~repeated])] for c in rows]
+            same = rows[0][1:] == rows[0][:-1]
+            keep = np.concatenate([[matched], same])
+            keep[:-1] |= same
+            held, matched = [c[-1:] for c in rows], bool(keep[-1])
+            keep[-1] = False
+            yield pa.RecordBatch.from_arrays([pa.array(c[keep]) for c in rows], ["element", "doc_id", "at"])
+        if matched:
+            yield pa.RecordBatch.from_arrays([pa.array(c) for c in held], ["element", "doc_id", "at"])
+
+    schema = "element long, doc_id long, at long"
+    rows = docs.select("doc_id", "text").mapInArrow(spread, schema).repartition("element").sortWithinPartitions("element", "doc_id")
+    return rows.mapInArrow(keep_shared, schema).select("element", "doc_id", F.shiftright("at", 32).alias("size"), F.col("at").bitwiseAND(0xFFFFFFFF).alias("place"))
+
+
 def _candidates(docs: DataFrame, chosen: DataFrame, width: int, levels, percent: int) -> DataFrame:
     """(doc_id, component): groups of documents that share one of their first elements and are of like size.
 
@@ -119,22 +167,17 @@ def _candidates(docs: DataFrame, chosen: DataFrame, width: int, levels, percent:
     this even with the lowest of their group leave it. Of groups with the same
     members, only the first is kept, which is that of the first shared element.
     """
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            each = [np.frombuffer(e, np.int64) for e in batch.column(2).to_pylist()]
-            n = [len(e) for e in each]
-            size = np.repeat(batch.column(1).to_numpy(), n)
-            place = np.concatenate([np.zeros(0, np.int64), *map(np.arange, n)])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch.column(0).to_numpy(), n)), pa.array(size), pa.array(np.concatenate([np.zeros(0, np.int64), *each])),
-                 pa.array((100 + percent) * place - (100 - percent) * size)], ["doc_id", "size", "element", "slack"])
-
-    first = _sets(docs, width, levels, lambda s: s[: prefix_length(len(s), percent)] if len(s) else s)
-    first = first.join(chosen, "doc_id", "left_semi").dropDuplicates(["doc_id"])  # repeated rows would cancel out below
-    rows = staged(first.mapInArrow(run, "doc_id long, size long, element long, slack long"), "first")
+    shared = staged(_shared_elements(docs, width, levels, percent).join(chosen, "doc_id", "left_semi"), "first")
     own = F.floor(F.log("size") / (1.0001 * math.log(100 / percent))).cast("int")  # a little wider, for rounding
-    rows = rows.select("doc_id", "element", "slack", F.explode(F.array(own, own + 1)).alias("class"))
+    rows = shared.select("doc_id", "element", "size", "place", F.explode(F.array(own, own + 1)).alias("class"))
+    # A document that shares too few elements with others of like size is similar to none. Long ones share a few by chance.
+    least_size = F.ceil(percent * F.col("size") / 100)  # of a similar set
+    together = F.count("*").over(Window.partitionBy("element", "class"))
+    able = (rows.withColumn("n", together).where("n > 1").groupBy("doc_id", "size").agg(F.count_distinct("element").alias("n"))
+            .where(F.col("n") > F.floor((100 - percent) * least_size / 200)).select("doc_id"))
+    first = F.col("size") - F.ceil(percent * F.col("size") / 100) + 1
+    slack = (100 + percent) * F.col("place") - (100 - percent) * F.col("size")
+    rows = staged(rows.where(F.col("place") < first).join(able, "doc_id", "left_semi").select("doc_id", "element", "class", slack.alias("slack")), "able")
     holders = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("one"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("two")]
     place = F.col("element").bitwiseXOR(F.lit(-(1 << 63))).alias("place")  # elements are ordered as unsigned numbers
     groups = (rows.groupBy("element", "class").agg(*holders, F.min("slack").alias("least")).where("n > 1")
@@ -229,7 +272,7 @@ def link_similar(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFram
     classes = staged(digests.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first")), "classes")
     chosen = classes.select(F.col("first").alias("doc_id"))
     groups = staged(_candidates(docs, chosen, width, levels, percent), "groups")
-    sets = staged(_sets(docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"), width, levels, lambda s: s), "sets")
+    sets = staged(_sets(docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"), width, levels), "sets")
     linked = connected_components(_links(sets, groups, percent))
     named = classes.join(linked.withColumnRenamed("node", "first"), "first", "left").select("digest", F.coalesce("component", "first").alias("component_id"))
     return digests.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
