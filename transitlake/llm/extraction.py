@@ -155,7 +155,7 @@ def main_container(lines: list[Line]) -> tuple[str, int]:
     Text in links counts against a line.
     """
     held = Counter()
-    heading = next((line.path for line in lines if line.tag == "h1"), "")
+    heading = next((line.path for line in lines if line.tag == "h1"), None)
     total = 0
     for line in lines:
         weight = max(len(line.text) - 2 * line.linked, 0)
@@ -164,7 +164,7 @@ def main_container(lines: list[Line]) -> tuple[str, int]:
         while path:
             held[path] += weight
             path = path.rpartition("/")[0]
-    good = [path for path, n in held.items() if 100 * n >= LEAST_SHARE * total and inside(heading, path)]
+    good = [path for path, n in held.items() if 100 * n >= LEAST_SHARE * total and (heading is None or inside(heading, path))]
     best = max(good, key=lambda path: (path.count("/"), held[path], path), default="")
     return best, held[best] if best else total
 

@@ -27,6 +27,8 @@ from transitlake.llm.words import chain, find_words, mix, slices
 
 #: Shingles are counted together in this many cells, stored in so many chunks.
 CELLS, CHUNKS = 1 << 24, 64
+#: Up to so many ids of candidates (8 bytes each) are sent to every worker to pick their texts.
+MOST_SENT_IDS = 4_000_000
 #: A group of candidates with more set elements than this is split into blocks that are joined apart.
 BLOCK_ELEMENTS = 1_000_000
 #: So many members of a split group are part of every block, to connect what is similar across blocks.
@@ -272,7 +274,10 @@ def link_similar(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFram
     classes = staged(digests.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first")), "classes")
     chosen = classes.select(F.col("first").alias("doc_id"))
     groups = staged(_candidates(docs, chosen, width, levels, percent), "groups")
-    sets = staged(_sets(docs.join(groups.select("doc_id").distinct(), "doc_id", "left_semi"), width, levels), "sets")
+    members = staged(groups.select("doc_id").distinct(), "ids")
+    if members.count() <= MOST_SENT_IDS:  # then the texts need not be shuffled
+        members = F.broadcast(members)
+    sets = staged(_sets(docs.join(members, "doc_id", "left_semi"), width, levels), "sets")
     linked = connected_components(_links(sets, groups, percent))
     named = classes.join(linked.withColumnRenamed("node", "first"), "first", "left").select("digest", F.coalesce("component", "first").alias("component_id"))
     return digests.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
