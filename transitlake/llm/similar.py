@@ -27,7 +27,7 @@ from transitlake.llm.words import chain, find_words, mix, slices
 
 #: Shingles are counted together in this many cells, stored in so many chunks.
 CELLS, CHUNKS = 1 << 24, 64
-#: Up to so many ids of candidates (8 bytes each) are sent to every worker to pick their texts.
+#: Up to so many ids of candidates (8 bytes each) are sent to every worker to pick their rows.
 MOST_SENT_IDS = 4_000_000
 #: A group of candidates with more set elements than this is split into blocks that are joined apart.
 BLOCK_ELEMENTS = 1_000_000
@@ -158,6 +158,12 @@ def _shared_elements(docs: DataFrame, width: int, levels, percent: int) -> DataF
     return rows.mapInArrow(keep_shared, schema).select("element", "doc_id", F.shiftright("at", 32).alias("size"), F.col("at").bitwiseAND(0xFFFFFFFF).alias("place"))
 
 
+def _with_ids(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose doc_id is among ``ids``; unless these are very many, ``rows`` are not shuffled."""
+    ids = staged(ids, "ids")
+    return rows.join(F.broadcast(ids) if ids.count() <= MOST_SENT_IDS else ids, "doc_id", "left_semi")
+
+
 def _candidates(docs: DataFrame, chosen: DataFrame, width: int, levels, percent: int) -> DataFrame:
     """(doc_id, component): groups of documents that share one of their first elements and are of like size.
 
@@ -179,7 +185,7 @@ def _candidates(docs: DataFrame, chosen: DataFrame, width: int, levels, percent:
             .where(F.col("n") > F.floor((100 - percent) * least_size / 200)).select("doc_id"))
     first = F.col("size") - F.ceil(percent * F.col("size") / 100) + 1
     slack = (100 + percent) * F.col("place") - (100 - percent) * F.col("size")
-    rows = staged(rows.where(F.col("place") < first).join(able, "doc_id", "left_semi").select("doc_id", "element", "class", slack.alias("slack")), "able")
+    rows = staged(_with_ids(rows.where(F.col("place") < first), able).select("doc_id", "element", "class", slack.alias("slack")), "able")
     holders = [F.count("*").alias("n"), F.bit_xor(F.xxhash64("doc_id")).alias("one"), F.bit_xor(F.xxhash64("doc_id", F.lit(1))).alias("two")]
     place = F.col("element").bitwiseXOR(F.lit(-(1 << 63))).alias("place")  # elements are ordered as unsigned numbers
     groups = (rows.groupBy("element", "class").agg(*holders, F.min("slack").alias("least")).where("n > 1")
@@ -274,10 +280,7 @@ def link_similar(docs: DataFrame, percent: int = 90, width: int = 3) -> DataFram
     classes = staged(digests.where("digest is not null").groupBy("digest").agg(F.min("doc_id").alias("first")), "classes")
     chosen = classes.select(F.col("first").alias("doc_id"))
     groups = staged(_candidates(docs, chosen, width, levels, percent), "groups")
-    members = staged(groups.select("doc_id").distinct(), "ids")
-    if members.count() <= MOST_SENT_IDS:  # then the texts need not be shuffled
-        members = F.broadcast(members)
-    sets = staged(_sets(docs.join(members, "doc_id", "left_semi"), width, levels), "sets")
+    sets = staged(_sets(_with_ids(docs, groups.select("doc_id").distinct()), width, levels), "sets")
     linked = connected_components(_links(sets, groups, percent))
     named = classes.join(linked.withColumnRenamed("node", "first"), "first", "left").select("digest", F.coalesce("component", "first").alias("component_id"))
     return digests.join(named, "digest", "left").select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))

@@ -16,7 +16,7 @@ import pyarrow as pa
 import xxhash
 
 #: Texts are handled in slices of about this many bytes, to bound memory.
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 
 _BREAK = np.zeros(256, bool)
 _BREAK[[9, 10, 11, 12, 13, 32]] = True
