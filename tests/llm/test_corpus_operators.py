@@ -294,7 +294,9 @@ def test_scores_use_all_pairs_wherever_they_are_kept(docs, monkeypatch):
         followed[before] += n
     scale = sum(single.values()) + 0.5 * (len(single) + 1)
     want = {d: sum(np.log10((stored.get((a, b), 0) + 20 * (single[b] + 0.5) / scale) / (followed[a] + 20)) for a, b in zip([None, *ws], ws)) for d, ws in tokens.items()}
-    for frequent, blocks in ((1 << 20, 256), (20, 256), (1 << 20, 0)):  # all sent; most words joined; all pairs joined
+    # all sent; most words joined; pairs asked for in stored blocks; both; the same with common pairs sent
+    for frequent, blocks, often in ((1 << 20, 256, 1000), (20, 256, 1000), (1 << 20, 0, 1000), (20, 0, 1000), (20, 0, 3), (1 << 20, 256, 3)):
+        monkeypatch.setattr(scoring, "OFTEN", often)
         monkeypatch.setattr(scoring, "FREQUENT", frequent)
         monkeypatch.setattr(scoring, "MOST_BLOCKS", blocks)
         assert {r.doc_id: r.score for r in scoring.score_texts(docs, docs.where("doc_id % 5 != 1"), prior=20.0).collect()} == pytest.approx(want)
