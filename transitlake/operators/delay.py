@@ -38,18 +38,34 @@ def hourly_p95_delay(delays: DataFrame) -> DataFrame:
     return delays.groupBy(*HOUR).agg(F.percentile("delay_s", 0.95).alias("p95_delay_s"))
 
 
-def approx_hourly_p95_delay(delays: DataFrame, step_s: int = 1) -> DataFrame:
-    """95th percentile per hour from the counts of each delay, rounded to ``step_s`` seconds.
+def approx_hourly_p95_delay(delays: DataFrame) -> DataFrame:
+    """95th percentile per hour from the counts of each delay.
 
     Counting first splits a busy hour over many tasks; what is left to sort
-    are its distinct delays. The error is at most half a step.
+    are its distinct delays.
     """
-    rounded = (F.round(F.col("delay_s") / step_s) * step_s).alias("delay_s")
-    counts = delays.groupBy(*HOUR, rounded).agg(F.count(F.lit(1)).alias("n"))
+    counts = delays.groupBy(*HOUR, "delay_s").agg(F.count(F.lit(1)).alias("n"))
     return counts.groupBy(*HOUR).agg(
         F.sum("n").alias("calls_count"), F.percentile("delay_s", 0.95, F.col("n")).alias("p95_delay_s"))
 
 
+#: Size of the quantile sketches. Ranks read from one are off by about 0.3% at most, however many were merged.
+SKETCH_SIZE = 1024
+
+
+def delay_summaries(delays: DataFrame) -> DataFrame:
+    """Per hour: number of delays, and a quantile sketch of them that can be merged with others."""
+    return delays.groupBy(*HOUR).agg(
+        F.count("delay_s").alias("calls_count"), F.kll_sketch_agg_double("delay_s", SKETCH_SIZE).alias("delays"))
+
+
+def add_summaries(existing: DataFrame | None, updates: DataFrame) -> DataFrame:
+    """Merge the summaries of a batch into those stored for the same hours."""
+    rows = updates if existing is None else existing.unionByName(updates)
+    return rows.groupBy(*HOUR).agg(
+        F.sum("calls_count").alias("calls_count"), F.kll_merge_agg_double("delays", SKETCH_SIZE).alias("delays"))
+
+
 def hourly_delay_metrics(delays: DataFrame) -> DataFrame:
     """Count, mean and exact p95 per hour in one aggregation, with the hour start."""
     return delays.groupBy(*HOUR).agg(

@@ -12,8 +12,8 @@ from pyspark.sql import functions as F
 
 from transitlake.functions.names import normalized_name
 from transitlake.functions.paths import path_date, path_hour, path_source
-from transitlake.functions.times import iso_instant, seconds_between
-from transitlake.operators import activity, modes, profile
+from transitlake.functions.times import hour_start, iso_instant, seconds_between
+from transitlake.operators import activity, modes, profile, usage
 from transitlake.session import new_work_path, use_utc
 from transitlake.sinks.tables import add_by_key, materialize, read_if_exists, staged_merge, write_partitions
 from transitlake.sources.flat import flat_records, read_flat_json, read_vehicle_records, typed_flat_records
@@ -159,6 +159,50 @@ def incremental_line_hourly_upsert(spark: SparkSession, tables_dir: str, table:
     return stored.select("dt", "hr", "line", "events_count")
 
 
+JOURNEY_SUMMARY_SCHEMA = "line string, journeys binary, dt string, hr string"
+
+
+def store_line_journeys(records: DataFrame, table: str, batch_id: int) -> None:
+    """Add records to the stored summaries of journeys per line and hour; only hours that they touch are written."""
+    summaries = usage.journey_summaries(records).select("line", "journeys", "dt", "hr")
+    staged_merge(records.sparkSession, summaries, table, ["dt", "hr"], usage.add_journeys, batch_id)
+
+
+def line_journeys_between(spark: SparkSession, table: str, start: str, end: str) -> DataFrame:
+    """Distinct journeys per line from the hour ``start`` up to, not including, ``end`` (``yyyy-MM-dd HH``), from summaries alone."""
+    use_utc(spark)
+    hour, at = hour_start(F.col("dt"), F.col("hr")), lambda text: hour_start(F.lit(text[:10]), F.lit(text[11:]))
+    stored = spark.read.schema(JOURNEY_SUMMARY_SCHEMA).parquet(table).where(F.col("dt").between(start[:10], end[:10]))  # reads only these dates
+    return usage.distinct_journeys(stored.where((hour >= at(start)) & (hour < at(end))))
+
+
+def line_journeys_by_period(spark: SparkSession, tables_dir: str, table: str | None = None) -> DataFrame:
+    """Distinct journeys per line for each UTC day and each week from Monday on, estimated from stored hourly summaries.
+
+    Records that arrived on a later day than their hour's are added to its
+    summary afterwards. The summaries at ``table`` answer any other range too
+    (``line_journeys_between``).
+    """
+    use_utc(spark)
+    table = table or new_work_path(spark, "line-journeys")
+    arrivals = read_vehicle_records(spark, tables_dir)
+    records = activity.with_hour_keys_only(flat_records(arrivals, keep=("received_ts",)))
+    day = F.try_to_date("dt", "yyyy-MM-dd")
+    late = F.to_date("received_ts") > day
+    for batch_id, some in enumerate((~late, late)):
+        store_line_journeys(records.where(day.isNotNull() & some), table, batch_id)
+    stored = read_if_exists(spark, table, JOURNEY_SUMMARY_SCHEMA)
+    stored = spark.createDataFrame([], JOURNEY_SUMMARY_SCHEMA) if stored is None else stored
+    starts = F.create_map(F.lit("day"), day, F.lit("week"), F.trunc(day, "week").cast("date"))
+    periods = stored.select("line", "journeys", F.explode(starts).alias("period", "start")).withColumn("start_dt", F.date_format("start", "yyyy-MM-dd"))
+    return usage.distinct_journeys(periods, "period", "start_dt")
+
+
+def line_activity_drops(spark: SparkSession, tables_dir: str, days: int = 7, least: float = 3, share: float = 0.5) -> DataFrame:
+    """Hours in which a line ran less than half of its usual journeys at that time of day, as the basis for alerts."""
+    return usage.activity_drops(_hourly(spark, tables_dir), days, least, share)
+
+
 def destination_name_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Destination names regardless of case, padding and kind of accents, with each raw spelling and its records.
 

@@ -165,9 +165,9 @@ def stop_hourly_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return delay.stop_hourly_delay(delay.call_delays(_calls(spark, tables_dir)))
 
 
-def approx_hourly_p95_delay(spark: SparkSession, tables_dir: str, step_s: int = 1) -> DataFrame:
-    """Approximate p95 per hour, from counts of the delays rounded to ``step_s`` seconds."""
-    return delay.approx_hourly_p95_delay(delay.call_delays(_calls(spark, tables_dir)), step_s).select(
+def approx_hourly_p95_delay(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """p95 per hour from the counts of each delay, for hours with more calls than one task should hold."""
+    return delay.approx_hourly_p95_delay(delay.call_delays(_calls(spark, tables_dir))).select(
         "dt", "hr", "calls_count", "p95_delay_s")
 
 

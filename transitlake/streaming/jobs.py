@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from transitlake.functions.paths import path_date
 from transitlake.functions.times import hour_keys, iso_instant, seconds_between
-from transitlake.operators import activity, polls, validate, volume
+from transitlake.operators import activity, delay, polls, validate, volume
 from transitlake.operators.flatten import calls_of, estimated_journeys
 from transitlake.plans.poll_jobs import health_point_rows
 from transitlake.session import new_work_path, use_utc
@@ -117,8 +117,8 @@ def stream_hourly_activity(spark: SparkSession, tables_dir: str, checkpoint: str
     return spark.read.schema(schema).parquet(table).select("kind", "dt", "hr", "dimension", "events_count")
 
 
-def _snapshot_delay_partials(snapshots: DataFrame) -> DataFrame:
-    """Per snapshot row: number and sum of readable call delays, computed inside the row."""
+def _snapshot_delays(snapshots: DataFrame) -> DataFrame:
+    """Per snapshot row: its hour and its readable call ``delays``, computed inside the row."""
     calls = calls_of(estimated_journeys(F.col("doc")["Siri"]["ServiceDelivery"]["EstimatedTimetableDelivery"]))
     delays = F.filter(
         F.transform(calls, lambda c: seconds_between(iso_instant(c["AimedDepartureTime"]),
@@ -127,8 +127,16 @@ def _snapshot_delay_partials(snapshots: DataFrame) -> DataFrame:
     )
     return with_document(snapshots, CALLS_SCHEMA).select(
         "snapshot_id", "received_ts", *[v.alias(k) for k, v in hour_keys(F.col("ingest_ts")).items()],
-        F.size(delays).cast("bigint").alias("calls_count"),
-        F.aggregate(delays, F.lit(0.0), lambda acc, x: acc + x).alias("delay_sum"),
+        delays.alias("delays"),
+    )
+
+
+def _snapshot_delay_partials(snapshots: DataFrame) -> DataFrame:
+    """Per snapshot row: number and sum of readable call delays."""
+    return _snapshot_delays(snapshots).select(
+        "snapshot_id", "received_ts", "dt", "hr",
+        F.coalesce(F.size("delays"), F.lit(0)).cast("bigint").alias("calls_count"),
+        F.aggregate("delays", F.lit(0.0), lambda acc, x: acc + x).alias("delay_sum"),
     )
 
 
@@ -162,6 +170,37 @@ def stream_hourly_avg_delay(spark: SparkSession, tables_dir: str, checkpoint: st
     )
 
 
+def stream_hourly_p95_delay(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
+                            table: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """95th-percentile departure delay per UTC hour, updated as snapshots are delivered.
+
+    Each hour keeps a quantile sketch that later snapshots are merged into, so
+    earlier ones are never read again. ``<table>.seen`` lists the snapshots
+    counted so far by date and micro-batch, which keeps out copies however
+    late they come. It is written before the summaries: a repeated batch
+    leaves its own list aside, and so finds the same new snapshots.
+    """
+    checkpoint, table = _locations(spark, "delay-summaries", checkpoint, table)
+    snapshots = _snapshot_delays(stream_table(spark, tables_dir, "feed_snapshots", max_files_per_trigger))
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        incoming, new = f"{table}.incoming/batch_id={batch_id}", batch.dropDuplicates(["snapshot_id"])
+        seen = read_if_exists(spark, f"{table}.seen", "snapshot_id bigint, dt string, batch bigint")
+        if seen is not None:
+            new = new.join(seen.where(F.col("batch") != batch_id), ["dt", "snapshot_id"], "left_anti")
+        new = materialize(new.select("snapshot_id", "dt", "hr", "delays"), incoming)
+        write_partitions(new.select("snapshot_id", "dt", F.lit(batch_id).alias("batch")), f"{table}.seen", ["dt", "batch"])
+        summaries = delay.delay_summaries(new.select("dt", "hr", F.explode("delays").alias("delay_s")))
+        staged_merge(spark, summaries, table, ["dt", "hr"], delay.add_summaries, batch_id)
+        remove_tree(incoming)
+
+    drain(snapshots, handle, checkpoint)
+    schema = "calls_count bigint, delays binary, dt string, hr string"
+    stored = read_if_exists(spark, table, schema)
+    stored = spark.createDataFrame([], schema) if stored is None else stored
+    return stored.select("dt", "hr", "calls_count", F.kll_sketch_get_quantile_double("delays", F.lit(0.95)).alias("p95_delay_s"))
+
+
 MANIFEST_TABLE_SCHEMA = (
     "hdfs_path string, broker_ts timestamp, partition int, offset bigint, source string, feed string, "
     "ingest_time_utc string, payload_bytes bigint, url string, copies bigint, dt string"
