@@ -31,7 +31,6 @@ _FOLD = np.full(256, 32, np.uint8)
 _FOLD[97:123] = np.arange(97, 123)
 _FOLD[65:91] = np.arange(97, 123)
 _FOLD[128:] = np.arange(128, 256)
-_COUNT_BITS = 18
 
 
 def gram_counts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -59,10 +58,10 @@ def gram_counts(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def ranked(text: np.ndarray, gram: np.ndarray, count: np.ndarray, longest: int = PROFILE) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(text, n-gram, rank from 0) of each text's ``longest`` most frequent n-grams; equal counts by the n-gram's number."""
-    most = (1 << _COUNT_BITS) - 1
-    place = np.uint64(most) - np.minimum(count, most).astype(np.uint64)
-    key = np.sort(text.astype(np.uint64) << np.uint64(_COUNT_BITS + 26) | place << np.uint64(26) | gram)
-    text = (key >> np.uint64(_COUNT_BITS + 26)).astype(np.int64)
+    bits = int(count.max(initial=1)).bit_length()  # a slice of many texts has no long ones, so text and count fit into 38 bits
+    place = ((1 << bits) - 1 - count).astype(np.uint64)
+    key = np.sort(text.astype(np.uint64) << np.uint64(bits + 26) | place << np.uint64(26) | gram)
+    text = (key >> np.uint64(bits + 26)).astype(np.int64)
     rank = np.arange(len(key)) - np.searchsorted(text, text)
     kept = rank < longest
     return text[kept], (key & np.uint64((1 << 26) - 1))[kept], rank[kept]

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import base64
 import binascii
+import bisect
 import json
 import re
 from collections.abc import Iterator
@@ -32,7 +33,8 @@ BASE_KINDS = [p[0] for p in PATTERNS]
 #: What decoding confirms: an armoured private key, a bare encoded one, a signed token.
 KINDS = [*BASE_KINDS, "armour", "key", "jwt"]
 
-_ARMOUR = re.compile(r"-----BEGIN ([A-Z0-9 ]*PRIVATE KEY)-----(.*?)-----END \1-----", re.DOTALL)
+# The dashes after a label may start the next line.
+_OPENING, _CLOSING = (re.compile(rf"-----{word} ([A-Z0-9 ]*PRIVATE KEY)(?=-----)") for word in ("BEGIN", "END"))
 _ESCAPED = re.compile(r"\\+(?:u00([0-9a-fA-F]{2})|([nrt]))")
 _JOINT = re.compile(r"""["']\s*[+.]?\s*["']""")
 _ENCODED = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
@@ -112,13 +114,25 @@ def armoured_bytes(body: str) -> bytes:
     return decode(re.sub(r"""[\s"']""", "", body))
 
 
+def armours(text: str) -> Iterator[tuple[int, int, str]]:
+    """(start, end, body) of each armoured private key: from an opening line to the next closing one with its label, without overlaps."""
+    closing: dict[str, list[tuple[int, int]]] = {}
+    for m in _CLOSING.finditer(text):
+        closing.setdefault(m[1], []).append((m.start(), m.end() + 5))
+    done = 0
+    for m in _OPENING.finditer(text) if closing else ():
+        ends = closing.get(m[1], [])
+        at = bisect.bisect_left(ends, (m.end() + 5, 0))
+        if m.start() >= done and at < len(ends):
+            yield m.start(), ends[at][1], text[m.end() + 5 : ends[at][0]]
+            done = ends[at][1]
+
+
 def find_secrets(text: str) -> list[tuple[str, int, int]]:
     """(kind, start, end) of each secret in characters, by start, then by the order of ``KINDS``."""
     found = [(m.start(), BASE_KINDS.index(kind), m.end()) for kind, pattern, group, least in PATTERNS
              for m in pattern.finditer(text) if len(m[group]) >= least]
-    for m in _ARMOUR.finditer(text):
-        if is_private_key(armoured_bytes(m[2]), armoured=True):
-            found.append((m.start(), KINDS.index("armour"), m.end()))
+    found += [(start, KINDS.index("armour"), end) for start, end, body in armours(text) if is_private_key(armoured_bytes(body), armoured=True)]
     found += [(m.start(), KINDS.index("key"), m.end()) for m in _ENCODED.finditer(text) if is_private_key(decode(m[0]))]
     found += [(m.start(), KINDS.index("jwt"), m.end()) for m in _TOKEN.finditer(text) if is_signed_token(m[1], m[2])]
     return [(KINDS[kind], start, end) for start, kind, end in sorted(found)]
