@@ -9,13 +9,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 
 def stream_table(spark: SparkSession, tables_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Read the files of one table (``<name>*.parquet``) as they arrive in ``tables_dir``."""
-    glob = f"{name}*.parquet"
-    schema = spark.read.option("pathGlobFilter", glob).parquet(tables_dir).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", glob)
+    """Read the files of one table as they arrive in ``tables_dir``: ``<name>*.parquet``, or files in folders so named."""
+    stored = f"{tables_dir.rstrip('/')}/{name}*.parquet"
+    reader = spark.readStream.schema(spark.read.parquet(stored).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(tables_dir)
+    return reader.parquet(stored)
 
 
 def drain(stream: DataFrame, handle_batch: Callable[[DataFrame, int], None], checkpoint: str,
