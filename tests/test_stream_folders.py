@@ -22,3 +22,10 @@ def rows(df, *columns):
 def test_manifest(spark, scratch):
     write_table(spark, scratch, "manifest_events", [MESSAGE, MESSAGE | {"offset": 6}])
     assert rows(stream.manifest_stream_upsert(spark, scratch), "hdfs_path", "offset", "copies") == [(FILE, 5, 2)]
+
+
+def test_hourly_activity(spark, scratch):
+    record = {"record_path": flat_path("S", "2026-03-02", "07"), "line_ref": ("TRN:Line::1:",), "vehicle_mode": ["bus"], "received_ts": TIME}
+    write_table(spark, scratch, "vehicle_records", [record, record])
+    assert rows(stream.stream_hourly_activity(spark, scratch), "kind", "dt", "hr", "dimension", "events_count") == [
+        ("line", "2026-03-02", "07", "TRN:Line::1:", 2), ("mode", "2026-03-02", "07", "bus", 2)]
