@@ -29,3 +29,8 @@ def test_hourly_activity(spark, scratch):
     write_table(spark, scratch, "vehicle_records", [record, record])
     assert rows(stream.stream_hourly_activity(spark, scratch), "kind", "dt", "hr", "dimension", "events_count") == [
         ("line", "2026-03-02", "07", "TRN:Line::1:", 2), ("mode", "2026-03-02", "07", "bus", 2)]
+
+
+def test_hourly_avg_delay(spark, scratch):
+    write_table(spark, scratch, "feed_snapshots", [SNAPSHOT])
+    assert rows(stream.stream_hourly_avg_delay(spark, scratch), "dt", "hr", "calls_count", "avg_delay_s") == [("2026-03-02", "07", 1, 90.0)]
