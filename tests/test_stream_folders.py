@@ -34,3 +34,8 @@ def test_hourly_activity(spark, scratch):
 def test_hourly_avg_delay(spark, scratch):
     write_table(spark, scratch, "feed_snapshots", [SNAPSHOT])
     assert rows(stream.stream_hourly_avg_delay(spark, scratch), "dt", "hr", "calls_count", "avg_delay_s") == [("2026-03-02", "07", 1, 90.0)]
+
+
+def test_hourly_p95_delay(spark, scratch):
+    write_table(spark, scratch, "feed_snapshots", [SNAPSHOT])
+    assert rows(stream.stream_hourly_p95_delay(spark, scratch), "dt", "hr", "p95_delay_s") == [("2026-03-02", "07", 90.0)]
