@@ -39,3 +39,8 @@ def test_hourly_avg_delay(spark, scratch):
 def test_hourly_p95_delay(spark, scratch):
     write_table(spark, scratch, "feed_snapshots", [SNAPSHOT])
     assert rows(stream.stream_hourly_p95_delay(spark, scratch), "dt", "hr", "p95_delay_s") == [("2026-03-02", "07", 90.0)]
+
+
+def test_hourly_volume(spark, scratch):
+    write_table(spark, scratch, "zone_files", [{"path": FILE, "modification_time": TIME, "length": 12}])
+    assert rows(stream.stream_hourly_volume(spark, scratch), "source", "dt", "hr", "files_count", "total_bytes") == [("S", "2026-03-02", "07", 1, 12)]
