@@ -44,3 +44,9 @@ def test_hourly_p95_delay(spark, scratch):
 def test_hourly_volume(spark, scratch):
     write_table(spark, scratch, "zone_files", [{"path": FILE, "modification_time": TIME, "length": 12}])
     assert rows(stream.stream_hourly_volume(spark, scratch), "source", "dt", "hr", "files_count", "total_bytes") == [("S", "2026-03-02", "07", 1, 12)]
+
+
+def test_manifest_ingest(spark, scratch):
+    write_table(spark, scratch, "manifest_events", [MESSAGE])
+    write_table(spark, scratch, "feed_snapshots", [SNAPSHOT])
+    assert rows(stream.stream_manifest_ingest(spark, scratch), "hdfs_path", "status", "records_count") == [(FILE, "loaded", 1)]
