@@ -50,3 +50,8 @@ def test_manifest_ingest(spark, scratch):
     write_table(spark, scratch, "manifest_events", [MESSAGE])
     write_table(spark, scratch, "feed_snapshots", [SNAPSHOT])
     assert rows(stream.stream_manifest_ingest(spark, scratch), "hdfs_path", "status", "records_count") == [(FILE, "loaded", 1)]
+
+
+def test_poll_health(spark, scratch):
+    write_table(spark, scratch, "poll_log", [{"poll_id": 1, "source": "S", "feed": "F", "started_ts": TIME, "finished_ts": TIME, "error_class": "ReadTimeout"}])
+    assert rows(stream.stream_poll_health(spark, scratch), "poll_id", "source", "success") == [(1, "S", 0)]
