@@ -55,3 +55,8 @@ def test_manifest_ingest(spark, scratch):
 def test_poll_health(spark, scratch):
     write_table(spark, scratch, "poll_log", [{"poll_id": 1, "source": "S", "feed": "F", "started_ts": TIME, "finished_ts": TIME, "error_class": "ReadTimeout"}])
     assert rows(stream.stream_poll_health(spark, scratch), "poll_id", "source", "success") == [(1, "S", 0)]
+
+
+def test_snapshot_landing(spark, scratch):
+    write_table(spark, scratch, "feed_snapshots", [SNAPSHOT])
+    assert rows(stream.stream_snapshot_landing(spark, scratch), "snapshot_id", "payload_bytes") == [(1, len(SNAPSHOT["payload"]))]
