@@ -60,3 +60,8 @@ def test_poll_health(spark, scratch):
 def test_snapshot_landing(spark, scratch):
     write_table(spark, scratch, "feed_snapshots", [SNAPSHOT])
     assert rows(stream.stream_snapshot_landing(spark, scratch), "snapshot_id", "payload_bytes") == [(1, len(SNAPSHOT["payload"]))]
+
+
+def test_validate_payloads(spark, scratch):
+    write_table(spark, scratch, "feed_snapshots", [SNAPSHOT, SNAPSHOT | {"snapshot_id": 2, "payload": "{"}])
+    assert rows(stream.stream_validate_payloads(spark, scratch), "snapshot_id", "valid") == [(1, True), (2, False)]
