@@ -4,7 +4,10 @@ import json
 import os
 from collections import Counter
 
+import pyarrow as pa
+
 from tests.conftest import tables
+from transitlake.operators import profile as profiles
 from transitlake.plans import poll_jobs, snapshot_jobs
 from transitlake.sinks.points import FolderStore
 
@@ -55,6 +58,13 @@ def test_schema_profile_covers_every_path(spark):
     assert mode.inferred_type == "string" and "array" in mode.json_types
 
 
+def test_field_types_leave_a_task_in_small_batches():
+    payload = json.dumps({f"key{i}": i for i in range(300)})
+    snapshots = pa.record_batch({"snapshot_id": range(200), "copy_file": ["f"] * 200, "copy_row": range(200), "payload": [payload] * 200})
+    sizes = [batch.num_rows for batch in profiles._field_types_of_batches(iter([snapshots]))]
+    assert sum(sizes) == 200 * 300 and max(sizes) < 10_000
+
+
 def test_probe_reports_branches_and_samples(spark):
     rows = snapshot_jobs.probe_snapshot_schema(spark, tables(SCALE)).collect()
     sections = Counter(r.section for r in rows)

@@ -5,13 +5,16 @@ from __future__ import annotations
 import json
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from transitlake.llm.frames import record_batches
 from transitlake.sources.snapshots import BRANCHES, PRESENCE_SCHEMA, with_document
 
 FIELD_TYPES_SCHEMA = "snapshot_id bigint, copy_file string, copy_row bigint, field_path string, json_type string, is_key boolean"
+_FIELD_TYPES = pa.schema([("snapshot_id", pa.int64()), ("copy_file", pa.string()), ("copy_row", pa.int64()),
+                          ("field_path", pa.string()), ("json_type", pa.string()), ("is_key", pa.bool_())])
 
 
 def completeness_counts(records: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -87,18 +90,21 @@ def document_field_types(doc) -> set[tuple[str, str, bool]]:
     return out
 
 
-def _field_types_of_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _field_types_of_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
-        rows = []
-        for sid, cfile, crow, payload in zip(batch["snapshot_id"], batch["copy_file"], batch["copy_row"], batch["payload"]):
-            if payload is None:
+        for *keys, payload in zip(*batch.columns):
+            if not payload.is_valid:
                 continue
             try:
-                doc = json.loads(payload)
+                doc = json.loads(payload.as_py())
             except ValueError:
                 continue
-            rows.extend((sid, cfile, crow, p, t, k) for p, t, k in document_field_types(doc))
-        yield pd.DataFrame(rows, columns=["snapshot_id", "copy_file", "copy_row", "field_path", "json_type", "is_key"])
+            keys = tuple(key.as_py() for key in keys)
+            yield from (keys + found for found in document_field_types(doc))
+
+
+def _field_types_of_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return record_batches(_field_types_of_rows(batches), _FIELD_TYPES)
 
 
 def field_types(snapshots: DataFrame) -> DataFrame:
@@ -106,10 +112,11 @@ def field_types(snapshots: DataFrame) -> DataFrame:
 
     Generic traversal of arbitrary keys has no built-in Spark expression, so
     each document is decoded by Python's JSON parser inside the task (Arrow
-    batches via ``mapInPandas``); only the distinct paths leave the task, and
-    counting them is an ordinary Spark aggregation.
+    batches via ``mapInArrow``); only the distinct paths leave the task, and
+    counting them is an ordinary Spark aggregation. A task holds one decoded
+    document at a time and hands on its paths in small batches.
     """
-    return snapshots.select("snapshot_id", "copy_file", "copy_row", "payload").mapInPandas(
+    return snapshots.select("snapshot_id", "copy_file", "copy_row", "payload").mapInArrow(
         _field_types_of_batches, FIELD_TYPES_SCHEMA
     )
 
