@@ -165,3 +165,14 @@ def test_jobs_on_empty_tables(spark, scratch):
     spark.createDataFrame([], "doc_id long, text string").write.parquet(f"{scratch}/documents.parquet")
     spark.createDataFrame([], "page_id long, url string, html string").write.parquet(f"{scratch}/pages.parquet")
     assert jobs.align_documents(spark, scratch).collect() == jobs.extract_pages(spark, scratch).collect() == []
+
+
+def test_words_that_recur_are_aligned_once(monkeypatch):
+    monkeypatch.setattr(alignment, "REMEMBERED", 4)
+    aligner, learned = alignment.WordAligner(*tokenizer_files()), []
+    learn = aligner._learn
+    monkeypatch.setattr(aligner, "_learn", lambda words: (learned.extend(words), learn(words)))
+    texts = ["to be", "to go", "to see us", "to do"]
+    found = [aligner.align([text])[0] for text in texts]
+    assert learned.count("to") == 1
+    assert found == [alignment.WordAligner(*tokenizer_files()).align([text])[0] for text in texts]

@@ -30,10 +30,12 @@ from tokenizers import Tokenizer
 from transitlake.llm.frames import look_up, staged
 from transitlake.llm.words import slices
 
-#: Words that a task remembers; beyond that it starts anew.
+#: Words that a task remembers; beyond that it keeps those that came up again.
 REMEMBERED = 200_000
 #: So many words are learned at once, and texts are handled in slices of about so many bytes, to bound memory.
 LEARNED, SLICE_BYTES = 20_000, 1 << 20
+#: New words that the first tokenizer gets in one text.
+TOGETHER = 64
 #: Counts of id pairs go to the workers in blocks of about this many pairs (17 bytes each).
 BLOCK_PAIRS = 4_000_000
 #: What is known of a text before the counts of all links are.
@@ -81,18 +83,39 @@ class WordAligner:
         self.links: dict[str, bytes] = {}
         self.sizes: dict[str, int] = {}  # tokens of the first kind * 2^32 + those of the second
         self.odd: set[str] = set()  # words that the tokens don't spell
+        self.again: set[str] = set()  # words that later texts had too
+
+    def _make_room(self, new: int) -> None:
+        """Drop the words that came up only once, or all if the others leave no room for ``new`` ones."""
+        if len(self.again) + new > REMEMBERED:
+            self.forget()
+            return
+        self.groups, self.links, self.sizes = ({word: table[word] for word in self.again} for table in (self.groups, self.links, self.sizes))
+        self.odd &= self.again
+        self.again = set()
 
     def _learn(self, words: list[str]) -> None:
         """Align new words, all in one go: they are laid end to end, where tokens of both kinds end together too."""
         spaced = [" " + word for word in words]
-        ids = [[e.ids for e in self.first.encode_batch(spaced, add_special_tokens=False)], self.second.encode(words, num_threads=1)]
-        counts = [np.fromiter(map(len, tokens), np.int64, len(words)) for tokens in ids]
-        a, b = (np.fromiter(itertools.chain.from_iterable(tokens), np.int64, n.sum()) for tokens, n in zip(ids, counts))
+        borders, written = np.frombuffer(pa.array(spaced, pa.large_string()).buffers()[1], np.int64, len(words) + 1), "".join(spaced).encode()
+        # Some words to a call take less time than one, or than a batch, which starts threads.
+        joined = ("".join(spaced[i : i + TOGETHER]) for i in range(0, len(spaced), TOGETHER))
+        ids = [[self.first.encode(text, add_special_tokens=False).ids for text in joined], self.second.encode(words, num_threads=1)]
+        a, b = (np.fromiter(itertools.chain.from_iterable(tokens), np.int64) for tokens in ids)
+        end = np.cumsum(self.lengths[0][a])
+        after = np.searchsorted(end, borders[1:], "right")
+        if not np.array_equal(end[after - 1], borders[1:]):  # some word isn't spelled by its tokens
+            ids[0] = [self.first.encode(text, add_special_tokens=False).ids for text in spaced]
+            a = np.fromiter(itertools.chain.from_iterable(ids[0]), np.int64)
+            after = np.cumsum(np.fromiter(map(len, ids[0]), np.int64, len(words)))
+        counts = [np.diff(after, prepend=0), np.fromiter(map(len, ids[1]), np.int64, len(words))]
         ends = [np.cumsum(length[x]) for length, x in zip(self.lengths, (a, b))]
         odd = set()
         for spelled, x, n, end in zip(self.spelled, (a, b), counts, ends):
-            body, cuts = b"".join(spelled[x]), np.concatenate([[0], end])[np.concatenate([[0], np.cumsum(n)])].tolist()
-            odd.update(word for word, text, i, j in zip(words, spaced, cuts, cuts[1:]) if body[i:j] != text.encode())
+            body, cuts = b"".join(spelled[x].tolist()), np.concatenate([[0], end])[np.concatenate([[0], np.cumsum(n)])]
+            if body != written or not np.array_equal(cuts, borders):
+                cuts = cuts.tolist()
+                odd.update(word for word, text, i, j in zip(words, spaced, cuts, cuts[1:]) if body[i:j] != text.encode())
         if odd:
             self.odd |= odd
             for table, nothing in ((self.groups, ""), (self.links, b""), (self.sizes, 0)):
@@ -113,7 +136,7 @@ class WordAligner:
         text[final + np.cumsum(counts[0])] = self.written["\n"][b[final]]
         links = (a[last_a] * self.n_second + b[last_b]).astype(self.link_type).tobytes()
         cuts = (np.concatenate([[0], np.searchsorted(last_b, final, "right")]) * self.link_type.itemsize).tolist()
-        self.groups.update(zip(words, "".join(text).split("\n")))
+        self.groups.update(zip(words, "".join(text.tolist()).split("\n")))
         self.links.update((word, links[i:j]) for word, i, j in zip(words, cuts, cuts[1:]))
         self.sizes.update(zip(words, ((counts[0] << 32) + counts[1]).tolist()))
 
@@ -128,9 +151,10 @@ class WordAligner:
                 split[i] = _CUT.split(texts[i])
         wanted = set().union(*split)
         new = wanted - self.groups.keys()
+        self.again |= wanted - new
         if len(self.groups) + len(new) > REMEMBERED:
-            self.forget()
-            new = wanted
+            self._make_room(len(new))
+            new = wanted - self.groups.keys()
         words = iter(new)
         while some := list(itertools.islice(words, LEARNED)):
             self._learn(some)
