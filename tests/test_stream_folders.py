@@ -65,3 +65,14 @@ def test_snapshot_landing(spark, scratch):
 def test_validate_payloads(spark, scratch):
     write_table(spark, scratch, "feed_snapshots", [SNAPSHOT, SNAPSHOT | {"snapshot_id": 2, "payload": "{"}])
     assert rows(stream.stream_validate_payloads(spark, scratch), "snapshot_id", "valid") == [(1, True), (2, False)]
+
+
+def test_validation_copies_rejected_payloads_only(spark, scratch, monkeypatch):
+    monkeypatch.setattr(stream, "remove_tree", lambda path: None)
+    monkeypatch.setattr(stream, "PAYLOADS_PER_FILE", 2)
+    write_table(spark, scratch, "feed_snapshots", [SNAPSHOT | {"snapshot_id": i, "payload": "{" if i > 3 else SNAPSHOT["payload"]} for i in range(6)])
+    stream.stream_validate_payloads(spark, scratch, table=f"{scratch}/decisions", quarantine=f"{scratch}/quarantine")
+    copied = spark.read.parquet(f"{scratch}/decisions.incoming/batch_id=0")
+    assert rows(copied, "snapshot_id", "payload") == [(0, None), (1, None), (2, None), (3, None), (4, "{"), (5, "{")]
+    assert max(r["count"] for r in copied.groupBy("_metadata.file_path").count().collect()) == 2
+    assert rows(spark.read.parquet(f"{scratch}/quarantine"), "snapshot_id", "payload") == [(4, "{"), (5, "{")]

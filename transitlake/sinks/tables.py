@@ -76,9 +76,15 @@ def read_hours(spark: SparkSession, table: str, schema: str, required: str) -> D
     return (spark.createDataFrame([], schema) if stored is None else stored).where(F.col(required).isNotNull())
 
 
-def materialize(df: DataFrame, path: str) -> DataFrame:
-    """Write ``df`` to ``path`` and read it back: cuts the lineage and runs the plan once."""
-    df.write.mode("overwrite").parquet(path)
+def materialize(df: DataFrame, path: str, rows_per_file: int | None = None) -> DataFrame:
+    """Write ``df`` to ``path`` and read it back: cuts the lineage and runs the plan once.
+
+    ``rows_per_file`` limits the rows of each file, for rows with large values.
+    """
+    writer = df.write.mode("overwrite")
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(path)
     return df.sparkSession.read.parquet(path)
 
 

@@ -313,6 +313,9 @@ def stream_poll_health(spark: SparkSession, tables_dir: str, store=None, checkpo
     return spark.read.schema(HEALTH_TABLE_SCHEMA).parquet(table).drop("dt")
 
 
+PAYLOADS_PER_FILE = 500
+
+
 def stream_validate_payloads(spark: SparkSession, tables_dir: str, checkpoint: str | None = None,
                              table: str | None = None, quarantine: str | None = None,
                              max_files_per_trigger: int | None = None) -> DataFrame:
@@ -320,7 +323,9 @@ def stream_validate_payloads(spark: SparkSession, tables_dir: str, checkpoint: s
 
     The quarantine is partitioned by reason and micro-batch, so a batch writes
     no more than its own rejected payloads. Copies of a snapshot decided before
-    are not stored again.
+    are not stored again. Payloads of valid snapshots are not written at all, and
+    those on their way to the quarantine lie in files of few rows, because Spark
+    holds thousands of rows of a file in memory at once.
     """
     checkpoint, table = _locations(spark, "payload-decisions", checkpoint, table)
     quarantine = quarantine or new_work_path(spark, "quarantine")
@@ -330,7 +335,8 @@ def stream_validate_payloads(spark: SparkSession, tables_dir: str, checkpoint: s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         incoming = f"{table}.incoming/batch_id={batch_id}"
-        decided = materialize(batch.select("snapshot_id", "hdfs_path", "reason", "dt", "payload"), incoming)
+        payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+        decided = materialize(batch.select("snapshot_id", "hdfs_path", "reason", "dt", payload), incoming, PAYLOADS_PER_FILE)
         decisions = decided.select("snapshot_id", "hdfs_path", F.col("reason").isNull().alias("valid"), "reason", "dt")
         rejected = decided.where(F.col("reason").isNotNull()).dropDuplicates(["snapshot_id"])
         before = read_if_exists(spark, table, schema)
